@@ -71,12 +71,14 @@ def latest_line_per_admission(typed: DataFrame) -> DataFrame:
     """The winning line per admission_id: latest arrived_at, then file_name, then line_no.
 
     ``max_by`` is a partial aggregate, so an id repeated across many files is
-    combined inside each task before the shuffle.
+    combined inside each task before the shuffle.  A line without an
+    admission_id (a missing field, not the empty id '') cannot be keyed and
+    is left out; the quarantine report lists it.
     """
     values = [c for c in FEED_COLUMNS if c != "admission_id"]
     order = F.struct(*[F.col(c) for c in PRECEDENCE])
     rec = F.struct(*[F.col(c) for c in values + PRECEDENCE])
-    return (typed.groupBy("admission_id").agg(F.max_by(rec, order).alias("w"))
+    return (typed.filter(F.col("admission_id").isNotNull()).groupBy("admission_id").agg(F.max_by(rec, order).alias("w"))
                  .select("admission_id", *[F.col(f"w.{c}").alias(c) for c in values + PRECEDENCE]))
 
 

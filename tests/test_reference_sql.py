@@ -1,0 +1,25 @@
+"""Every query with reference SQL returns exactly the reference rows, on clean and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from carelake.operators.reference_sql import ORACLE_SQL
+from carelake.plans import jobs
+
+from conftest import assert_same_rows, data_dir, duck_for
+
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def scale(request):
+    return request.param
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_matches_reference(spark, scale, name):
+    folder = data_dir(scale)
+    con = duck_for(folder)
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, con, ORACLE_SQL[name])
