@@ -28,6 +28,10 @@ TYPED_COLUMNS = {
     "icu_hours": "int",
 }
 
+# Text that marks NULL in feed files; it never occurs in real fields, so only
+# unquoted empty and missing fields become NULL.
+NULL_TEXT = "\\N"
+
 LINE_KEYS = ["file_name", "line_no"]
 # Order in which lines win for the same admission: latest arrival, then file, then line.
 PRECEDENCE = ["arrived_at", "file_name", "line_no"]
@@ -85,12 +89,13 @@ def latest_line_per_admission(typed: DataFrame) -> DataFrame:
 def read_feed_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read headered feed CSV files as text, matching columns by header name.
 
-    Every column is read as text (no inference).  Empty fields stay '' and
-    missing trailing fields become NULL.  Adds ``file_name`` from the file
+    Every column is read as text (no inference).  A quoted empty field ("")
+    stays ''; an unquoted empty field and a missing trailing field are NULL
+    (Spark's CSV reader does not tell those two apart).  Adds ``file_name`` from the file
     path and ``arrived_at`` from the file's modification time.
     """
     df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-               .option("inferSchema", False).option("nullValue", None).option("emptyValue", "")
+               .option("inferSchema", False).option("nullValue", NULL_TEXT).option("emptyValue", "")
                .option("mode", "PERMISSIVE").csv(path))
     missing = [c for c in FEED_COLUMNS if c not in df.columns]
     if missing:
