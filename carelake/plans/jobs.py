@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import analytics, feed_checks, marts, outcomes, quality, staging
+from carelake.operators import analytics, feed_checks, marts, models, network, outcomes, quality, staging
 from carelake.operators import features as feat
 from carelake.plans import adhoc, ingest, refresh
 from carelake.schemas import RAW_TABLES
@@ -432,3 +432,41 @@ def rebuild_marts(spark, store):
 def daily_refresh(spark, store):
     st = Store(spark, shared_dir(spark, "store"), seed=store)
     return refresh.daily_refresh(spark, st, _feeds(spark, store))
+
+
+# ------------------------------------------------------- networks and models
+
+def hospital_sharing_components(spark, store):
+    return network.hospital_sharing_components(_adm(spark, store))
+
+
+def hospital_transfer_rank(spark, store):
+    return network.hospital_transfer_rank(_adm(spark, store))
+
+
+def _save_metrics(spark, path: str, metrics: dict) -> None:
+    rows = [(k, float(v) if v is not None else None) for k, v in metrics.items()]
+    spark.createDataFrame(rows, "metric string, value double").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def readmission_risk_model(spark, store):
+    """Train, save and apply the readmission model; test AUC is saved beside the rule score's."""
+    work = shared_dir(spark, "readmission_model")
+    _, scored, metrics = models.fit_readmission_model(
+        readmission_features_one_row(spark, store), _dx(spark, store), f"{work}/model")
+    _save_metrics(spark, f"{work}/metrics", metrics)
+    scored.write.mode("overwrite").parquet(f"{work}/scores")
+    return spark.read.parquet(f"{work}/scores")
+
+
+def length_of_stay_model(spark, store):
+    """Train, save and apply the length-of-stay model; test error is saved beside the baseline's."""
+    work = shared_dir(spark, "los_model")
+    _, scored, metrics = models.fit_los_model(readmission_features_one_row(spark, store), f"{work}/model")
+    _save_metrics(spark, f"{work}/metrics", metrics)
+    scored.write.mode("overwrite").parquet(f"{work}/predictions")
+    return spark.read.parquet(f"{work}/predictions")
+
+
+def hospital_cost_clusters(spark, store, k: int = 5):
+    return models.hospital_cost_clusters(mart_cost_matched_description(spark, store), k)
