@@ -366,3 +366,14 @@ def readmission_rate_interval(features: DataFrame, z: float = Z_95) -> DataFrame
     return agg.select("hospital_id", "admit_year", "n", "x", p.alias("rate"),
                       ((centre - half) / denom).alias("lower"), ((centre + half) / denom).alias("upper"))
 
+
+
+def readmission_by_insurance(features: DataFrame) -> DataFrame:
+    """Per insurance type and admit year: admissions, readmissions, rate and mean risk score.
+
+    Compares payers on observed outcomes next to the rule-based risk of their
+    patients; admissions of unknown patients form the NULL insurance group.
+    """
+    return features.groupBy("insurance_type", "admit_year").agg(
+        *_outcome_measures(),
+        exact_mean("readmission_risk_score", 2, "decimal(6,2)").alias("avg_risk_score"))

@@ -470,3 +470,7 @@ def length_of_stay_model(spark, store):
 
 def hospital_cost_clusters(spark, store, k: int = 5):
     return models.hospital_cost_clusters(mart_cost_matched_description(spark, store), k)
+
+
+def readmission_by_insurance(spark, store):
+    return outcomes.readmission_by_insurance(readmission_features_one_row(spark, store))
