@@ -6,6 +6,10 @@ from zero.  Spark's ``avg`` of an integer is a double (23 of 160 would give
 first, so both are avoided: sums and counts are divided as decimals whose
 quotient keeps at least 17 fractional digits, then ``round`` (HALF_UP on
 decimals) gives the final scale.
+
+Helpers accept a column name or SQL expression text and return one parsed
+expression, so a plan with many measures costs one call per measure to
+build; Column arguments are also accepted.
 """
 
 from __future__ import annotations
@@ -14,44 +18,63 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _is_text(*xs) -> bool:
+    return all(isinstance(x, str) for x in xs)
 
 
-def ratio(num: Column, den: Column, scale: int, out_type: str | None = None) -> Column:
-    """round(num / den, scale), exact, half away from zero; NULL when den is 0 or NULL.
+def ratio_sql(num: str, den: str, scale: int, out_type: str | None = None) -> str:
+    """SQL text of ``ratio``."""
+    q = f"round(try_divide({num}, {den}), {scale})"
+    return f"CAST({q} AS {out_type})" if out_type else q
 
-    ``num`` and ``den`` should be decimals or integers; integers are widened
-    to decimal(19,0) so the quotient keeps enough fractional digits.
-    """
-    q = F.round(F.try_divide(num, den), scale)
-    return q.cast(out_type) if out_type else q
+
+def rate_pct_sql(hits: str, total: str, scale: int = 2, out_type: str = "decimal(7,2)") -> str:
+    """SQL text of ``rate_pct``."""
+    return ratio_sql(f"CAST({hits} AS DECIMAL(19,0)) * 100", f"CAST({total} AS DECIMAL(19,0))", scale, out_type)
 
 
-def _as_dec(c: Column) -> Column:
-    return c.cast("decimal(19,0)")
+def exact_mean_sql(col: str, scale: int = 2, out_type: str | None = None, where: str | None = None) -> str:
+    """SQL text of ``exact_mean``."""
+    x = f"CASE WHEN {where} THEN {col} END" if where else col
+    return ratio_sql(f"sum({x})", f"CAST(count({x}) AS DECIMAL(19,0))", scale, out_type)
 
 
-def rate_pct(hits: Column, total: Column, scale: int = 2, out_type: str = "decimal(7,2)") -> Column:
+def ratio(num: Column | str, den: Column | str, scale: int, out_type: str | None = None) -> Column:
+    """round(num / den, scale), exact, half away from zero; NULL when den is 0 or NULL."""
+    if _is_text(num, den):
+        return F.expr(ratio_sql(num, den, scale, out_type))
+    q = F.round(F.try_divide(num, den), scale)
+    return q.cast(out_type) if out_type else q
+
+
+def rate_pct(hits: Column | str, total: Column | str, scale: int = 2, out_type: str = "decimal(7,2)") -> Column:
     """100 * hits / total as an exact percentage; NULL when total is 0 or NULL."""
-    return ratio(_as_dec(hits) * F.lit(100), _as_dec(total), scale, out_type)
+    if _is_text(hits, total):
+        return F.expr(rate_pct_sql(hits, total, scale, out_type))
+    return ratio(hits.cast("decimal(19,0)") * F.lit(100), total.cast("decimal(19,0)"), scale, out_type)
 
 
-def exact_mean(col: Column | str, scale: int = 2, out_type: str | None = None, where: Column | None = None) -> Column:
+def exact_mean(col: Column | str, scale: int = 2, out_type: str | None = None, where: Column | str | None = None) -> Column:
     """Mean of the non-NULL values, exact, rounded once; NULL when there are none.
 
     Integers are summed as longs and decimals as decimals, then divided by
     the count of non-NULL values.  ``where`` restricts the rows (a filtered
     mean, e.g. ICU hours over ICU stays only).
     """
-    c = _col(col)
+    if _is_text(col) and (where is None or isinstance(where, str)):
+        return F.expr(exact_mean_sql(col, scale, out_type, where))
+    c = F.col(col) if isinstance(col, str) else col
     if where is not None:
-        c = F.when(where, c)
-    total = F.sum(c)
-    n = F.count(c)
-    return ratio(total, _as_dec(n), scale, out_type)
+        c = F.when(F.expr(where) if isinstance(where, str) else where, c)
+    return ratio(F.sum(c), F.count(c).cast("decimal(19,0)"), scale, out_type)
+
+
+def flag_count_sql(flag: str) -> str:
+    return f"CAST(sum(CAST({flag} AS INT)) AS BIGINT)"
 
 
 def flag_count(flag: Column | str) -> Column:
     """Number of true values; NULL when every value is NULL (sum of 0/1)."""
-    return F.sum(_col(flag).cast("int")).cast("bigint")
+    if isinstance(flag, str):
+        return F.expr(flag_count_sql(flag))
+    return F.sum(flag.cast("int")).cast("bigint")

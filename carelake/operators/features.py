@@ -15,7 +15,7 @@ enters a window at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.staging import (
@@ -71,17 +71,15 @@ def patient_admissions(adm: DataFrame, pat: DataFrame, hosp: DataFrame) -> DataF
     broadcasts it while its measured size is under the broadcast threshold
     and falls back to a sort-merge join beyond it.
     """
-    a = adm.select(*[c for c in adm.columns if c != "loaded_at"]).withColumnRenamed(
-        "patient_id", "adm_patient_id").withColumnRenamed("hospital_id", "adm_hospital_id")
-    p = pat.select(
-        "patient_id", "age", "age_group", "gender", "race", "insurance_type",
-        "medicare_eligible", F.col("state").alias("patient_state"))
-    h = hosp.select(
-        "hospital_id", "hospital_name", F.col("state").alias("hospital_state"), "hospital_type",
-        "hospital_size", "teaching_flag", "bed_count")
+    a = adm.selectExpr(*[c for c in adm.columns if c not in ("loaded_at", "patient_id", "hospital_id")],
+                       "patient_id AS adm_patient_id", "hospital_id AS adm_hospital_id")
+    p = pat.selectExpr("patient_id", "age", "age_group", "gender", "race", "insurance_type",
+                       "medicare_eligible", "state AS patient_state")
+    h = hosp.selectExpr("hospital_id", "hospital_name", "state AS hospital_state", "hospital_type",
+                        "hospital_size", "teaching_flag", "bed_count")
     joined = (a.join(p, a.adm_patient_id == p.patient_id, "left")
                .join(h, a.adm_hospital_id == h.hospital_id, "left"))
-    return joined.select(*PATIENT_ADMISSION_COLUMNS)
+    return joined.selectExpr(*PATIENT_ADMISSION_COLUMNS)
 
 
 def patient_admissions_from(adm_raw: DataFrame, pat_raw: DataFrame, hosp_raw: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def patient_admissions_from(adm_raw: DataFrame, pat_raw: DataFrame, hosp_raw: Da
 
 def comorbidity_counts(dx: DataFrame) -> DataFrame:
     """Diagnosis rows per admission (not distinct codes; any type or rank)."""
-    return dx.groupBy("admission_id").agg(F.count(F.lit(1)).alias("comorbidity_count"))
+    return dx.groupBy("admission_id").agg(F.expr("count(1) AS comorbidity_count"))
 
 
 def daily_admission_counts(adm: DataFrame, patient_col: str = "patient_id") -> DataFrame:
@@ -99,12 +97,13 @@ def daily_admission_counts(adm: DataFrame, patient_col: str = "patient_id") -> D
     The running sum runs over day rows, not admission rows, so its window is
     bounded by the number of distinct admit dates per patient.
     """
-    days = (adm.filter(F.col(patient_col).isNotNull())
+    days = (adm.filter(f"{patient_col} IS NOT NULL")
                .groupBy(patient_col, "admit_date")
-               .agg(F.count(F.lit(1)).alias("same_day")))
-    earlier = Window.partitionBy(patient_col).orderBy("admit_date").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return days.withColumn("earlier", F.coalesce(F.sum("same_day").over(earlier), F.lit(0)).cast("bigint"))
+               .agg(F.expr("count(1) AS same_day")))
+    return days.selectExpr(
+        patient_col, "admit_date", "same_day",
+        f"CAST(coalesce(sum(same_day) OVER (PARTITION BY {patient_col} ORDER BY admit_date "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS earlier")
 
 
 def prior_admission_count(adm: DataFrame) -> DataFrame:
@@ -112,43 +111,36 @@ def prior_admission_count(adm: DataFrame) -> DataFrame:
 
     Admissions with a NULL patient are left out.
     """
-    known = adm.filter(F.col("patient_id").isNotNull()).select("admission_id", "patient_id", "admit_date")
+    known = adm.filter("patient_id IS NOT NULL").select("admission_id", "patient_id", "admit_date")
     return _sequenced_prior(known, daily_admission_counts(known)).select(
         "admission_id", "patient_id", "prior_admission_count")
 
 
 def _sequenced_prior(rows: DataFrame, days: DataFrame) -> DataFrame:
     """prior = earlier-day admissions + position among the same day's admissions by id."""
-    same_day = Window.partitionBy("patient_id", "admit_date").orderBy("admission_id")
-    joined = rows.join(days.select("patient_id", "admit_date", "earlier"),
-                       ["patient_id", "admit_date"], "left")
-    return joined.withColumn(
-        "prior_admission_count",
-        F.when(F.col("patient_id").isNull(), F.lit(0).cast("bigint")).otherwise(
-            F.coalesce(F.col("earlier"), F.lit(0)) + F.row_number().over(same_day) - 1).cast("bigint"),
-    ).drop("earlier")
-
-
-def _score_columns(df: DataFrame) -> DataFrame:
-    """Add complex_discharge, readmission_risk_score and risk_tier."""
+    joined = rows.join(days.select("patient_id", "admit_date", "earlier"), ["patient_id", "admit_date"], "left")
+    return joined.selectExpr(
+        *[c for c in rows.columns],
+        "CAST(CASE WHEN patient_id IS NULL THEN 0 ELSE coalesce(earlier, 0) + row_number() OVER "
+        "(PARTITION BY patient_id, admit_date ORDER BY admission_id) - 1 END AS BIGINT) AS prior_admission_count")
+
+
+def _score_sql() -> tuple[str, str, str]:
+    """SQL of complex_discharge, readmission_risk_score and risk_tier."""
     w = RISK_WEIGHTS
-    dec = lambda v: F.lit(v).cast("decimal(3,1)")
-    flag_points = lambda flag, pts: F.when(F.col(flag), F.lit(pts)).otherwise(F.lit(0))
-    core = (F.col("comorbidity_count").cast("decimal(20,0)") * dec(w["comorbidity"])
-            + F.col("prior_admission_count").cast("decimal(20,0)") * dec(w["prior"])
-            + F.col("los_days").cast("decimal(10,0)") * dec(w["los_day"])
-            + flag_points("had_icu_stay", w["icu"])
-            + flag_points("medicare_eligible", w["medicare"]))
-    complex_discharge = F.coalesce(F.col("discharge_disposition").isin(*COMPLEX_DISPOSITIONS), F.lit(False))
-    total = core + flag_points("long_stay_flag", w["long_stay"]) + F.when(
-        complex_discharge, F.lit(w["complex_discharge"])).otherwise(F.lit(0))
-    score = F.round(F.least(F.lit(SCORE_CAP).cast("decimal(3,0)"), total), 1).cast("decimal(5,1)")
-    tier = (F.when(core < TIER_LOW_BELOW, "Low")
-             .when(core < TIER_MEDIUM_BELOW, "Medium")
-             .otherwise("High"))
-    return (df.withColumn("complex_discharge", complex_discharge)
-              .withColumn("readmission_risk_score", score)
-              .withColumn("risk_tier", tier))
+    complex_discharge = ("coalesce(discharge_disposition IN ("
+                         + ", ".join(f"'{d}'" for d in COMPLEX_DISPOSITIONS) + "), false)")
+    core = (f"CAST(comorbidity_count AS DECIMAL(20,0)) * {w['comorbidity']}BD"
+            f" + CAST(prior_admission_count AS DECIMAL(20,0)) * {w['prior']}BD"
+            f" + CAST(los_days AS DECIMAL(10,0)) * {w['los_day']}BD"
+            f" + CASE WHEN had_icu_stay THEN {w['icu']} ELSE 0 END"
+            f" + CASE WHEN medicare_eligible THEN {w['medicare']} ELSE 0 END")
+    total = (f"({core}) + CASE WHEN long_stay_flag THEN {w['long_stay']} ELSE 0 END"
+             f" + CASE WHEN {complex_discharge} THEN {w['complex_discharge']} ELSE 0 END")
+    score = f"CAST(round(least(CAST({SCORE_CAP} AS DECIMAL(3,0)), {total}), 1) AS DECIMAL(5,1))"
+    tier = (f"CASE WHEN ({core}) < {TIER_LOW_BELOW} THEN 'Low' "
+            f"WHEN ({core}) < {TIER_MEDIUM_BELOW} THEN 'Medium' ELSE 'High' END")
+    return complex_discharge, score, tier
 
 
 def readmission_features(base: DataFrame, dx: DataFrame, same_day: str = "fanout") -> DataFrame:
@@ -162,18 +154,22 @@ def readmission_features(base: DataFrame, dx: DataFrame, same_day: str = "fanout
     """
     counts = comorbidity_counts(dx)
     days = daily_admission_counts(base)
-    with_counts = base.join(counts, "admission_id", "left").withColumn(
-        "comorbidity_count", F.coalesce(F.col("comorbidity_count"), F.lit(0)).cast("bigint"))
+    with_counts = base.join(counts, "admission_id", "left").selectExpr(
+        *[c for c in base.columns], "CAST(coalesce(comorbidity_count, 0) AS BIGINT) AS comorbidity_count")
     if same_day == "fanout":
-        joined = with_counts.join(days, ["patient_id", "admit_date"], "left")
-        first = F.coalesce(F.col("earlier"), F.lit(0)).cast("bigint")
-        last = first + F.coalesce(F.col("same_day"), F.lit(1)) - 1
-        rows = joined.withColumn("prior_admission_count", F.explode(F.sequence(first, last)))
+        rows = with_counts.join(days, ["patient_id", "admit_date"], "left").selectExpr(
+            *with_counts.columns,
+            "explode(sequence(CAST(coalesce(earlier, 0) AS BIGINT), "
+            "CAST(coalesce(earlier, 0) + coalesce(same_day, 1) - 1 AS BIGINT))) AS prior_admission_count")
     elif same_day == "sequence":
         rows = _sequenced_prior(with_counts, days)
     else:
         raise ValueError(f"same_day must be 'fanout' or 'sequence', not {same_day!r}")
-    return _score_columns(rows).select(*FEATURE_COLUMNS)
+    complex_discharge, score, tier = _score_sql()
+    out = rows.selectExpr(*PATIENT_ADMISSION_COLUMNS, "comorbidity_count", "prior_admission_count",
+                          f"{complex_discharge} AS complex_discharge",
+                          f"{score} AS readmission_risk_score", f"{tier} AS risk_tier")
+    return out
 
 
 def features_from_raw(adm_raw: DataFrame, pat_raw: DataFrame, hosp_raw: DataFrame, dx_raw: DataFrame,

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import cost_efficiency_flag, exact_mean, flag_count, rate_pct, ratio
+from carelake.functions.buckets import cost_efficiency_flag_sql
+from carelake.functions.numeric import exact_mean_sql, flag_count_sql, rate_pct_sql, ratio_sql
 
 HOSPITAL_QUARTER_KEYS = [
     "hospital_id", "hospital_name", "hospital_state", "hospital_type", "hospital_size",
@@ -32,14 +33,21 @@ READMISSION_MART_COLUMNS = HOSPITAL_QUARTER_KEYS + [
 BASELINE_MONTH = 6
 
 
+def _e(*exprs: str) -> list:
+    """Parse aggregate expressions given as SQL text (one call each)."""
+    return [F.expr(x) for x in exprs]
+
+
+READMISSION_MEASURES = (
+    "count(1) AS total_admissions",
+    f"{flag_count_sql('readmitted_30_days')} AS readmissions",
+    f"{rate_pct_sql('sum(CAST(readmitted_30_days AS INT))', 'count(readmitted_30_days)')} AS readmission_rate_pct",
+)
+
+
 def readmission_measures() -> list:
     """Outcome measures shared by the readmission aggregates."""
-    flag = F.col("readmitted_30_days")
-    return [
-        F.count(F.lit(1)).alias("total_admissions"),
-        flag_count(flag).alias("readmissions"),
-        rate_pct(F.sum(flag.cast("int")), F.count(flag)).alias("readmission_rate_pct"),
-    ]
+    return _e(*READMISSION_MEASURES)
 
 
 def hospital_quarter_summary(features: DataFrame) -> DataFrame:
@@ -49,25 +57,23 @@ def hospital_quarter_summary(features: DataFrame) -> DataFrame:
     baseline month, flags overall), so the baseline is derived from this
     small aggregate instead of a second pass over the features.
     """
-    flag = F.col("readmitted_30_days")
-    in_month = F.col("admit_month") == BASELINE_MONTH
-    tier = F.col("risk_tier")
-    return features.groupBy(*HOSPITAL_QUARTER_KEYS).agg(
-        *readmission_measures(),
-        exact_mean("los_days", 2, "decimal(10,2)").alias("avg_los_days"),
-        exact_mean("total_charges", 2, "decimal(14,2)").alias("avg_charges"),
-        exact_mean("readmission_risk_score", 2, "decimal(6,2)").alias("avg_risk_score"),
-        F.count_if(tier == "High").alias("high_risk_patients"),
-        F.count_if(tier == "Medium").alias("medium_risk_patients"),
-        F.count_if(tier == "Low").alias("low_risk_patients"),
-        exact_mean("comorbidity_count", 2, "decimal(8,2)").alias("avg_comorbidities"),
-        flag_count("had_icu_stay").alias("icu_admissions"),
-        exact_mean("icu_hours", 1, "decimal(8,1)", where=F.col("had_icu_stay")).alias("avg_icu_hours"),
-        F.sum(F.when(in_month, flag.cast("int"))).alias("_month_hits"),
-        F.count(F.when(in_month, flag)).alias("_month_flags"),
-        F.sum(flag.cast("int")).alias("_hits"),
-        F.count(flag).alias("_flags"),
-    )
+    in_month = f"admit_month = {BASELINE_MONTH}"
+    return features.groupBy(*HOSPITAL_QUARTER_KEYS).agg(*_e(
+        *READMISSION_MEASURES,
+        f"{exact_mean_sql('los_days', 2, 'decimal(10,2)')} AS avg_los_days",
+        f"{exact_mean_sql('total_charges', 2, 'decimal(14,2)')} AS avg_charges",
+        f"{exact_mean_sql('readmission_risk_score', 2, 'decimal(6,2)')} AS avg_risk_score",
+        "count_if(risk_tier = 'High') AS high_risk_patients",
+        "count_if(risk_tier = 'Medium') AS medium_risk_patients",
+        "count_if(risk_tier = 'Low') AS low_risk_patients",
+        f"{exact_mean_sql('comorbidity_count', 2, 'decimal(8,2)')} AS avg_comorbidities",
+        f"{flag_count_sql('had_icu_stay')} AS icu_admissions",
+        f"{exact_mean_sql('icu_hours', 1, 'decimal(8,1)', where='had_icu_stay')} AS avg_icu_hours",
+        f"sum(CASE WHEN {in_month} THEN CAST(readmitted_30_days AS INT) END) AS _month_hits",
+        f"count(CASE WHEN {in_month} THEN readmitted_30_days END) AS _month_flags",
+        "sum(CAST(readmitted_30_days AS INT)) AS _hits",
+        "count(readmitted_30_days) AS _flags",
+    ))
 
 
 def mart_readmission_analysis(features: DataFrame, baseline: str = "june") -> DataFrame:
@@ -85,45 +91,44 @@ def mart_readmission_analysis(features: DataFrame, baseline: str = "june") -> Da
     else:
         raise ValueError(f"baseline must be 'june' or 'year', not {baseline!r}")
     # One row per admit year: bounded by the calendar, so always broadcast.
-    national = (hs.groupBy("admit_year")
-                  .agg(rate_pct(F.sum(hits), F.sum(flags)).alias("national_avg_readmission_rate")))
-    out = hs.join(F.broadcast(national), "admit_year", "left").withColumn(
-        "vs_national_avg",
-        (F.col("readmission_rate_pct") - F.col("national_avg_readmission_rate")).cast("decimal(8,2)"))
-    return out.select(*READMISSION_MART_COLUMNS)
+    national = hs.groupBy("admit_year").agg(
+        F.expr(f"{rate_pct_sql(f'sum({hits})', f'sum({flags})')} AS national_avg_readmission_rate"))
+    out = hs.join(F.broadcast(national), "admit_year", "left")
+    return out.selectExpr(
+        *READMISSION_MART_COLUMNS[:-1],
+        "CAST(readmission_rate_pct - national_avg_readmission_rate AS DECIMAL(8,2)) AS vs_national_avg")
 
 
 def diagnosis_summary(features: DataFrame) -> DataFrame:
     """Per primary diagnosis, description and admit year: volumes, rate, stay and charges."""
-    return features.groupBy("primary_diagnosis_code", "primary_diagnosis_desc", "admit_year").agg(
-        *readmission_measures(),
-        exact_mean("los_days", 2, "decimal(10,2)").alias("avg_los_days"),
-        exact_mean("total_charges", 2, "decimal(14,2)").alias("avg_charges"),
-    )
+    return features.groupBy("primary_diagnosis_code", "primary_diagnosis_desc", "admit_year").agg(*_e(
+        *READMISSION_MEASURES,
+        f"{exact_mean_sql('los_days', 2, 'decimal(10,2)')} AS avg_los_days",
+        f"{exact_mean_sql('total_charges', 2, 'decimal(14,2)')} AS avg_charges",
+    ))
 
 
 def monthly_readmissions(features: DataFrame) -> DataFrame:
     """National admissions, readmissions, rate and mean charges per calendar month."""
-    return features.groupBy("admit_year", "admit_month_key").agg(
-        *readmission_measures(),
-        exact_mean("total_charges", 2, "decimal(14,2)").alias("avg_charges"),
-    )
+    return features.groupBy("admit_year", "admit_month_key").agg(*_e(
+        *READMISSION_MEASURES,
+        f"{exact_mean_sql('total_charges', 2, 'decimal(14,2)')} AS avg_charges",
+    ))
 
 
 def monthly_trend(features: DataFrame, year: int = 2022) -> DataFrame:
     """``monthly_readmissions`` for one year; the year filter runs before the aggregate."""
-    return monthly_readmissions(features.filter(F.col("admit_year") == year))
+    return monthly_readmissions(features.filter(f"admit_year = {int(year)}"))
 
 
 def hospital_quarter_tiers(features: DataFrame) -> DataFrame:
     """Admissions per risk tier per hospital and quarter; tiers add up to the total."""
-    tier = F.col("risk_tier")
-    return features.groupBy("hospital_id", "admit_year", "admit_quarter").agg(
-        F.count(F.lit(1)).alias("total_admissions"),
-        F.count_if(tier == "Low").alias("low"),
-        F.count_if(tier == "Medium").alias("medium"),
-        F.count_if(tier == "High").alias("high"),
-    )
+    return features.groupBy("hospital_id", "admit_year", "admit_quarter").agg(*_e(
+        "count(1) AS total_admissions",
+        "count_if(risk_tier = 'Low') AS low",
+        "count_if(risk_tier = 'Medium') AS medium",
+        "count_if(risk_tier = 'High') AS high",
+    ))
 
 
 # ---------------------------------------------------------------- cost mart
@@ -140,12 +145,12 @@ COST_MART_COLUMNS = [
 
 def drg_benchmarks(costs: DataFrame) -> DataFrame:
     """National benchmarks per DRG code, description and year (unweighted means)."""
-    return costs.groupBy("drg_code", "drg_description", "year").agg(
-        exact_mean("avg_covered_charges", 2, "decimal(14,2)").alias("national_avg_charges"),
-        exact_mean("avg_total_payments", 2, "decimal(14,2)").alias("national_avg_payments"),
-        exact_mean("avg_medicare_payments", 2, "decimal(14,2)").alias("national_avg_medicare"),
-        F.sum("total_discharges").cast("bigint").alias("national_total_discharges"),
-    )
+    return costs.groupBy("drg_code", "drg_description", "year").agg(*_e(
+        f"{exact_mean_sql('avg_covered_charges', 2, 'decimal(14,2)')} AS national_avg_charges",
+        f"{exact_mean_sql('avg_total_payments', 2, 'decimal(14,2)')} AS national_avg_payments",
+        f"{exact_mean_sql('avg_medicare_payments', 2, 'decimal(14,2)')} AS national_avg_medicare",
+        "CAST(sum(total_discharges) AS BIGINT) AS national_total_discharges",
+    ))
 
 
 def mart_cost_analysis(costs: DataFrame, hosp: DataFrame, match_description: bool = False) -> DataFrame:
@@ -156,39 +161,35 @@ def mart_cost_analysis(costs: DataFrame, hosp: DataFrame, match_description: boo
     behaviour).  ``match_description=True`` also matches the description
     (NULL matching NULL), giving exactly one row per record with its cost_id.
     """
-    bench = drg_benchmarks(costs).drop("national_total_discharges")
-    h = hosp.select(
-        F.col("hospital_id").alias("_h_id"), "hospital_name", F.col("state"), "hospital_type",
-        "hospital_size", "teaching_flag")
-    c = costs.join(h, costs.hospital_id == h._h_id, "left").drop("_h_id")
-    b = bench.select(
-        F.col("drg_code").alias("_b_code"), F.col("drg_description").alias("_b_desc"),
-        F.col("year").alias("_b_year"), "national_avg_charges", "national_avg_payments",
-        "national_avg_medicare")
-    cond = (c.drg_code == b._b_code) & (c.year == b._b_year)
+    bench = drg_benchmarks(costs).selectExpr(
+        "drg_code AS _b_code", "drg_description AS _b_desc", "year AS _b_year", "national_avg_charges",
+        "national_avg_payments", "national_avg_medicare")
+    h = hosp.selectExpr("hospital_id AS _h_id", "hospital_name", "state", "hospital_type", "hospital_size",
+                        "teaching_flag")
+    c = costs.join(h, costs.hospital_id == h._h_id, "left")
+    cond = (c.drg_code == bench._b_code) & (c.year == bench._b_year)
     if match_description:
-        cond = cond & c.drg_description.eqNullSafe(b._b_desc)
-    j = c.join(b, cond, "left")
-    covered = F.col("avg_covered_charges")
-    national = F.col("national_avg_charges")
-    vs = (covered - national).cast("decimal(15,2)")
-    write_off = (covered - F.col("avg_total_payments")).cast("decimal(15,2)")
-    out = j.select(
-        *[c_ for c_ in costs.columns if c_ not in ("loaded_at",)],
-        "hospital_name", "state", "hospital_type", "hospital_size", "teaching_flag",
-        "national_avg_charges", "national_avg_payments", "national_avg_medicare",
-        vs.alias("charge_vs_national"),
-        ratio(vs * F.lit(100), national, 2, "decimal(20,2)").alias("charge_pct_vs_national"),
-        cost_efficiency_flag(covered, national).alias("cost_efficiency_flag"),
-        write_off.alias("write_off_per_discharge"),
-        (write_off * F.col("total_discharges")).cast("decimal(25,2)").alias("total_write_off_estimate"),
-    )
+        cond = cond & c.drg_description.eqNullSafe(bench._b_desc)
+    j = c.join(bench, cond, "left")
+    vs = "CAST(avg_covered_charges - national_avg_charges AS DECIMAL(15,2))"
+    write_off = "CAST(avg_covered_charges - avg_total_payments AS DECIMAL(15,2))"
+    measures = {
+        "charge_vs_national": vs,
+        "charge_pct_vs_national": ratio_sql(f"{vs} * 100", "national_avg_charges", 2, "decimal(20,2)"),
+        "cost_efficiency_flag": cost_efficiency_flag_sql("avg_covered_charges", "national_avg_charges"),
+        "write_off_per_discharge": write_off,
+        "total_write_off_estimate": f"CAST({write_off} * total_discharges AS DECIMAL(25,2))",
+    }
     cols = (["cost_id"] if match_description else []) + COST_MART_COLUMNS
-    return out.select(*cols)
+    return j.selectExpr(*[f"{measures[c_]} AS {c_}" if c_ in measures else c_ for c_ in cols])
 
 
 # ------------------------------------------------------------- patient mart
 
+# High utiliser: at least this many admissions, or at least these lifetime charges.
+UTILISER_ADMISSIONS = 5
+UTILISER_CHARGES = 100000
+
 PATIENT_KEYS = [
     "patient_id", "age", "age_group", "gender", "race", "insurance_type", "medicare_eligible",
     "patient_state",
@@ -202,32 +203,32 @@ def mart_patient_summary(features: DataFrame) -> DataFrame:
     ``high_utiliser`` is five or more admissions or lifetime charges of at
     least 100,000 (three-valued: NULL when fewer admissions and no charges).
     """
-    flag = F.col("readmitted_30_days")
-    agg = features.groupBy(*PATIENT_KEYS).agg(
-        F.count(F.lit(1)).alias("total_admissions"),
-        F.min("admit_date").alias("first_admission_date"),
-        F.max("admit_date").alias("last_admission_date"),
-        flag_count(flag).alias("total_readmissions"),
-        rate_pct(F.sum(flag.cast("int")), F.count(flag)).alias("personal_readmission_rate_pct"),
-        exact_mean("los_days", 2, "decimal(10,2)").alias("avg_los"),
-        F.sum("los_days").cast("bigint").alias("total_inpatient_days"),
-        exact_mean("total_charges", 2, "decimal(14,2)").alias("avg_charge_per_visit"),
-        F.sum("total_charges").cast("decimal(22,2)").alias("total_lifetime_charges"),
-        flag_count("had_icu_stay").alias("icu_visits"),
-        F.sum("icu_hours").cast("bigint").alias("total_icu_hours"),
-        exact_mean("comorbidity_count", 2, "decimal(8,2)").alias("avg_comorbidity_count"),
-        F.max("comorbidity_count").cast("bigint").alias("max_comorbidity_count"),
-        exact_mean("readmission_risk_score", 2, "decimal(6,2)").alias("avg_risk_score"),
-        F.max("readmission_risk_score").alias("peak_risk_score"),
-        F.mode("primary_diagnosis_code", deterministic=True).alias("most_common_diagnosis"),
-    )
-    return agg.select(
+    agg = features.groupBy(*PATIENT_KEYS).agg(*_e(
+        "count(1) AS total_admissions",
+        "min(admit_date) AS first_admission_date",
+        "max(admit_date) AS last_admission_date",
+        f"{flag_count_sql('readmitted_30_days')} AS total_readmissions",
+        f"{rate_pct_sql('sum(CAST(readmitted_30_days AS INT))', 'count(readmitted_30_days)')} "
+        "AS personal_readmission_rate_pct",
+        f"{exact_mean_sql('los_days', 2, 'decimal(10,2)')} AS avg_los",
+        "CAST(sum(los_days) AS BIGINT) AS total_inpatient_days",
+        f"{exact_mean_sql('total_charges', 2, 'decimal(14,2)')} AS avg_charge_per_visit",
+        "CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_lifetime_charges",
+        f"{flag_count_sql('had_icu_stay')} AS icu_visits",
+        "CAST(sum(icu_hours) AS BIGINT) AS total_icu_hours",
+        f"{exact_mean_sql('comorbidity_count', 2, 'decimal(8,2)')} AS avg_comorbidity_count",
+        "CAST(max(comorbidity_count) AS BIGINT) AS max_comorbidity_count",
+        f"{exact_mean_sql('readmission_risk_score', 2, 'decimal(6,2)')} AS avg_risk_score",
+        "max(readmission_risk_score) AS peak_risk_score",
+        "mode(primary_diagnosis_code, true) AS most_common_diagnosis",
+    ))
+    return agg.selectExpr(
         *PATIENT_KEYS, "total_admissions", "first_admission_date", "last_admission_date",
-        F.datediff("last_admission_date", "first_admission_date").alias("days_in_system"),
+        "datediff(last_admission_date, first_admission_date) AS days_in_system",
         "total_readmissions", "personal_readmission_rate_pct", "avg_los", "total_inpatient_days",
         "avg_charge_per_visit", "total_lifetime_charges", "icu_visits", "total_icu_hours",
         "avg_comorbidity_count", "max_comorbidity_count", "avg_risk_score", "peak_risk_score",
         "most_common_diagnosis",
-        ((F.col("total_admissions") >= 5)
-         | (F.col("total_lifetime_charges") >= F.lit(100000).cast("decimal(22,2)"))).alias("high_utiliser"),
+        f"total_admissions >= {UTILISER_ADMISSIONS} OR total_lifetime_charges >= {UTILISER_CHARGES} "
+        "AS high_utiliser",
     )

@@ -1,109 +1,104 @@
 """Staging: standardise each raw table and add its derived labels.
 
-Each cleaner is a narrow projection plus filter, so it fuses into the scan's
-whole-stage code and its filters reach the Parquet reader.
+Each cleaner is one filter plus one projection, so it fuses into the scan's
+whole-stage code and its filters reach the Parquet reader.  Projections are
+written as SQL expressions (``selectExpr``): one parsed list per cleaner.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carelake.functions import (
-    age_group,
-    hospital_size,
-    icd_chapter,
-    los_bucket,
-    ratio,
-    title_case,
-    trim_upper,
-    volume_tier,
+from carelake.functions.buckets import (
+    age_group_sql,
+    hospital_size_sql,
+    icd_chapter_sql,
+    los_bucket_sql,
+    volume_tier_sql,
 )
+from carelake.functions.numeric import ratio_sql
+from carelake.functions.text import title_case_sql
 
 
 def clean_hospitals(hospitals: DataFrame) -> DataFrame:
     """Trim names and cities, normalise the state code, add the size class."""
-    return hospitals.filter(F.col("hospital_id").isNotNull()).select(
+    return hospitals.filter("hospital_id IS NOT NULL").selectExpr(
         "hospital_id",
-        F.trim("hospital_name").alias("hospital_name"),
-        trim_upper("state").alias("state"),
-        F.trim("city").alias("city"),
+        "trim(hospital_name) AS hospital_name",
+        "upper(trim(state)) AS state",
+        "trim(city) AS city",
         "bed_count",
         "hospital_type",
         "teaching_flag",
-        hospital_size("bed_count").alias("hospital_size"),
+        f"{hospital_size_sql('bed_count')} AS hospital_size",
         "loaded_at",
     )
 
 
 def clean_patients(patients: DataFrame) -> DataFrame:
     """Drop impossible ages; upper-case gender and state, title-case race and insurance."""
-    return patients.filter(F.col("patient_id").isNotNull() & F.col("age").between(0, 120)).select(
+    return patients.filter("patient_id IS NOT NULL AND age BETWEEN 0 AND 120").selectExpr(
         "patient_id",
         "age",
-        F.upper("gender").alias("gender"),
-        title_case("race").alias("race"),
-        title_case("insurance_type").alias("insurance_type"),
+        "upper(gender) AS gender",
+        f"{title_case_sql('race')} AS race",
+        f"{title_case_sql('insurance_type')} AS insurance_type",
         "zip_code",
-        F.upper("state").alias("state"),
-        age_group("age").alias("age_group"),
-        (F.col("age") >= 65).alias("medicare_eligible"),
+        "upper(state) AS state",
+        f"{age_group_sql('age')} AS age_group",
+        "age >= 65 AS medicare_eligible",
         "loaded_at",
     )
 
 
 def clean_admissions(admissions: DataFrame) -> DataFrame:
     """Drop stays discharged before admission; add stay profile and calendar fields."""
-    admit = F.col("admit_date")
     kept = admissions.filter(
-        F.col("admission_id").isNotNull()
-        & admit.isNotNull()
-        & (F.col("discharge_date").isNull() | (F.col("discharge_date") >= admit))
-    )
-    return kept.select(
+        "admission_id IS NOT NULL AND admit_date IS NOT NULL "
+        "AND (discharge_date IS NULL OR discharge_date >= admit_date)")
+    return kept.selectExpr(
         "admission_id",
         "patient_id",
         "hospital_id",
         "admit_date",
         "discharge_date",
-        title_case("admission_type").alias("admission_type"),
-        trim_upper("primary_diagnosis_code").alias("primary_diagnosis_code"),
+        f"{title_case_sql('admission_type')} AS admission_type",
+        "upper(trim(primary_diagnosis_code)) AS primary_diagnosis_code",
         "primary_diagnosis_desc",
         "los_days",
         "readmitted_30_days",
-        title_case("discharge_disposition").alias("discharge_disposition"),
+        f"{title_case_sql('discharge_disposition')} AS discharge_disposition",
         "total_charges",
         "icu_hours",
-        (F.col("icu_hours") > 0).alias("had_icu_stay"),
-        (F.col("los_days") > 7).alias("long_stay_flag"),
-        los_bucket("los_days").alias("los_bucket"),
-        F.year(admit).alias("admit_year"),
-        F.month(admit).alias("admit_month"),
-        F.quarter(admit).alias("admit_quarter"),
-        F.date_format(admit, "yyyy-MM").alias("admit_month_key"),
+        "icu_hours > 0 AS had_icu_stay",
+        "los_days > 7 AS long_stay_flag",
+        f"{los_bucket_sql('los_days')} AS los_bucket",
+        "year(admit_date) AS admit_year",
+        "month(admit_date) AS admit_month",
+        "quarter(admit_date) AS admit_quarter",
+        "date_format(admit_date, 'yyyy-MM') AS admit_month_key",
         "loaded_at",
     )
 
 
 def clean_diagnoses(diagnoses: DataFrame) -> DataFrame:
     """Normalise the ICD code and add its chapter."""
-    code = trim_upper("icd_code")
-    return diagnoses.filter(F.col("diagnosis_id").isNotNull()).select(
+    code = "upper(trim(icd_code))"
+    return diagnoses.filter("diagnosis_id IS NOT NULL").selectExpr(
         "diagnosis_id",
         "admission_id",
-        code.alias("icd_code"),
+        f"{code} AS icd_code",
         "icd_description",
         "diagnosis_rank",
         "diagnosis_type",
-        icd_chapter(code).alias("icd_chapter"),
+        f"{icd_chapter_sql(code)} AS icd_chapter",
         "loaded_at",
     )
 
 
 def clean_costs(costs: DataFrame) -> DataFrame:
     """Keep records with positive covered charges; add payment ratio, gap and volume tier."""
-    covered = F.col("avg_covered_charges")
-    return costs.filter(F.col("cost_id").isNotNull() & (covered > 0)).select(
+    return costs.filter("cost_id IS NOT NULL AND avg_covered_charges > 0").selectExpr(
         "cost_id",
         "hospital_id",
         "drg_code",
@@ -113,8 +108,8 @@ def clean_costs(costs: DataFrame) -> DataFrame:
         "avg_total_payments",
         "avg_medicare_payments",
         "year",
-        ratio(F.col("avg_medicare_payments"), covered, 4, "decimal(10,4)").alias("medicare_payment_ratio"),
-        (covered - F.col("avg_total_payments")).cast("decimal(15,2)").alias("cost_payment_gap"),
-        volume_tier("total_discharges").alias("volume_tier"),
+        f"{ratio_sql('avg_medicare_payments', 'avg_covered_charges', 4, 'decimal(10,4)')} AS medicare_payment_ratio",
+        "CAST(avg_covered_charges - avg_total_payments AS DECIMAL(15,2)) AS cost_payment_gap",
+        f"{volume_tier_sql('total_discharges')} AS volume_tier",
         "loaded_at",
     )

@@ -238,8 +238,14 @@ def orphan_reference_check(spark, store):
     return quality.orphan_reference_check(_raw(spark, store))
 
 
+def _m1_m3(spark, store):
+    feats = readmission_features(spark, store)
+    return marts.mart_readmission_analysis(feats), marts.mart_patient_summary(feats)
+
+
 def value_range_check(spark, store):
-    return quality.value_range_check(_t(spark, store).patients, _m1(spark, store), _m3(spark, store))
+    m1, m3 = _m1_m3(spark, store)
+    return quality.value_range_check(_t(spark, store).patients, m1, m3)
 
 
 def domain_length_check(spark, store):
@@ -247,7 +253,8 @@ def domain_length_check(spark, store):
 
 
 def quality_report(spark, store):
-    return quality.quality_report(_raw(spark, store), _m1(spark, store), _m2(spark, store), _m3(spark, store))
+    m1, m3 = _m1_m3(spark, store)
+    return quality.quality_report(_raw(spark, store), m1, _m2(spark, store), m3)
 
 
 # ----------------------------------------------------------------- outcomes

@@ -37,7 +37,7 @@ def test_bucket_edges(spark):
 
 def test_chapters(spark):
     df = _one_col(spark, [" i50.9 ", "B20", "U07.1"], "string")
-    got = [r[0] for r in df.select(icd_chapter(F.upper(F.trim("v")))).collect()]
+    got = [r[0] for r in df.select(icd_chapter("upper(trim(v))")).collect()]
     assert got == ["Circulatory System", "Infectious & Parasitic", "Other"]
 
 
