@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.joins import left_join_spreading_nulls
 from carelake.operators.staging import (
     clean_admissions,
     clean_diagnoses,
@@ -77,8 +78,8 @@ def patient_admissions(adm: DataFrame, pat: DataFrame, hosp: DataFrame) -> DataF
                        "medicare_eligible", "state AS patient_state")
     h = hosp.selectExpr("hospital_id", "hospital_name", "state AS hospital_state", "hospital_type",
                         "hospital_size", "teaching_flag", "bed_count")
-    joined = (a.join(p, a.adm_patient_id == p.patient_id, "left")
-               .join(h, a.adm_hospital_id == h.hospital_id, "left"))
+    with_patient = left_join_spreading_nulls(a, p, "adm_patient_id", "patient_id", "admission_id")
+    joined = with_patient.join(h, with_patient.adm_hospital_id == h.hospital_id, "left")
     return joined.selectExpr(*PATIENT_ADMISSION_COLUMNS)
 
 
@@ -116,13 +117,26 @@ def prior_admission_count(adm: DataFrame) -> DataFrame:
         "admission_id", "patient_id", "prior_admission_count")
 
 
+def _with_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Attach each admission's day row; admissions without a patient match none and are spread out."""
+    d = days.selectExpr("patient_id AS _r_patient_id", "admit_date AS _r_admit_date", "same_day", "earlier")
+    joined = left_join_spreading_nulls(rows, d, "patient_id", "_r_patient_id", "admission_id",
+                                       extra_keys=("admit_date",))
+    return joined.drop("_r_patient_id", "_r_admit_date")
+
+
 def _sequenced_prior(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """prior = earlier-day admissions + position among the same day's admissions by id."""
-    joined = rows.join(days.select("patient_id", "admit_date", "earlier"), ["patient_id", "admit_date"], "left")
+    """prior = earlier-day admissions + position among the same day's admissions by id.
+
+    Rows without a patient get 0; each forms its own window group, so they
+    never pile up in one task.
+    """
+    joined = _with_days(rows, days)
     return joined.selectExpr(
         *[c for c in rows.columns],
         "CAST(CASE WHEN patient_id IS NULL THEN 0 ELSE coalesce(earlier, 0) + row_number() OVER "
-        "(PARTITION BY patient_id, admit_date ORDER BY admission_id) - 1 END AS BIGINT) AS prior_admission_count")
+        "(PARTITION BY patient_id, admit_date, CASE WHEN patient_id IS NULL THEN admission_id END "
+        "ORDER BY admission_id) - 1 END AS BIGINT) AS prior_admission_count")
 
 
 def _score_sql() -> tuple[str, str, str]:
@@ -157,7 +171,7 @@ def readmission_features(base: DataFrame, dx: DataFrame, same_day: str = "fanout
     with_counts = base.join(counts, "admission_id", "left").selectExpr(
         *[c for c in base.columns], "CAST(coalesce(comorbidity_count, 0) AS BIGINT) AS comorbidity_count")
     if same_day == "fanout":
-        rows = with_counts.join(days, ["patient_id", "admit_date"], "left").selectExpr(
+        rows = _with_days(with_counts, days).selectExpr(
             *with_counts.columns,
             "explode(sequence(CAST(coalesce(earlier, 0) AS BIGINT), "
             "CAST(coalesce(earlier, 0) + coalesce(same_day, 1) - 1 AS BIGINT))) AS prior_admission_count")

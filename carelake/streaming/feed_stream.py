@@ -56,14 +56,14 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
 
 
 def _numbered(batch: DataFrame) -> DataFrame:
-    """Give each line of a micro-batch its position in its file.
+    """Give each line of a micro-batch a key that orders it within its file.
 
     Rows of one file split come out of the scan in file order, so the split's
-    start offset plus a per-task increasing id orders a file's lines.
+    start offset plus a per-task increasing id orders a file's lines; the key
+    is compared, never counted, so no window has to hold a whole file.
     """
-    pos = F.struct(F.col("_block"), F.monotonically_increasing_id())
-    rank = F.dense_rank().over(Window.partitionBy("file_name").orderBy("_pos"))
-    return batch.withColumn("_pos", pos).withColumn("line_no", rank.cast("int")).drop("_block", "_pos")
+    pos = F.struct(F.col("_block").alias("block"), F.monotonically_increasing_id().alias("row"))
+    return batch.withColumn("line_no", pos).drop("_block")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
