@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import exact_mean, rate_pct
 from carelake.operators.features import COMPLEX_DISPOSITIONS
+from carelake.operators.ranking import rank_within_groups
 from carelake.operators.sequences import running_sum, with_neighbours
 
 
@@ -207,12 +208,20 @@ def admissions_cube(features: DataFrame) -> DataFrame:
 
 
 def drg_charge_percentile(costs: DataFrame) -> DataFrame:
-    """Percent rank of each cost record's covered charges within its DRG and year."""
-    w = Window.partitionBy("drg_code", "year").orderBy("avg_covered_charges")
-    return costs.select(
+    """Percent rank of each cost record's covered charges within its DRG and year.
+
+    percent_rank = (rank - 1) / (peers - 1), 0 for a record without peers.
+    Ranks come from ``rank_within_groups``, so a DRG-year holding a large
+    share of the records is ranked by many tasks.
+    """
+    ranked = rank_within_groups(
+        costs.select("cost_id", "drg_code", "year", "avg_covered_charges"),
+        ["drg_code", "year"], "avg_covered_charges")
+    return ranked.selectExpr(
         "cost_id", "drg_code", "year", "avg_covered_charges",
-        F.percent_rank().over(w).alias("percent_rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("drg_code", "year")).alias("peer_rows"))
+        "CASE WHEN group_rows > 1 THEN CAST(rank_in_group - 1 AS DOUBLE) / (group_rows - 1) ELSE 0.0 END "
+        "AS percent_rank",
+        "group_rows AS peer_rows")
 
 
 def payer_mix_by_hospital(pa: DataFrame) -> DataFrame:
@@ -322,30 +331,34 @@ def risk_score_auc(features: DataFrame, score: str = "readmission_risk_score") -
              (F.col("_tw") / F.lit(2.0) / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"))
 
 
-def risk_score_calibration(features: DataFrame, buckets: int = 10) -> DataFrame:
+def risk_score_calibration(features: DataFrame, buckets: int = 10, id_prefix: int = 2) -> DataFrame:
     """Observed readmission rate per risk-score decile (positions by score, then admission_id).
 
-    A row's position is the count of rows with a lower score plus its rank by
-    id among rows of equal score; the first part comes from per-score counts
-    (a handful of rows), the second from a window per score value.
+    A row's position is: rows with a lower score, plus rows of equal score in
+    earlier id-prefix groups, plus its rank by id inside its (score, id
+    prefix) group.  Ordering by an id's prefix and then the id is ordering by
+    the id, so positions are exact; the prefix only splits a score value
+    held by many admissions into many window groups.  The first two parts
+    come from small count tables.
     """
-    df = _labelled(features).select("admission_id", "readmission_risk_score", "readmitted_30_days")
-    per_score = df.groupBy("readmission_risk_score").agg(F.count(F.lit(1)).alias("n_s"))
-    w_all = Window.orderBy("readmission_risk_score")
-    per_score = per_score.select(
-        "readmission_risk_score",
-        F.coalesce(F.sum("n_s").over(w_all.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("lower"),
-        F.sum("n_s").over(w_all.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"))
-    within = Window.partitionBy("readmission_risk_score").orderBy("admission_id")
-    pos = df.join(F.broadcast(per_score), "readmission_risk_score").withColumn(
+    df = _labelled(features).select(
+        "admission_id", "readmission_risk_score", "readmitted_30_days",
+        F.substring("admission_id", 1, id_prefix).alias("_prefix"))
+    groups = df.groupBy("readmission_risk_score", "_prefix").agg(F.count(F.lit(1)).alias("n_g"))
+    ordered = Window.orderBy("readmission_risk_score", "_prefix")
+    groups = groups.select(
+        "readmission_risk_score", "_prefix",
+        F.coalesce(F.sum("n_g").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("lower"),
+        F.sum("n_g").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"))
+    within = Window.partitionBy("readmission_risk_score", "_prefix").orderBy("admission_id")
+    pos = df.join(groups, ["readmission_risk_score", "_prefix"]).withColumn(
         "position", F.col("lower") + F.row_number().over(within))
     decile = F.ceil(F.col("position") * buckets / F.col("n")).cast("int")
-    f = F.col("readmitted_30_days")
     return pos.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("admissions"),
         F.min("readmission_risk_score").alias("min_score"),
         F.max("readmission_risk_score").alias("max_score"),
-        rate_pct(F.count_if(f), F.count(F.lit(1))).alias("readmission_rate_pct"))
+        rate_pct("count_if(readmitted_30_days)", "count(1)").alias("readmission_rate_pct"))
 
 
 # Normal quantile for a two-sided 95% interval.
