@@ -97,19 +97,40 @@ def readmission_by_stay_bucket(adm: DataFrame) -> DataFrame:
         exact_mean("total_charges", 2, "decimal(14,2)").alias("avg_charges"))
 
 
+def _pair_counts(codes: DataFrame) -> DataFrame:
+    """Admissions per pair of distinct codes (code_a < code_b) over (admission_id, icd_code) rows."""
+    a = codes.select("admission_id", F.col("icd_code").alias("code_a"))
+    b = codes.select("admission_id", F.col("icd_code").alias("code_b"))
+    pairs = a.join(b, "admission_id").filter(F.col("code_a") < F.col("code_b"))
+    return pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("admissions"))
+
+
+def _top(pairs: DataFrame, k: int) -> DataFrame:
+    return pairs.orderBy(F.col("admissions").desc(), "code_a", "code_b").limit(k)
+
+
 def top_diagnosis_pairs(dx: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent pairs of distinct codes on one admission (code_a < code_b).
 
-    Distinct codes per admission are paired by an equi-join on admission_id;
-    adaptive execution splits an admission with an unusually long code list
-    across tasks.
+    A pair is never on more admissions than its rarer code, so pairs are
+    only formed among frequent codes (the a-priori rule): the k-th best count
+    among pairs of the most common codes is a floor, and only codes carried
+    by at least that many admissions can be in a pair that reaches it.  An
+    admission with a long tail of rare codes therefore adds no pairs for
+    them; the result is exact, ties included.
     """
     codes = dx.filter(F.col("admission_id").isNotNull()).select("admission_id", "icd_code").distinct()
-    a = codes.select("admission_id", F.col("icd_code").alias("code_a"))
-    b = codes.select("admission_id", F.col("icd_code").alias("code_b"))
-    pairs = a.join(b, "admission_id").filter(F.col("code_a") < F.col("code_b"))
-    return (pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("admissions"))
-                 .orderBy(F.col("admissions").desc(), "code_a", "code_b").limit(k))
+    per_code = codes.groupBy("icd_code").agg(F.count(F.lit(1)).alias("n"))
+    seed = 2
+    while seed * (seed - 1) // 2 < k:
+        seed += 1
+    seed_codes = per_code.orderBy(F.col("n").desc(), "icd_code").limit(2 * seed).select("icd_code")
+    seeded = _top(_pair_counts(codes.join(F.broadcast(seed_codes), "icd_code", "left_semi")), k)
+    floor_row = seeded.agg(F.count(F.lit(1)).alias("found"), F.min("admissions").alias("floor")).first()
+    floor = floor_row["floor"] if floor_row["found"] >= k else 1
+    frequent = per_code.filter(F.col("n") >= floor).select("icd_code")
+    kept = codes.join(frequent, "icd_code", "left_semi")
+    return _top(_pair_counts(kept), k)
 
 
 def readmission_gap_days(adm: DataFrame) -> DataFrame:
