@@ -159,40 +159,62 @@ def domain_length_check(tables: dict[str, DataFrame], lengths: dict | None = Non
     return _union(frames)
 
 
-def _assertion(df: DataFrame, table: str, col: str, test: str, failing: Column) -> DataFrame:
-    return df.agg(F.count_if(failing).alias("failures")).select(
-        F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(test).alias("test"),
-        "failures", (F.col("failures") == 0).alias("passed"))
-
-
-def _unique_assertion(df: DataFrame, table: str, col: str) -> DataFrame:
-    dup = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("n") > 1))
-    return dup.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures")).select(
-        F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit("unique").alias("test"),
-        "failures", (F.col("failures") == 0).alias("passed"))
+def _table_assertions(df: DataFrame, table: str, key: str | None, not_null: list[str],
+                      ranges: list[tuple[str, str]]) -> DataFrame:
+    """All assertions on one table from a single scan.
+
+    Rows are grouped by the key (partial counts before the shuffle), which
+    gives the key's repeats and its NULLs together; the other NULL and range
+    counts are summed through the same grouping.  ``ranges`` holds
+    (column, SQL condition that fails).
+    """
+    checks: list[tuple[str, str, str]] = []
+    inner = [F.count(F.lit(1)).alias("_n")]
+    for c in not_null:
+        inner.append(F.count_if(F.col(c).isNull()).alias(f"_null_{c}"))
+        checks.append((c, "not_null", f"_null_{c}"))
+    for c, failing in ranges:
+        inner.append(F.count_if(F.expr(failing)).alias(f"_range_{c}"))
+        checks.append((c, "accepted_range", f"_range_{c}"))
+    if key is not None:
+        grouped = df.groupBy(key).agg(*inner)
+        outer = [F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))).alias("_unique")]
+        checks.insert(0, (key, "unique", "_unique"))
+    else:
+        grouped = df.agg(*inner)
+        outer = []
+    outer += [F.sum(F.col(alias)).alias(alias) for _, _, alias in checks if alias != "_unique"]
+    totals = grouped.agg(*outer)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(test).alias("test"),
+                 F.coalesce(F.col(alias), F.lit(0)).cast("bigint").alias("failures"))
+        for c, test, alias in checks]))
+    return totals.select(rows.alias("r")).select(
+        F.lit(table).alias("table_name"), "r.column_name", "r.test", "r.failures",
+        (F.col("r.failures") == 0).alias("passed"))
+
+
+# Extra NOT NULL assertions on raw tables beyond their keys.
+SOURCE_NOT_NULL = {
+    "hospitals": ["state"],
+    "admissions": ["patient_id", "admit_date"],
+}
 
 
 def quality_report(tables: dict[str, DataFrame], m1: DataFrame, m2: DataFrame, m3: DataFrame) -> DataFrame:
-    """The source and mart assertions, one violation count per assertion."""
+    """The source and mart assertions, one violation count per assertion.
+
+    Each table and mart is read once; one row per (table, column, test).
+    """
     checks: list[DataFrame] = []
     for t in ("hospitals", "patients", "admissions", "diagnoses", "medicare_costs"):
         key = TABLE_KEYS[t]
-        checks.append(_unique_assertion(tables[t], t, key))
-        checks.append(_assertion(tables[t], t, key, "not_null", F.col(key).isNull()))
-    for t, c in (("hospitals", "state"), ("admissions", "patient_id"), ("admissions", "admit_date")):
-        checks.append(_assertion(tables[t], t, c, "not_null", F.col(c).isNull()))
-    rate = F.col("readmission_rate_pct")
+        checks.append(_table_assertions(tables[t], t, key, [key] + SOURCE_NOT_NULL.get(t, []), []))
     checks += [
-        _assertion(m1, "mart_readmission_analysis", "hospital_id", "not_null", F.col("hospital_id").isNull()),
-        _assertion(m1, "mart_readmission_analysis", "readmission_rate_pct", "not_null", rate.isNull()),
-        _assertion(m1, "mart_readmission_analysis", "readmission_rate_pct", "accepted_range",
-                   (rate < 0) | (rate > 100)),
-        _assertion(m2, "mart_cost_analysis", "hospital_id", "not_null", F.col("hospital_id").isNull()),
-        _assertion(m2, "mart_cost_analysis", "drg_code", "not_null", F.col("drg_code").isNull()),
-        _unique_assertion(m3, "mart_patient_summary", "patient_id"),
-        _assertion(m3, "mart_patient_summary", "patient_id", "not_null", F.col("patient_id").isNull()),
-        _assertion(m3, "mart_patient_summary", "total_admissions", "accepted_range",
-                   F.col("total_admissions") < 1),
+        _table_assertions(m1, "mart_readmission_analysis", None, ["hospital_id", "readmission_rate_pct"],
+                          [("readmission_rate_pct", "readmission_rate_pct < 0 OR readmission_rate_pct > 100")]),
+        _table_assertions(m2, "mart_cost_analysis", None, ["hospital_id", "drg_code"], []),
+        _table_assertions(m3, "mart_patient_summary", "patient_id", ["patient_id"],
+                          [("total_admissions", "total_admissions < 1")]),
     ]
     return _union(checks)
