@@ -70,8 +70,9 @@ def ingest_table(store: Store, name: str, batch: DataFrame, run_time) -> str:
 def ingest_all(store: Store, feeds: dict[str, DataFrame], dag_id: str = ALL_FEEDS_DAG) -> DataFrame:
     """Load the five feeds parents first, one committed snapshot per table, then log one run.
 
-    ``feeds['admissions']`` is the admissions feed as text lines; the other
-    feeds are typed tables.  Returns one row per table: input rows, stored
+    ``feeds['admissions']`` is either the admissions feed as text lines (with
+    file name, arrival and line number) or a typed table; the other feeds
+    are typed tables.  Returns one row per table: input rows, stored
     rows after the load, status.
     """
     start = utc_now()
@@ -85,7 +86,7 @@ def ingest_all(store: Store, feeds: dict[str, DataFrame], dag_id: str = ALL_FEED
         try:
             n = batch.count()
             total += n
-            if name == "admissions":
+            if name == "admissions" and "line_no" in batch.columns:
                 merged = admissions_after_feed(store.read("admissions"), batch, start)
                 store.write_snapshot("admissions", merged)
             else:
@@ -98,3 +99,10 @@ def ingest_all(store: Store, feeds: dict[str, DataFrame], dag_id: str = ALL_FEED
     log_run(store, dag_id, start, total, "failed" if error else "success", error)
     schema = "table_name string, input_rows bigint, stored_rows bigint, status string"
     return store.spark.createDataFrame(summary, schema)
+
+
+def ingest_csv_folder(store: Store, folder: str, dag_id: str = ALL_FEEDS_DAG) -> DataFrame:
+    """Load the ``<table>.csv`` feeds found in ``folder`` (see ``carelake.sources.csv_feeds``)."""
+    from carelake.sources.csv_feeds import read_csv_feeds
+
+    return ingest_all(store, read_csv_feeds(store.spark, folder), dag_id)

@@ -6,7 +6,9 @@ folder ``<root>/<table>/v=<n>``.  The snapshot becomes current only when its
 write job commits (Spark's commit protocol writes ``_SUCCESS`` last), so a
 failed load leaves the previous snapshot current.  Until a table has a
 snapshot, reads fall through to the seed store (for example the folder the
-raw tables were first delivered in).
+raw tables were first delivered in), or give an empty table without a seed.
+Earlier snapshots are kept, so a bad load can be rolled back by reading an
+older version.
 
 Append-only tables (the run log) are written with ``mode('append')`` into
 ``<root>/<table>/appended`` and read together with the seed rows.
@@ -74,6 +76,8 @@ class Store:
         if name in APPEND_ONLY:
             return self._read_append_only(name)
         if self.seed is None:
+            if name in TABLE_SCHEMAS:
+                return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
             raise FileNotFoundError(f"table {name!r} has no snapshot in {self.root} and no seed")
         return read_table(self.spark, self.seed, name)
 
