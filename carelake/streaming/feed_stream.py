@@ -145,7 +145,7 @@ def late_drop_stream(spark: SparkSession, landing: str, state: Store, checkpoint
         if seen is not None:
             prior = F.greatest(F.coalesce(prior, F.lit(seen)), F.lit(seen))
         files = files.withColumn("_limit", prior)
-        judged = lines.join(F.broadcast(files.select("file_name", "_limit")), "file_name").withColumn(
+        judged = lines.join(files.select("file_name", "_limit"), "file_name").withColumn(
             "_dropped", F.coalesce(F.datediff("_limit", "admit_date") > lateness_days, F.lit(False)))
         day_counts = judged.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
             F.count_if(~F.col("_dropped")).alias("kept_lines"),
