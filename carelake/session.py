@@ -17,7 +17,6 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    "spark.sql.runSQLOnFiles": "false",
     # Largest estimated (plan time) or measured (adaptive) side broadcast in a
     # join; anything larger is shuffled and sort-merge joined.
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
