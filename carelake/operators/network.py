@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.sequences import with_neighbours
+from carelake.session import ensure_reliable_checkpoints
 
 MAX_COMPONENT_ROUNDS = 100
 
@@ -28,6 +29,7 @@ def hospital_sharing_components(adm: DataFrame, max_rounds: int = MAX_COMPONENT_
     logarithmic number of rounds.  The label converges to the smallest
     hospital_id of the component.
     """
+    ensure_reliable_checkpoints(adm.sparkSession)
     links = (adm.filter(F.col("patient_id").isNotNull() & F.col("hospital_id").isNotNull())
                 .select("patient_id", "hospital_id").distinct())
     labels = links.select("hospital_id").distinct().withColumn("label", F.col("hospital_id"))
@@ -75,6 +77,7 @@ def hospital_transfer_rank(adm: DataFrame, damping: float = DAMPING, max_rounds:
 
     A hospital without out-moves spreads its score evenly over all nodes.
     """
+    ensure_reliable_checkpoints(adm.sparkSession)
     edges = transfer_edges(adm).checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     probs = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()

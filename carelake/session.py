@@ -75,3 +75,20 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
         current = default
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def ensure_reliable_checkpoints(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write to the shared checkpoint folder.
+
+    Uses ``spark.checkpoint.dir`` when the session names one, else the
+    folder the context already has, else a folder under the (shared)
+    warehouse directory.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None) or (
+        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carelake_checkpoints")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()
