@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the core queries return.
+"""SQL statements (DuckDB dialect) of what the queries return.
 
 Each constant is one SELECT over the raw tables (registered as views under
 their own names) and is used by the tests as an independent statement of
@@ -805,7 +805,7 @@ SELECT admission_id, CAST(krn - CASE WHEN first_src = 0 THEN 1 ELSE 0 END AS INT
 FROM numbered
 """
 
-# Query name -> reference SQL.
+# Query name -> SQL of its expected result.
 ORACLE_SQL = {
     "clean_hospitals": STG_HOSPITALS,
     "clean_patients": STG_PATIENTS,

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against direct pandas computations on the odd tables."""
+"""Queries without an expected-result SQL statement, checked against direct pandas computations on the odd tables."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Every query with reference SQL returns exactly the reference rows, on clean and odd tables."""
+"""Every query with an SQL statement of its expected result returns exactly those rows, on clean and odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from carelake.operators.reference_sql import ORACLE_SQL
+from carelake.operators.expected_sql import ORACLE_SQL
 from carelake.plans import jobs
 
 from conftest import assert_same_rows, data_dir, duck_for
@@ -18,7 +18,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference(spark, scale, name):
+def test_matches_expected_sql(spark, scale, name):
     folder = data_dir(scale)
     con = duck_for(folder)
     df = getattr(jobs, name)(spark, folder)
