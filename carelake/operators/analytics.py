@@ -24,7 +24,7 @@ def _check_limit(limit: int, high: int) -> int:
 
 def contains_text(col: str, text: str):
     """Case-insensitive substring match; % and _ in ``text`` act as wildcards."""
-    return F.col(col).ilike(F.lit(f"%{text}%"))
+    return F.col(col).ilike(f"%{text}%")
 
 
 def readmission_rates(m1: DataFrame, state: str = "", year: int = 0, hospital_type: str = "",

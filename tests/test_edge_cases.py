@@ -151,3 +151,46 @@ def test_cost_outlier_edges_and_two_descriptions(spark):
     flags = {r["cost_id"]: (r["national_avg_charges"], r["cost_efficiency_flag"]) for r in matched.collect()}
     assert flags["C1"] == (Decimal("100.00"), "Within Benchmark")
     assert flags["C2"] == (Decimal("100.00"), "Within Benchmark")
+
+
+def test_tier_edges(spark):
+    # core = 1.5 * los for these made-up stays (no diagnoses, no ICU, under 65)
+    d = dt.date(2022, 5, 1)
+    rows = [_adm(f"A{los}", "P2", d + dt.timedelta(days=i), los=los) for i, los in enumerate([13, 33])]
+    adm = spark.createDataFrame(rows, ADMISSIONS)
+    dx = spark.createDataFrame([(f"D{i}", "A33", "I10", None, 2, "Secondary", None) for i in range(0)], DIAGNOSES)
+    from carelake.operators.features import patient_admissions
+    pa = patient_admissions(staging.clean_admissions(adm), staging.clean_patients(_patients(spark)),
+                            staging.clean_hospitals(_hospitals(spark)))
+    tiers = {r["admission_id"]: (r["prior_admission_count"], r["risk_tier"])
+             for r in readmission_features(pa, staging.clean_diagnoses(dx), same_day="sequence").collect()}
+    # A13: core 19.5 -> Low; A33: core 49.5 + 3 * 1 prior = 52.5 -> High
+    assert tiers == {"A13": (0, "Low"), "A33": (1, "High")}
+
+
+def test_substring_filters_keep_wildcards(spark):
+    from carelake.operators import analytics
+    m3 = spark.createDataFrame(
+        [("P1", 70, "Elderly", "F", "White", "Va", 2, 0, Decimal("0.00"), Decimal("3.00"), Decimal("10.00"),
+          Decimal("20.00"), True),
+         ("P2", 40, "Adult", "M", "Black", "Private", 1, 0, Decimal("0.00"), Decimal("3.00"), Decimal("10.00"),
+          Decimal("30.00"), None),
+         ("P3", 50, "Middle-Aged", "F", "Asian", "Medicare", 1, 0, Decimal("0.00"), Decimal("3.00"),
+          Decimal("10.00"), Decimal("40.00"), False)],
+        "patient_id string, age int, age_group string, gender string, race string, insurance_type string, "
+        "total_admissions bigint, total_readmissions bigint, personal_readmission_rate_pct decimal(7,2), "
+        "avg_los decimal(10,2), total_lifetime_charges decimal(22,2), avg_risk_score decimal(6,2), "
+        "high_utiliser boolean")
+    got = [r["patient_id"] for r in analytics.patient_risk_list(m3, insurance="VA").collect()]
+    assert got == ["P2", "P1"]
+    assert [r["patient_id"] for r in analytics.patient_risk_list(m3, high_utiliser=False).collect()] == ["P3"]
+
+
+def test_parameterised_filters_run(spark):
+    from carelake.plans import jobs
+    from conftest import data_dir
+    folder = data_dir("sf0.001")
+    rates = jobs.readmission_rates(spark, folder, state="ma", year=2023, hospital_type="acute", min_rate=1.0, limit=5)
+    assert all(r["hospital_state"] == "MA" and r["admit_year"] == 2023 for r in rates.collect())
+    costs = jobs.cost_records(spark, folder, state="ma", flag="outlier", limit=5).collect()
+    assert all("Outlier" in r["cost_efficiency_flag"] for r in costs)
