@@ -93,36 +93,115 @@ def upsert_feed_stream(spark: SparkSession, landing: str, store: Store, checkpoi
     return _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint, once)
 
 
-def hospital_month_count_stream(spark: SparkSession, landing: str, state: Store, checkpoint: str,
-                                max_files_per_trigger: int | None = None, once: bool = True):
-    """Keep running admissions per hospital and admit month, absorbing repeats and corrections.
-
-    The state is the current winning line per admission (hospital, month,
-    flag), kept as snapshots beside the checkpoint; a correction that moves
-    an admission leaves its old group and joins the new one.  The counts
-    table is rebuilt from the state after every batch.
+POSITIONED_LINES = T.StructType([
+    T.StructField("admission_id", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("file_name", T.StringType()), T.StructField("block", T.LongType()),
+    T.StructField("pos", T.LongType()), T.StructField("hospital_id", T.StringType()),
+    T.StructField("admit_month_key", T.StringType()), T.StructField("readmitted", T.BooleanType()),
+])
+# Per-admission state kept by the stream: the winning line's precedence and group.
+ADMISSION_STATE = ("arrived_at timestamp_ntz, file_name string, block long, pos long, "
+                   "hospital_id string, admit_month_key string, readmitted boolean")
+COUNT_CHANGES = "hospital_id string, admit_month_key string, admissions long, readmissions long"
+
+
+def position_feed_lines(spark: SparkSession, landing: str, lines_dir: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, once: bool = True):
+    """First stage: land each feed line with its file, arrival and position as Parquet.
+
+    A line's position (split offset, then scan order) is only known inside a
+    micro-batch, so this stage writes positioned lines per batch; each batch
+    goes to its own folder, so a replayed batch overwrites instead of adding.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = cast_feed_lines(_numbered(batch))
-        winners = latest_line_per_admission(lines).select(
-            "admission_id", F.col("hospital_id"),
+        typed = cast_feed_lines(_numbered(batch))
+        out = typed.filter("admission_id IS NOT NULL").select(
+            "admission_id", "arrived_at", "file_name", F.col("line_no.block").alias("block"),
+            F.col("line_no.row").alias("pos"), "hospital_id",
             F.date_format("admit_date", "yyyy-MM").alias("admit_month_key"),
-            F.col("readmitted_30_days"))
-        if state.versions("admission_state"):
-            old = state.read("admission_state")
-            kept = old.join(winners.select("admission_id"), "admission_id", "left_anti")
-            current = kept.unionByName(winners)
-        else:
-            current = winners
-        state.write_snapshot("admission_state", current)
-        counts = state.read("admission_state").groupBy("hospital_id", "admit_month_key").agg(
-            F.count(F.lit(1)).alias("admissions"),
-            F.count_if(F.col("readmitted_30_days")).alias("readmissions"))
-        state.write_snapshot("hospital_month_counts", counts)
+            F.col("readmitted_30_days").alias("readmitted"))
+        out.write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id:010d}")
 
     return _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint, once)
 
 
+def _track_admission(key, batches, state):
+    """Keep the latest line of one admission; emit count changes when it moves.
+
+    Runs per admission id inside Spark's state store.  A newer line than the
+    stored one retracts the stored line's (hospital, month) and adds its own;
+    an older or equal line changes nothing, so repeats, copies and files
+    arriving out of order are absorbed.
+    """
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["arrived_at", "file_name", "block", "pos"]).iloc[-1]
+        cand = (top["arrived_at"].to_pydatetime(), top["file_name"], int(top["block"]), int(top["pos"]),
+                top["hospital_id"], top["admit_month_key"], bool(top["readmitted"]))
+        if best is None or cand[:4] > best[:4]:
+            best = cand
+    old = tuple(state.get) if state.exists else None
+    if best is None or (old is not None and tuple(old[:4]) >= best[:4]):
+        return
+    rows = []
+    if old is not None:
+        rows.append((old[4], old[5], -1, -int(bool(old[6]))))
+    rows.append((best[4], best[5], 1, int(best[6])))
+    state.update(best)
+    yield pd.DataFrame(rows, columns=["hospital_id", "admit_month_key", "admissions", "readmissions"])
+
+
+def count_positioned_lines(spark: SparkSession, lines_dir: str, state: Store, checkpoint: str,
+                           once: bool = True):
+    """Second stage: latest line per admission in keyed state, counts folded per batch.
+
+    The state (``applyInPandasWithState``) is checkpointed with the query, so
+    a batch only touches the admissions it carries.  Each batch's count
+    changes are folded into the small counts table; the table records the
+    batch that produced it, so a replayed batch is not folded twice.
+    """
+    lines = spark.readStream.schema(POSITIONED_LINES).parquet(lines_dir)
+    changes = lines.groupBy("admission_id").applyInPandasWithState(
+        _track_admission, outputStructType=COUNT_CHANGES, stateStructType=ADMISSION_STATE,
+        outputMode="append", timeoutConf="NoTimeout")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        if state.versions("hospital_month_counts"):
+            current = state.read("hospital_month_counts")
+            if current.agg(F.max("batch_id")).first()[0] >= batch_id:
+                return
+            base = current.drop("batch_id")
+        else:
+            base = None
+        delta = batch.groupBy("hospital_id", "admit_month_key").agg(
+            F.sum("admissions").alias("admissions"), F.sum("readmissions").alias("readmissions"))
+        merged = delta if base is None else base.unionByName(delta).groupBy("hospital_id", "admit_month_key").agg(
+            F.sum("admissions").alias("admissions"), F.sum("readmissions").alias("readmissions"))
+        state.write_snapshot("hospital_month_counts",
+                             merged.filter("admissions <> 0").withColumn("batch_id", F.lit(batch_id)))
+
+    return _run(changes, fold, checkpoint, once)
+
+
+def hospital_month_count_stream(spark: SparkSession, landing: str, state: Store, checkpoint: str,
+                                max_files_per_trigger: int | None = None, once: bool = True):
+    """Keep running admissions per hospital and admit month, absorbing repeats and corrections.
+
+    Two chained streams: positioned lines, then keyed state and count
+    changes (see ``position_feed_lines`` and ``count_positioned_lines``).
+    A correction that moves an admission retracts its old group and adds
+    the new one.  Returns the second stage's query.
+    """
+    lines_dir = f"{state.root}/positioned_lines"
+    first = position_feed_lines(spark, landing, lines_dir, f"{checkpoint}/lines", max_files_per_trigger, once)
+    second = count_positioned_lines(spark, lines_dir, state, f"{checkpoint}/counts", once)
+    return first, second
+
+
 def late_drop_stream(spark: SparkSession, landing: str, state: Store, checkpoint: str,
                      lateness_days: int = LATENESS_DAYS, max_files_per_trigger: int | None = None,
                      once: bool = True):
