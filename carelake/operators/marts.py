@@ -45,11 +45,6 @@ READMISSION_MEASURES = (
 )
 
 
-def readmission_measures() -> list:
-    """Outcome measures shared by the readmission aggregates."""
-    return _e(*READMISSION_MEASURES)
-
-
 def hospital_quarter_summary(features: DataFrame) -> DataFrame:
     """Per hospital, year and quarter: volumes, rates, means and tier counts.
 

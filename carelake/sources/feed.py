@@ -91,17 +91,23 @@ def read_feed_files(spark: SparkSession, path: str, multi_line: bool = False) ->
 
     Every column is read as text (no inference).  A quoted empty field ("")
     stays ''; an unquoted empty field and a missing trailing field are NULL
-    (Spark's CSV reader does not tell those two apart).  Adds ``file_name`` from the file
-    path and ``arrived_at`` from the file's modification time.
+    (Spark's CSV reader does not tell those two apart).  Adds ``file_name``
+    (the file's name, or its ``file_name=<name>`` folder) and ``arrived_at``
+    (the file's modification time).
     """
     df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
                .option("inferSchema", False).option("nullValue", NULL_TEXT).option("emptyValue", "")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("mode", "PERMISSIVE").csv(path))
     missing = [c for c in FEED_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"feed files at {path} lack columns {missing}")
+    name = F.col("_metadata.file_name")
+    if "file_name" in df.columns:
+        # A landing zone laid out as file_name=<name>/ folders names the file by its folder.
+        name = F.coalesce(F.col("file_name").cast("string"), name)
     return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         *[F.col(c).cast("string") for c in FEED_COLUMNS])
 
