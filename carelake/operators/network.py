@@ -91,17 +91,20 @@ def hospital_transfer_rank(adm: DataFrame, damping: float = DAMPING, max_rounds:
         return nodes.select("hospital_id", F.lit(0.0).alias("score"), F.lit(0).cast("bigint").alias("out_moves"),
                             F.lit(0).cast("bigint").alias("in_moves"))
     ranks = nodes.select("hospital_id", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         inflow = (probs.join(ranks.select(F.col("hospital_id").alias("src"), "score"), "src")
                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
         nxt = (ranks.join(inflow, ranks.hospital_id == inflow.dst, "left")
                     .select("hospital_id", "has_out", "score",
                             (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("new"))).checkpoint()
-        delta = nxt.agg(F.sum(F.abs(F.col("new") - F.col("score")))).first()[0]
+        # One action per round: the change and the next round's dangling mass.
+        stats = nxt.agg(F.sum(F.abs(F.col("new") - F.col("score"))).alias("delta"),
+                        F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("new"))), F.lit(0.0)).alias("dangling")).first()
         ranks = nxt.select("hospital_id", "has_out", F.col("new").alias("score"))
-        if delta < tolerance:
+        dangling = stats["dangling"]
+        if stats["delta"] < tolerance:
             break
     outs = edges.groupBy(F.col("src").alias("hospital_id")).agg(F.sum("weight").alias("out_moves"))
     ins = edges.groupBy(F.col("dst").alias("hospital_id")).agg(F.sum("weight").alias("in_moves"))
