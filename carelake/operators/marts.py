@@ -112,8 +112,16 @@ def monthly_readmissions(features: DataFrame) -> DataFrame:
 
 
 def monthly_trend(features: DataFrame, year: int = 2022) -> DataFrame:
-    """``monthly_readmissions`` for one year; the year filter runs before the aggregate."""
-    return monthly_readmissions(features.filter(f"admit_year = {int(year)}"))
+    """``monthly_readmissions`` for one year.
+
+    The year is also stated as a date range so the filter reaches the Parquet
+    scan of admissions (row groups outside the year are skipped); history
+    counts are computed from the unfiltered admissions, so they still see
+    earlier years.
+    """
+    y = int(year)
+    return monthly_readmissions(features.filter(
+        f"admit_year = {y} AND admit_date >= DATE'{y:04d}-01-01' AND admit_date < DATE'{y + 1:04d}-01-01'"))
 
 
 def hospital_quarter_tiers(features: DataFrame) -> DataFrame:
