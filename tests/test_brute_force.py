@@ -10,7 +10,7 @@ import pytest
 
 from carelake.plans import jobs
 
-from conftest import data_dir
+from support_data import data_dir
 
 SCALE = "odd"
 

@@ -188,7 +188,7 @@ def test_substring_filters_keep_wildcards(spark):
 
 def test_parameterised_filters_run(spark):
     from carelake.plans import jobs
-    from conftest import data_dir
+    from support_data import data_dir
     folder = data_dir("sf0.001")
     rates = jobs.readmission_rates(spark, folder, state="ma", year=2023, hospital_type="acute", min_rate=1.0, limit=5)
     assert all(r["hospital_state"] == "MA" and r["admit_year"] == 2023 for r in rates.collect())

@@ -7,7 +7,7 @@ import pytest
 from carelake.operators.expected_sql import ORACLE_SQL
 from carelake.plans import jobs
 
-from conftest import assert_same_rows, data_dir, duck_for
+from support_data import assert_same_rows, data_dir, duck_for
 
 SCALES = ["sf0.01", "odd"]
 

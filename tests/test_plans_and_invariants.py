@@ -11,7 +11,7 @@ from carelake.operators.joins import left_join_spreading_nulls
 from carelake.operators.ranking import rank_within_groups
 from carelake.plans import jobs
 
-from conftest import data_dir
+from support_data import data_dir
 
 
 def _plan(df) -> str:
