@@ -2,7 +2,8 @@
 
 Each check returns a DataFrame of violation counts or offending rows; all
 per-table counts of one check are unioned into a single plan, so a check is
-one Spark job however many tables it covers.  ``raise_if_failed`` turns a
+one Spark job however many tables it covers, and each table is read once
+per check.  ``raise_if_failed`` turns a
 report into a gate.
 """
 
@@ -74,8 +75,7 @@ def not_null_counts(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     return _unpivot(agg, table, cols, "nulls")
 
 
-def _unpivot(one_row: DataFrame, table: str, cols: list[str], value_name: str,
-             extra: dict[str, str] | None = None) -> DataFrame:
+def _unpivot(one_row: DataFrame, table: str, cols: list[str], value_name: str) -> DataFrame:
     """Turn a one-row frame of per-column counts into one row per column."""
     out = one_row.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias(value_name)) for c in cols
