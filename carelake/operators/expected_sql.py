@@ -805,6 +805,46 @@ SELECT admission_id, CAST(krn - CASE WHEN first_src = 0 THEN 1 ELSE 0 END AS INT
 FROM numbered
 """
 
+
+APPROX_TOP_DIAGNOSES = f"""
+SELECT icd_code, count(*) AS count_estimate FROM ({STG_DIAGNOSES})
+GROUP BY icd_code ORDER BY count_estimate DESC, icd_code LIMIT 20
+"""
+
+TOP_DIAGNOSIS_PAIRS = f"""
+WITH c AS (SELECT DISTINCT admission_id, icd_code FROM ({STG_DIAGNOSES}) WHERE admission_id IS NOT NULL)
+SELECT a.icd_code AS code_a, b.icd_code AS code_b, count(*) AS admissions
+FROM c a JOIN c b ON a.admission_id = b.admission_id AND a.icd_code < b.icd_code
+GROUP BY 1, 2 ORDER BY admissions DESC, code_a, code_b LIMIT 100
+"""
+
+REPEATED_DIAGNOSIS_CODES = f"""
+SELECT admission_id, icd_code, count(*) AS rows, list(diagnosis_id ORDER BY diagnosis_id) AS diagnosis_ids
+FROM ({STG_DIAGNOSES}) WHERE admission_id IS NOT NULL
+GROUP BY admission_id, icd_code HAVING count(*) > 1
+"""
+
+# Rank-sum form of the AUC: ties share the average rank, which counts them one half.
+RISK_SCORE_AUC = f"""
+WITH f AS (SELECT readmission_risk_score AS s, readmitted_30_days AS y FROM ({READMISSION_FEATURES_ONE_ROW})
+           WHERE readmitted_30_days IS NOT NULL),
+r AS (SELECT y, rank() OVER (ORDER BY s) + (count(*) OVER (PARTITION BY s) - 1) / 2.0 AS avg_rank FROM f)
+SELECT count(*) FILTER (WHERE y) AS positives, count(*) FILTER (WHERE NOT y) AS negatives,
+       (sum(avg_rank) FILTER (WHERE y) - count(*) FILTER (WHERE y) * (count(*) FILTER (WHERE y) + 1) / 2.0)
+         / (count(*) FILTER (WHERE y) * count(*) FILTER (WHERE NOT y)) AS auc
+FROM r
+"""
+
+RISK_SCORE_CALIBRATION = f"""
+WITH f AS (SELECT admission_id, readmission_risk_score, readmitted_30_days FROM ({READMISSION_FEATURES_ONE_ROW})
+           WHERE readmitted_30_days IS NOT NULL),
+p AS (SELECT *, row_number() OVER (ORDER BY readmission_risk_score, admission_id) AS pos, count(*) OVER () AS n FROM f)
+SELECT CAST(ceil(10.0 * pos / n) AS INTEGER) AS decile, count(*) AS admissions,
+       min(readmission_risk_score) AS min_score, max(readmission_risk_score) AS max_score,
+       {pct('count(*) FILTER (WHERE readmitted_30_days)', 'count(*)')} AS readmission_rate_pct
+FROM p GROUP BY 1
+"""
+
 # Query name -> SQL of its expected result.
 ORACLE_SQL = {
     "clean_hospitals": STG_HOSPITALS,
@@ -873,4 +913,9 @@ ORACLE_SQL = {
     "readmission_rate_interval": READMISSION_RATE_INTERVAL,
     "feed_line_problems": FEED_LINE_PROBLEMS,
     "admission_version_history": ADMISSION_VERSION_HISTORY,
+    "approx_top_diagnoses": APPROX_TOP_DIAGNOSES,
+    "top_diagnosis_pairs": TOP_DIAGNOSIS_PAIRS,
+    "repeated_diagnosis_codes": REPEATED_DIAGNOSIS_CODES,
+    "risk_score_auc": RISK_SCORE_AUC,
+    "risk_score_calibration": RISK_SCORE_CALIBRATION,
 }
