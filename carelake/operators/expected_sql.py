@@ -845,6 +845,24 @@ SELECT CAST(ceil(10.0 * pos / n) AS INTEGER) AS decile, count(*) AS admissions,
 FROM p GROUP BY 1
 """
 
+
+# Reachability over hospitals linked by a shared patient, to a fixed point.
+HOSPITAL_SHARING_COMPONENTS = f"""
+WITH RECURSIVE links AS (
+  SELECT DISTINCT patient_id, hospital_id FROM ({STG_ADMISSIONS})
+  WHERE patient_id IS NOT NULL AND hospital_id IS NOT NULL
+), edges AS (
+  SELECT DISTINCT a.hospital_id AS src, b.hospital_id AS dst FROM links a JOIN links b USING (patient_id)
+), reach(hospital_id, other) AS (
+  SELECT DISTINCT hospital_id, hospital_id FROM links
+  UNION
+  SELECT r.hospital_id, e.dst FROM reach r JOIN edges e ON r.other = e.src
+), comp AS (
+  SELECT hospital_id, min(other) AS component_id FROM reach GROUP BY hospital_id
+)
+SELECT hospital_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp
+"""
+
 # Query name -> SQL of its expected result.
 ORACLE_SQL = {
     "clean_hospitals": STG_HOSPITALS,
@@ -918,4 +936,5 @@ ORACLE_SQL = {
     "repeated_diagnosis_codes": REPEATED_DIAGNOSIS_CODES,
     "risk_score_auc": RISK_SCORE_AUC,
     "risk_score_calibration": RISK_SCORE_CALIBRATION,
+    "hospital_sharing_components": HOSPITAL_SHARING_COMPONENTS,
 }
