@@ -9,8 +9,9 @@ history: admissions are first counted per (patient, admit_date), a running
 sum over those day rows gives the number of strictly earlier admissions, and
 the day rows are joined back.  A window over day rows is bounded by the
 number of distinct admit dates, so even a patient holding a large share of
-all admissions never lands whole in one task, and a NULL patient never
-enters a window at all.
+all admissions never lands whole in one task.  Admissions without a
+patient are kept out of the day counts, spread over all partitions in the
+joins, and each forms its own window group.
 """
 
 from __future__ import annotations
