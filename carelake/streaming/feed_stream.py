@@ -9,11 +9,15 @@ when the landing zone is laid out that way, else from the file itself;
 records which files were consumed, so a restarted query continues where it
 stopped and never applies a file twice.
 
-Each micro-batch is handled by ``foreachBatch``: it types the lines with the
-store's rules and merges them into a table kept as committed snapshots
-(see ``carelake.sources.store``).  Re-running a batch after a failure
-between the snapshot commit and the stream's own commit gives the same
-snapshot content, so the result is exactly-once.
+The upsert and running-count jobs are two chained streams: the first types
+each line and lands it with its position in its file (positions are only
+known inside a micro-batch); the second keeps the newest line per admission
+in Spark's keyed state (``applyInPandasWithState``), so late, repeated or
+out-of-order lines never replace newer ones and a batch only touches the
+admissions it carries.  Results are merged into tables kept as committed
+snapshots (see ``carelake.sources.store``); re-running a batch after a
+failure between the snapshot commit and the stream's own commit gives the
+same content, so the result is exactly-once.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.schemas import ADMISSION_VALUE_COLUMNS, FEED_COLUMNS, FEED_FILE
+from carelake.schemas import ADMISSION_VALUE_COLUMNS, ADMISSIONS, FEED_COLUMNS, FEED_FILE
 from carelake.sources.feed import cast_feed_lines, latest_line_per_admission
 from carelake.sources.runlog import utc_now
 from carelake.sources.store import Store
@@ -37,6 +41,25 @@ LANDING_SCHEMA = T.StructType(FEED_FILE.fields + [T.StructField("file_name", T.S
 # Days an admit date may lie before the latest earlier arrival before its line is dropped.
 LATENESS_DAYS = 30
 
+PRECEDENCE_FIELDS = [
+    T.StructField("arrived_at", T.TimestampNTZType()), T.StructField("file_name", T.StringType()),
+    T.StructField("block", T.LongType()), T.StructField("pos", T.LongType()),
+]
+_ADMISSION_TYPES = {f.name: f.dataType for f in ADMISSIONS.fields}
+# A typed feed line with where it came from: arrival, file and position in the file.
+POSITIONED_LINES = T.StructType(
+    [T.StructField("admission_id", T.StringType())] + PRECEDENCE_FIELDS
+    + [T.StructField(c, _ADMISSION_TYPES[c]) for c in ADMISSION_VALUE_COLUMNS])
+# Per-admission state of the counts stream: the winning line's precedence and group.
+ADMISSION_STATE = ("arrived_at timestamp_ntz, file_name string, block long, pos long, "
+                   "hospital_id string, admit_month_key string, readmitted boolean")
+COUNT_CHANGES = "hospital_id string, admit_month_key string, admissions long, readmissions long"
+# Per-admission state of the upsert stream: the precedence of the line applied last.
+LINE_STATE = T.StructType(PRECEDENCE_FIELDS)
+WINNING_LINES = T.StructType(
+    [T.StructField("admission_id", T.StringType())]
+    + [T.StructField(c, _ADMISSION_TYPES[c]) for c in ADMISSION_VALUE_COLUMNS])
+
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of feed lines (text fields plus file metadata)."""
@@ -75,51 +98,82 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
     return query
 
 
-def upsert_feed_stream(spark: SparkSession, landing: str, store: Store, checkpoint: str,
-                       max_files_per_trigger: int | None = None, once: bool = True):
-    """Upsert each batch of arriving feed files into the admissions store.
+def _latest_line(key, batches, state):
+    """Emit an admission's line when it is newer than the one applied before.
 
-    Later batches override earlier ones; inside a batch the winning line per
-    admission is the latest by (arrived_at, file_name, line position).  New
-    admissions get the batch's time as ``loaded_at``.
+    Runs per admission id inside Spark's state store, so lines that arrive
+    late, twice or out of order never replace a newer one.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _numbered(batch)
-        winners = latest_line_per_admission(cast_feed_lines(lines)).select(
-            "admission_id", *ADMISSION_VALUE_COLUMNS)
-        merged = upsert(store.read("admissions"), winners, "admission_id", ADMISSION_VALUE_COLUMNS, utc_now())
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["arrived_at", "file_name", "block", "pos"]).iloc[-1]
+        prec = (top["arrived_at"].to_pydatetime(), top["file_name"], int(top["block"]), int(top["pos"]))
+        if best is None or prec > best[0]:
+            best = (prec, top)
+    if best is None:
+        return
+    if state.exists and tuple(state.get) >= best[0]:
+        return
+    state.update(best[0])
+    row = best[1]
+    yield pd.DataFrame([[key[0]] + [None if pd.isna(row[c]) else row[c] for c in ADMISSION_VALUE_COLUMNS]],
+                       columns=["admission_id"] + ADMISSION_VALUE_COLUMNS)
+
+
+def upsert_positioned_lines(spark: SparkSession, lines_dir: str, store: Store, checkpoint: str,
+                            once: bool = True):
+    """Second stage of the upsert stream: newest line per admission into the store.
+
+    Only admissions whose line changed in a batch are upserted; new ones get
+    the batch's time as ``loaded_at``.  Re-applying a replayed batch gives
+    the same table, since the upsert of the same lines is idempotent.
+    """
+    lines = spark.readStream.schema(POSITIONED_LINES).parquet(lines_dir)
+    winners = lines.groupBy("admission_id").applyInPandasWithState(
+        _latest_line, outputStructType=WINNING_LINES, stateStructType=LINE_STATE,
+        outputMode="append", timeoutConf="NoTimeout")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        merged = upsert(store.read("admissions"), batch, "admission_id", ADMISSION_VALUE_COLUMNS, utc_now())
         store.write_snapshot("admissions", merged)
 
-    return _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint, once)
+    return _run(winners, fold, checkpoint, once)
 
 
-POSITIONED_LINES = T.StructType([
-    T.StructField("admission_id", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType()),
-    T.StructField("file_name", T.StringType()), T.StructField("block", T.LongType()),
-    T.StructField("pos", T.LongType()), T.StructField("hospital_id", T.StringType()),
-    T.StructField("admit_month_key", T.StringType()), T.StructField("readmitted", T.BooleanType()),
-])
-# Per-admission state kept by the stream: the winning line's precedence and group.
-ADMISSION_STATE = ("arrived_at timestamp_ntz, file_name string, block long, pos long, "
-                   "hospital_id string, admit_month_key string, readmitted boolean")
-COUNT_CHANGES = "hospital_id string, admit_month_key string, admissions long, readmissions long"
+def upsert_feed_stream(spark: SparkSession, landing: str, store: Store, checkpoint: str,
+                       max_files_per_trigger: int | None = None, once: bool = True):
+    """Upsert arriving feed files into the admissions store.
+
+    Two chained streams: positioned lines (``position_feed_lines``), then the
+    newest line per admission kept in keyed state and upserted
+    (``upsert_positioned_lines``).  The winner per admission is the latest
+    by (arrived_at, file_name, position in the file) whatever the batch it
+    arrives in.  Returns both queries.
+    """
+    lines_dir = f"{checkpoint}/positioned_lines"
+    first = position_feed_lines(spark, landing, lines_dir, f"{checkpoint}/lines", max_files_per_trigger, once)
+    second = upsert_positioned_lines(spark, lines_dir, store, f"{checkpoint}/upsert", once)
+    return first, second
 
 
 def position_feed_lines(spark: SparkSession, landing: str, lines_dir: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, once: bool = True):
-    """First stage: land each feed line with its file, arrival and position as Parquet.
+    """First stage: land each typed feed line with its file, arrival and position as Parquet.
 
     A line's position (split offset, then scan order) is only known inside a
     micro-batch, so this stage writes positioned lines per batch; each batch
     goes to its own folder, so a replayed batch overwrites instead of adding.
+    Lines without an admission id cannot be keyed and are left out.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = cast_feed_lines(_numbered(batch))
         out = typed.filter("admission_id IS NOT NULL").select(
             "admission_id", "arrived_at", "file_name", F.col("line_no.block").alias("block"),
-            F.col("line_no.row").alias("pos"), "hospital_id",
-            F.date_format("admit_date", "yyyy-MM").alias("admit_month_key"),
-            F.col("readmitted_30_days").alias("readmitted"))
+            F.col("line_no.row").alias("pos"), *ADMISSION_VALUE_COLUMNS)
         out.write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id:010d}")
 
     return _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint, once)
@@ -164,7 +218,10 @@ def count_positioned_lines(spark: SparkSession, lines_dir: str, state: Store, ch
     changes are folded into the small counts table; the table records the
     batch that produced it, so a replayed batch is not folded twice.
     """
-    lines = spark.readStream.schema(POSITIONED_LINES).parquet(lines_dir)
+    lines = spark.readStream.schema(POSITIONED_LINES).parquet(lines_dir).select(
+        "admission_id", "arrived_at", "file_name", "block", "pos", "hospital_id",
+        F.date_format("admit_date", "yyyy-MM").alias("admit_month_key"),
+        F.col("readmitted_30_days").alias("readmitted"))
     changes = lines.groupBy("admission_id").applyInPandasWithState(
         _track_admission, outputStructType=COUNT_CHANGES, stateStructType=ADMISSION_STATE,
         outputMode="append", timeoutConf="NoTimeout")
