@@ -85,10 +85,12 @@ def mart_readmission_analysis(features: DataFrame, baseline: str = "june") -> Da
         hits, flags = "_hits", "_flags"
     else:
         raise ValueError(f"baseline must be 'june' or 'year', not {baseline!r}")
-    # One row per admit year: bounded by the calendar, so always broadcast.
-    national = hs.groupBy("admit_year").agg(
-        F.expr(f"{rate_pct_sql(f'sum({hits})', f'sum({flags})')} AS national_avg_readmission_rate"))
-    out = hs.join(F.broadcast(national), "admit_year", "left")
+    # The yearly totals come from a window over the hospital-quarter rows of
+    # the same year, so the features are aggregated once (a join of the
+    # summary with its own yearly totals would compute the summary twice).
+    national = rate_pct_sql(f"sum({hits}) OVER (PARTITION BY admit_year)",
+                            f"sum({flags}) OVER (PARTITION BY admit_year)")
+    out = hs.selectExpr(*READMISSION_MART_COLUMNS[:-2], f"{national} AS national_avg_readmission_rate")
     return out.selectExpr(
         *READMISSION_MART_COLUMNS[:-1],
         "CAST(readmission_rate_pct - national_avg_readmission_rate AS DECIMAL(8,2)) AS vs_national_avg")
