@@ -9,6 +9,7 @@ from carelake.functions import exact_mean, rate_pct
 from carelake.operators.features import COMPLEX_DISPOSITIONS
 from carelake.operators.ranking import rank_within_groups
 from carelake.operators.sequences import running_sum, with_neighbours
+from carelake.session import materialize
 
 
 def _outcome_measures(flag: str = "readmitted_30_days") -> list:
@@ -302,7 +303,7 @@ def readmission_episodes(adm: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> Da
     """Chain each patient's admissions into episodes of stays within ``gap_days`` of the last discharge."""
     known = adm.filter(F.col("patient_id").isNotNull()).select(
         "admission_id", "patient_id", "admit_date", "discharge_date")
-    seq = with_neighbours(known, ["discharge_date"])
+    seq = materialize(with_neighbours(known, ["discharge_date"]))
     prev_dis = F.col("prev.discharge_date")
     starts = (F.col("prev").isNull() | prev_dis.isNull()
               | (F.datediff("admit_date", prev_dis) > gap_days))
@@ -362,9 +363,9 @@ def risk_score_calibration(features: DataFrame, buckets: int = 10, id_prefix: in
     held by many admissions into many window groups.  The first two parts
     come from small count tables.
     """
-    df = _labelled(features).select(
+    df = materialize(_labelled(features).select(
         "admission_id", "readmission_risk_score", "readmitted_30_days",
-        F.substring("admission_id", 1, id_prefix).alias("_prefix"))
+        F.substring("admission_id", 1, id_prefix).alias("_prefix")))
     groups = df.groupBy("readmission_risk_score", "_prefix").agg(F.count(F.lit(1)).alias("n_g"))
     ordered = Window.orderBy("readmission_risk_score", "_prefix")
     groups = groups.select(

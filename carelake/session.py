@@ -92,3 +92,14 @@ def ensure_reliable_checkpoints(spark: SparkSession) -> str:
         spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carelake_checkpoints")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For a narrow intermediate that a plan reads several times (an aggregate
+    joined back to its own rows): without it every read recomputes the
+    whole upstream plan.
+    """
+    ensure_reliable_checkpoints(df.sparkSession)
+    return df.checkpoint(eager=True)
