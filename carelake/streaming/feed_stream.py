@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.schemas import ADMISSION_VALUE_COLUMNS, ADMISSIONS, FEED_COLUMNS, FEED_FILE
-from carelake.sources.feed import cast_feed_lines, latest_line_per_admission
+from carelake.sources.feed import cast_feed_lines
 from carelake.sources.runlog import utc_now
 from carelake.sources.store import Store
 from carelake.sources.upsert import upsert
