@@ -34,6 +34,23 @@ MART_PARTITIONS = {
     "mart_cost_analysis": "year",
     "mart_patient_summary": None,
 }
+# Order of rows inside each written file: readers scanning a mart in its usual
+# order read it front to back, and min/max statistics of the row groups prune.
+# (column, descending) pairs; descending puts NULLs first for rates and last
+# for money, as the marts' readers list them.
+MART_ORDER = {
+    "mart_readmission_analysis": [("admit_year", False), ("readmission_rate_pct", True)],
+    "mart_cost_analysis": [("year", False), ("total_write_off_estimate", True)],
+    "mart_patient_summary": [("total_lifetime_charges", True)],
+}
+_NULLS_FIRST_WHEN_DESCENDING = {"readmission_rate_pct"}
+
+
+def _sort_key(col: str, descending: bool):
+    c = F.col(col)
+    if not descending:
+        return c.asc_nulls_last()
+    return c.desc_nulls_first() if col in _NULLS_FIRST_WHEN_DESCENDING else c.desc_nulls_last()
 REFRESH_DAG = "daily_refresh"
 
 
@@ -76,6 +93,8 @@ def write_mart(store: Store, name: str, df: DataFrame) -> str:
     """Fully replace a mart's files."""
     path = mart_path(store, name)
     part = MART_PARTITIONS.get(name)
+    if name in MART_ORDER:
+        df = df.sortWithinPartitions(*[_sort_key(c, d) for c, d in MART_ORDER[name]])
     writer = df.write.mode("overwrite")
     if part:
         writer = writer.partitionBy(part)
