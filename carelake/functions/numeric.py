@@ -4,7 +4,8 @@ Rates and means are computed as exact decimals and rounded once, half away
 from zero.  Spark's ``avg`` of an integer is a double (23 of 160 would give
 14.37, not 14.38) and its ``avg`` of a decimal rounds at four extra places
 first, so both are avoided: sums and counts are divided as decimals whose
-quotient keeps at least 17 fractional digits, then ``round`` (HALF_UP on
+quotient keeps at least 15 fractional digits (the multiplier 100 is a
+3-digit decimal so the numerator stays narrow), then ``round`` (HALF_UP on
 decimals) gives the final scale.
 
 Helpers accept a column name or SQL expression text and return one parsed
@@ -30,7 +31,7 @@ def ratio_sql(num: str, den: str, scale: int, out_type: str | None = None) -> st
 
 def rate_pct_sql(hits: str, total: str, scale: int = 2, out_type: str = "decimal(7,2)") -> str:
     """SQL text of ``rate_pct``."""
-    return ratio_sql(f"CAST({hits} AS DECIMAL(19,0)) * 100", f"CAST({total} AS DECIMAL(19,0))", scale, out_type)
+    return ratio_sql(f"CAST({hits} AS DECIMAL(19,0)) * 100BD", f"CAST({total} AS DECIMAL(19,0))", scale, out_type)
 
 
 def exact_mean_sql(col: str, scale: int = 2, out_type: str | None = None, where: str | None = None) -> str:
@@ -51,7 +52,7 @@ def rate_pct(hits: Column | str, total: Column | str, scale: int = 2, out_type:
     """100 * hits / total as an exact percentage; NULL when total is 0 or NULL."""
     if _is_text(hits, total):
         return F.expr(rate_pct_sql(hits, total, scale, out_type))
-    return ratio(hits.cast("decimal(19,0)") * F.lit(100), total.cast("decimal(19,0)"), scale, out_type)
+    return ratio(hits.cast("decimal(19,0)") * F.lit(100).cast("decimal(3,0)"), total.cast("decimal(19,0)"), scale, out_type)
 
 
 def exact_mean(col: Column | str, scale: int = 2, out_type: str | None = None, where: Column | str | None = None) -> Column:
