@@ -98,30 +98,38 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
     return query
 
 
-def _latest_line(key, batches, state):
-    """Emit an admission's line when it is newer than the one applied before.
+def _latest_line_fn(value_columns: list[str]):
+    """The per-admission state function of the upsert stream.
 
-    Runs per admission id inside Spark's state store, so lines that arrive
-    late, twice or out of order never replace a newer one.
+    Built inside a factory so Spark ships it by value: executors need no
+    copy of this package to run it.
     """
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["arrived_at", "file_name", "block", "pos"]).iloc[-1]
-        prec = (top["arrived_at"].to_pydatetime(), top["file_name"], int(top["block"]), int(top["pos"]))
-        if best is None or prec > best[0]:
-            best = (prec, top)
-    if best is None:
-        return
-    if state.exists and tuple(state.get) >= best[0]:
-        return
-    state.update(best[0])
-    row = best[1]
-    yield pd.DataFrame([[key[0]] + [None if pd.isna(row[c]) else row[c] for c in ADMISSION_VALUE_COLUMNS]],
-                       columns=["admission_id"] + ADMISSION_VALUE_COLUMNS)
+    def latest_line(key, batches, state):
+        """Emit an admission's line when it is newer than the one applied before.
+
+        Runs per admission id inside Spark's state store, so lines that
+        arrive late, twice or out of order never replace a newer one.
+        """
+        import pandas as pd
+
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = pdf.sort_values(["arrived_at", "file_name", "block", "pos"]).iloc[-1]
+            prec = (top["arrived_at"].to_pydatetime(), top["file_name"], int(top["block"]), int(top["pos"]))
+            if best is None or prec > best[0]:
+                best = (prec, top)
+        if best is None:
+            return
+        if state.exists and tuple(state.get) >= best[0]:
+            return
+        state.update(best[0])
+        row = best[1]
+        yield pd.DataFrame([[key[0]] + [None if pd.isna(row[c]) else row[c] for c in value_columns]],
+                           columns=["admission_id"] + value_columns)
+
+    return latest_line
 
 
 def upsert_positioned_lines(spark: SparkSession, lines_dir: str, store: Store, checkpoint: str,
@@ -134,7 +142,7 @@ def upsert_positioned_lines(spark: SparkSession, lines_dir: str, store: Store, c
     """
     lines = spark.readStream.schema(POSITIONED_LINES).parquet(lines_dir)
     winners = lines.groupBy("admission_id").applyInPandasWithState(
-        _latest_line, outputStructType=WINNING_LINES, stateStructType=LINE_STATE,
+        _latest_line_fn(list(ADMISSION_VALUE_COLUMNS)), outputStructType=WINNING_LINES, stateStructType=LINE_STATE,
         outputMode="append", timeoutConf="NoTimeout")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -179,34 +187,38 @@ def position_feed_lines(spark: SparkSession, landing: str, lines_dir: str, check
     return _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint, once)
 
 
-def _track_admission(key, batches, state):
-    """Keep the latest line of one admission; emit count changes when it moves.
-
-    Runs per admission id inside Spark's state store.  A newer line than the
-    stored one retracts the stored line's (hospital, month) and adds its own;
-    an older or equal line changes nothing, so repeats, copies and files
-    arriving out of order are absorbed.
-    """
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["arrived_at", "file_name", "block", "pos"]).iloc[-1]
-        cand = (top["arrived_at"].to_pydatetime(), top["file_name"], int(top["block"]), int(top["pos"]),
-                top["hospital_id"], top["admit_month_key"], bool(top["readmitted"]))
-        if best is None or cand[:4] > best[:4]:
-            best = cand
-    old = tuple(state.get) if state.exists else None
-    if best is None or (old is not None and tuple(old[:4]) >= best[:4]):
-        return
-    rows = []
-    if old is not None:
-        rows.append((old[4], old[5], -1, -int(bool(old[6]))))
-    rows.append((best[4], best[5], 1, int(best[6])))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["hospital_id", "admit_month_key", "admissions", "readmissions"])
+def _track_admission_fn():
+    """The per-admission state function of the counts stream (shipped by value)."""
+    def track_admission(key, batches, state):
+        """Keep the latest line of one admission; emit count changes when it moves.
+
+        A newer line than the stored one retracts the stored line's
+        (hospital, month) and adds its own; an older or equal line changes
+        nothing, so repeats, copies and files arriving out of order are
+        absorbed.
+        """
+        import pandas as pd
+
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = pdf.sort_values(["arrived_at", "file_name", "block", "pos"]).iloc[-1]
+            cand = (top["arrived_at"].to_pydatetime(), top["file_name"], int(top["block"]), int(top["pos"]),
+                    top["hospital_id"], top["admit_month_key"], bool(top["readmitted"]))
+            if best is None or cand[:4] > best[:4]:
+                best = cand
+        old = tuple(state.get) if state.exists else None
+        if best is None or (old is not None and tuple(old[:4]) >= best[:4]):
+            return
+        rows = []
+        if old is not None:
+            rows.append((old[4], old[5], -1, -int(bool(old[6]))))
+        rows.append((best[4], best[5], 1, int(best[6])))
+        state.update(best)
+        yield pd.DataFrame(rows, columns=["hospital_id", "admit_month_key", "admissions", "readmissions"])
+
+    return track_admission
 
 
 def count_positioned_lines(spark: SparkSession, lines_dir: str, state: Store, checkpoint: str,
@@ -223,7 +235,7 @@ def count_positioned_lines(spark: SparkSession, lines_dir: str, state: Store, ch
         F.date_format("admit_date", "yyyy-MM").alias("admit_month_key"),
         F.col("readmitted_30_days").alias("readmitted"))
     changes = lines.groupBy("admission_id").applyInPandasWithState(
-        _track_admission, outputStructType=COUNT_CHANGES, stateStructType=ADMISSION_STATE,
+        _track_admission_fn(), outputStructType=COUNT_CHANGES, stateStructType=ADMISSION_STATE,
         outputMode="append", timeoutConf="NoTimeout")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
