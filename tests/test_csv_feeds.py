@@ -64,3 +64,22 @@ def test_folder_load_commits_each_table(spark, tmp_path):
     assert store.read("load_runs").collect()[0]["status"] == "success"
     again = ingest.ingest_csv_folder(store, str(folder))
     assert {r["table_name"]: r["stored_rows"] for r in again.collect()} == {"hospitals": 3, "admissions": 2}
+
+
+# Made-up patients with an age that is not a number: the patients load fails.
+BAD_PATIENTS_CSV = "patient_id,age,gender\nP1,forty,F\n"
+
+
+def test_failed_table_keeps_earlier_tables_and_logs_failure(spark, tmp_path):
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    _write(folder, "hospitals.csv", HOSPITALS_CSV)
+    _write(folder, "patients.csv", BAD_PATIENTS_CSV)
+    _write(folder, "admissions.csv", ADMISSIONS_CSV)
+    store = Store(spark, shared_dir(spark, "csv-fail"))
+    summary = {r["table_name"]: r["status"] for r in ingest.ingest_csv_folder(store, str(folder)).collect()}
+    assert summary == {"hospitals": "loaded", "patients": "failed"}
+    assert store.read("hospitals").count() == 3
+    assert store.versions("patients") == [] and store.versions("admissions") == []
+    run = store.read("load_runs").collect()[0]
+    assert run["status"] == "failed" and "patients" in run["error_message"]
