@@ -118,3 +118,17 @@ def test_adhoc_refuses_other_statements_and_tables(spark, tmp_path):
             adhoc.query_marts(spark, marts, bad).collect()
     with pytest.raises(adhoc.AdhocQueryRefused):
         adhoc.query_marts(spark, marts, "SELECT 1", max_rows=501)
+
+
+def test_rebuild_chosen_layers_only(spark):
+    import os
+
+    from carelake.plans import refresh
+    from support_data import data_dir
+
+    store = Store(spark, shared_dir(spark, "rebuild-layers"), seed=data_dir("sf0.001"))
+    summary = refresh.rebuild_marts(spark, store, layers=("mart_cost_analysis",)).collect()
+    assert [r["mart"] for r in summary] == ["mart_cost_analysis"]
+    marts_dir = refresh.mart_path(store, "mart_cost_analysis").replace("file:", "").rsplit("/", 1)[0]
+    assert sorted(os.listdir(marts_dir)) == ["mart_cost_analysis"]
+    assert spark.table("stg_admissions").count() > 0
