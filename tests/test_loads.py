@@ -132,3 +132,11 @@ def test_rebuild_chosen_layers_only(spark):
     marts_dir = refresh.mart_path(store, "mart_cost_analysis").replace("file:", "").rsplit("/", 1)[0]
     assert sorted(os.listdir(marts_dir)) == ["mart_cost_analysis"]
     assert spark.table("stg_admissions").count() > 0
+
+
+def test_adhoc_inner_order_survives_the_row_cap(spark, tmp_path):
+    path = str(tmp_path / "mart_sorted")
+    spark.range(10).selectExpr("CAST(id AS INT) AS n").write.parquet(path)
+    got = adhoc.query_marts(spark, {"mart_patient_summary": path},
+                            "SELECT n FROM mart_patient_summary ORDER BY n DESC", max_rows=3).collect()
+    assert [r["n"] for r in got] == [9, 8, 7]
