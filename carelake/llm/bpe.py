@@ -21,6 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.columns import once_per_process
+from carelake.llm.words import by_size
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -31,9 +32,6 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # Words whose ids a worker remembers; when full, the memory starts anew.
 REMEMBERED_WORDS = 500_000
 
-# Characters of text whose new words are merged together.
-ENCODED_AT_ONCE = 2_000_000
-
 # A space before a visible character always starts a new match of the split
 # pattern, so texts can be cut there first and each piece be looked up.
 _WORD_START = re.compile(r"(?= \S)")
@@ -135,23 +133,27 @@ class WordMerger:
         found = self.pairs[np.minimum(at, len(self.pairs) - 1)] == key
         return self.merged[np.where(found, at, -1)]
 
-    def __call__(self, words: list[bytes]) -> list[bytes]:
-        """Packed ids of each word."""
-        out: list[bytes] = [b""] * len(words)
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and each word's place and count in it."""
+        starts, counts = np.zeros((2, len(words)), np.int64)
         by_width: dict[int, list[int]] = {}
-        for i, word in enumerate(words):
-            if word in self.ranks:
-                out[i] = self.ranks[word].to_bytes(4, "little")
-            elif len(word) > _LeftmostMinimum.WIDTH:
-                out[i] = array("i", merge(word, self.ranks)).tobytes()
-            else:
-                by_width.setdefault(-(-len(word) // 8) * 8, []).append(i)
+        for i, size in enumerate(map(len, words)):
+            by_width.setdefault(-(-size // 4) * 4 if size <= _LeftmostMinimum.WIDTH else 0, []).append(i)
+        done, parts = 0, []
         for width, own in by_width.items():
-            for i, ids in zip(own, self._merge([words[i] for i in own], width), strict=True):
-                out[i] = ids
-        return out
-
-    def _merge(self, words: list[bytes], width: int) -> list[bytes]:
+            group = [words[i] for i in own]
+            if width:
+                ids, sizes = self._merge(group, width)
+            else:
+                merged = [merge(word, self.ranks) for word in group]
+                ids, sizes = np.array([i for one in merged for i in one], np.int32), [len(one) for one in merged]
+            counts[own] = sizes
+            starts[own] = done + np.cumsum(sizes) - sizes
+            done += len(ids)
+            parts.append(ids)
+        return np.concatenate(parts) if parts else np.zeros(0, np.int32), starts, counts
+
+    def _merge(self, words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
         n, never, step = len(words), self.never, width + 1
         size = np.array([len(w) for w in words])
         raw = np.frombuffer(b"".join(w.ljust(step, b"\0") for w in words), np.uint8).reshape(n, step)
@@ -181,8 +183,7 @@ class WordMerger:
             front = before[row, left]
             first = front >= 0
             keys[row[first], front[first]] = self.rank_of(ids[row[first], front[first]], rank[first])
-        packed, ends = ids[live].tobytes(), np.cumsum(live.sum(1)) * 4
-        return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        return ids[live], live.sum(1)
 
 
 class Codec:
@@ -199,30 +200,37 @@ class Codec:
             self.tokens[i] = token
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, runs: set[str]) -> None:
-        """Work out the ids of runs of text that start and end between matches."""
-        matches = [self.split.findall(run) for run in runs]
-        new = list({m for own in matches for m in own})
-        ids = dict(zip(new, self.merge_all([m.encode() for m in new]), strict=True))
-        self.known.update(zip(runs, (b"".join(map(ids.__getitem__, own)) for own in matches), strict=True))
+    def _learn(self, runs: list[str]) -> None:
+        """Work out the ids of runs of text that start with a space and a visible character."""
+        matches = self.split.findall("".join(runs))
+        number = {match: i for i, match in enumerate(dict.fromkeys(matches))}
+        ids, starts, counts = self.merge_all([match.encode() for match in number])
+        use = np.fromiter(map(number.__getitem__, matches), np.int64, len(matches))
+        ends = np.cumsum(counts[use])
+        places = np.repeat(starts[use] - ends + counts[use], counts[use]) + np.arange(ends[-1])
+        packed = ids[places].tobytes()
+        last = np.searchsorted(np.cumsum([*map(len, matches)]), np.cumsum([*map(len, runs)]))
+        cuts = (ends[last] * 4).tolist()
+        self.known.update(zip(runs, [packed[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        out, start, size = [], 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text or "")
-            if size >= ENCODED_AT_ONCE or end == len(texts):
-                out += self._encode(texts[start:end])
-                start, size = end, 0
-        return out
-
-    def _encode(self, texts: list[str | None]) -> list[bytes]:
-        runs = [_WORD_START.split(text or "") for text in texts]
+        return [ids for group in by_size([text or "" for text in texts]) for ids in self._encode(group)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        runs = [_WORD_START.split(text) for text in texts]
+        first = [own.pop(0) for own in runs]
         wanted = set().union(*runs)
         if new := wanted.difference(self.known):
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known, new = {}, wanted
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, own)) for own in runs]
+            self._learn(list(new))
+        return [self._run(start) + b"".join(map(self.known.__getitem__, own))
+                for start, own in zip(first, runs, strict=True)]
+
+    def _run(self, text: str) -> bytes:
+        """Ids of a text's start, up to its first space before a visible character."""
+        return b"".join(array("i", merge(match.encode(), self.merge_all.ranks)).tobytes()
+                        for match in self.split.findall(text))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -254,8 +262,9 @@ class ByteBpe:
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
         def decode(rows: pa.Array) -> pa.Array:
-            own = codec()
-            return pa.array([own.decode(ids) if ids else b"" for ids in rows.to_pylist()], pa.binary())
+            own, ids = codec(), rows.values.to_numpy()
+            ends = rows.offsets.to_pylist()
+            return pa.array([own.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
 
         # Several columns are derived from the ids. Spark repeats a
         # deterministic function for each of them, this one it calls once.

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.bpe import ByteBpe, rank_path
-from carelake.llm.columns import hex_digest
+from carelake.llm.columns import fold_of, hex_digest
+from carelake.llm.language import LanguageId
+from carelake.llm.secrets import secret_spans
 from carelake.sources.tables import read_table
 
 
@@ -20,3 +22,25 @@ def byte_bpe_round_trip(spark: SparkSession, store: str) -> DataFrame:
         hex_digest(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
         hex_digest(bpe.decode("ids")).alias("decoded_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, store: str) -> DataFrame:
+    """Credentials in every document: counts of the basic kinds and where all of them are."""
+    docs = read_table(spark, store, "documents").select("doc_id", secret_spans()("text").alias("found"))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    basic = "filter(found, s -> s.kind in ('assign', 'access', 'hex'))"
+    return docs.select(
+        "doc_id",
+        *(F.expr(f"cast(size(filter(found, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+          for kind in ("assign", "access", "hex")),
+        hex_digest(F.expr(listed.format(basic))).alias("base_sha256"),
+        F.expr(listed.format("found")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, store: str) -> DataFrame:
+    """Language of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, store, "documents").withColumn("held_out", fold_of(F.col("doc_id"), 4) == 2)
+    languages = LanguageId(spark, docs.where("not held_out"))
+    return (docs.select("doc_id", "held_out", languages.predict("text").alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
