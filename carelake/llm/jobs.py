@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from carelake.llm.bpe import ByteBpe, rank_path
 from carelake.llm.columns import fold_of, hex_digest
+from carelake.llm.contamination import contamination
+from carelake.llm.copies import near_copies
 from carelake.llm.language import LanguageId
+from carelake.llm.lines import dedup_lines
+from carelake.llm.pseudonyms import pseudonymized
 from carelake.llm.secrets import secret_spans
 from carelake.sources.tables import read_table
 
+# Session setting with the key of the pseudonyms; without it they are made
+# with a key that anyone can read here, good for trials only.
+PSEUDONYM_KEY = "spark.carelake.pseudonymKey"
+
 
 def byte_bpe_round_trip(spark: SparkSession, store: str) -> DataFrame:
     """Token count and digest of every document's ids, and the digest of the bytes they decode to."""
@@ -44,3 +52,30 @@ def document_languages(spark: SparkSession, store: str) -> DataFrame:
     languages = LanguageId(spark, docs.where("not held_out"))
     return (docs.select("doc_id", "held_out", languages.predict("text").alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def lines_without_repeats(spark: SparkSession, store: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds: line counts and a digest of the text left."""
+    return dedup_lines(read_table(spark, store, "documents")).select(
+        "doc.doc_id", "lines.n_lines", "lines.n_dropped", hex_digest(F.col("lines.text")).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, store: str) -> DataFrame:
+    """Words of every document that repeat benchmark passages, and the items they come from."""
+    found = contamination(read_table(spark, store, "documents"), read_table(spark, store, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        hex_digest(F.array_join("items", ",")).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_copy_groups(spark: SparkSession, store: str) -> DataFrame:
+    """Every document with its group of near copies, and whether it is the one to keep."""
+    found = near_copies(read_table(spark, store, "documents"))
+    return found.select("doc_id", "group", (F.col("doc_id") == F.col("group")).alias("kept"))
+
+
+def pseudonymized_documents(spark: SparkSession, store: str) -> DataFrame:
+    """Every document with its personal data replaced by linkable pseudonyms, and how many values it had."""
+    key = spark.conf.get(PSEUDONYM_KEY, "trial key")
+    return (read_table(spark, store, "documents").select("doc_id", pseudonymized("text", key).alias("made"))
+            .select("doc_id", "made.text", "made.found.*"))
