@@ -22,6 +22,9 @@ JOB_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.parquet.filterPushdown": "true",
+    # Python workers hold several copies of a batch; long texts would make
+    # batches of the default size (64 MB) too large for them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16MB",
 }
 
 
