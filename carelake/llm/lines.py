@@ -55,7 +55,8 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(part, own.astype(np.uint32).tobytes(), own[again > 1].astype(np.uint32).tobytes())
                 for part, (own, again) in enumerate(zip(np.split(slots % np.uint64(_PART_BITS), cuts),
                                                         np.split(counts, cuts), strict=True)) if len(own)]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["part", "once", "again"])
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+            zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "once", "again"])
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
