@@ -170,8 +170,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, model: Broadcast) -> DataFrame:
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
                    .join(ids, F.col("doc_id") == F.col("id")).select("id", "text"), "compared-texts")
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+    # Texts are far larger than their compressed files; they are never broadcast.
+    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")).hint("merge"), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")).hint("merge"), "b")
             .where(score("left", "right") >= SIMILAR).select("a", "b"))
 
 

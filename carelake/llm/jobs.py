@@ -9,10 +9,14 @@ from carelake.llm.bpe import ByteBpe, rank_path
 from carelake.llm.columns import fold_of, hex_digest
 from carelake.llm.contamination import contamination
 from carelake.llm.copies import near_copies
+from carelake.llm.frequencies import WordFrequencies
 from carelake.llm.language import LanguageId
 from carelake.llm.lines import dedup_lines
 from carelake.llm.pseudonyms import pseudonymized
 from carelake.llm.secrets import secret_spans
+from carelake.llm.suffix_tree import TextModel
+from carelake.llm.toxicity import ToxicityModel
+from carelake.llm.vectors import near_vectors
 from carelake.sources.tables import read_table
 
 # Session setting with the key of the pseudonyms; without it they are made
@@ -79,3 +83,29 @@ def pseudonymized_documents(spark: SparkSession, store: str) -> DataFrame:
     key = spark.conf.get(PSEUDONYM_KEY, "trial key")
     return (read_table(spark, store, "documents").select("doc_id", pseudonymized("text", key).alias("made"))
             .select("doc_id", "made.text", "made.found.*"))
+
+
+def text_probabilities(spark: SparkSession, store: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them, next to a unigram score."""
+    docs = read_table(spark, store, "documents").select(
+        "doc_id", "text", (fold_of(F.col("doc_id"), 10) == 0).alias("held_out"))
+    learned = docs.where("not held_out")
+    words, model = WordFrequencies(learned), TextModel(spark, learned)
+    return (words.score(docs.withColumn("score", model.score("text")))
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(words.total).cast("long").alias("train_tokens"),
+                    "base_score", "score"))
+
+
+def near_vector_groups(spark: SparkSession, store: str) -> DataFrame:
+    """Links and group of every embedding, and whether it is the one of its group to keep."""
+    return near_vectors(read_table(spark, store, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_toxicity(spark: SparkSession, store: str) -> DataFrame:
+    """Probability that a document is toxic, learned from the labels of three quarters of them."""
+    docs = read_table(spark, store, "documents").select(
+        "doc_id", "text", (fold_of(F.col("doc_id"), 4) == 2).alias("held_out"))
+    model = ToxicityModel(spark, docs.where("not held_out"), read_table(spark, store, "labels"))
+    return (docs.select("doc_id", "held_out", model.score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

@@ -139,11 +139,13 @@ def pseudonymized(column: str, key: str, back: bool = False, month_first: bool =
     slashed = "MM/dd/yyyy" if month_first else "dd/MM/yyyy"
     kind = " ".join(f"when m rlike {_text('^(?:' + look + ')$')} then '{name}'" for name, look in KINDS.items())
     new = " ".join(f"when '{name}' then {_pseudonym(name, key, back, slashed)}" for name in KINDS)
-    values = (f"transform(regexp_extract_all({text}, {any_kind}, 0), m -> "
+    # Most texts have no digit and no @, and need no closer look.
+    found = f"if({text} rlike '[0-9@]', regexp_extract_all({text}, {any_kind}, 0), array())"
+    values = (f"transform({found}, m -> "
               f"{_let('kind', f'case {kind} end', f'named_struct({_text("kind")}, kind, {_text("old")}, m, '
                                                   f'{_text("new")}, case kind {new} end)')})")
-    joined = (f"array_join(zip_with(split({text}, {any_kind}, -1), values, "
-              "(plain, v) -> concat(plain, coalesce(v.new, v.old, ''))), '')")
+    joined = (f"if(size(values) = 0, {text}, array_join(zip_with(split({text}, {any_kind}, -1), values, "
+              "(plain, v) -> concat(plain, coalesce(v.new, v.old, ''))), ''))")
     counts = ", ".join(f"'{name}', size(filter(values, v -> v.kind = '{name}' and v.new is not null))"
                        for name in KINDS)
     made = _let("values", f"coalesce({values}, array())", f"named_struct('text', {joined}, 'found', named_struct({counts}))")

@@ -56,9 +56,12 @@ def by_size(texts: list, most: int = AT_ONCE) -> Iterator[list]:
         yield group
 
 
-def word_numbers(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each word of all texts in order, and where each text's words end."""
-    held = _FOLDED[np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)]
+def word_numbers(texts: list[bytes], letters: np.ndarray = _FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word of all texts in order, and where each text's words end.
+
+    ``letters`` has the byte that each byte counts as, 0 for those between words.
+    """
+    held = letters[np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)]
     edges = np.flatnonzero(np.diff(held > 0)) + 1
     starts, ends = edges[::2], edges[1::2]
     up, down = _Powers.reach(len(held) + 1)
