@@ -19,8 +19,8 @@ JOB_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     # Largest estimated (plan time) or measured (adaptive) side broadcast in a
     # join; anything larger is shuffled and sort-merge joined.
-    "spark.sql.autoBroadcastJoinThreshold": "32MB",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.parquet.filterPushdown": "true",
     # Python workers hold several copies of a batch; long texts would make
     # batches of the default size (64 MB) too large for them.
