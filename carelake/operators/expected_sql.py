@@ -2,9 +2,8 @@
 
 Each constant is one SELECT over the raw tables (registered as views under
 their own names) and is used by the tests as an independent statement of
-the query: the fan-out of same-day admissions, for example, is written as
-the self-join on (patient_id, admit_date) rather than the sequence form the
-Spark code uses.  DuckDB's decimal division returns DOUBLE, so every rounded
+the query, written without looking at how
+the Spark code goes about it.  DuckDB's decimal division returns DOUBLE, so every rounded
 mean and rate is computed in integers and rounded half away from zero, and
 counts of true values use FILTER (DuckDB's count_if over only NULLs is NULL).
 """
@@ -147,23 +146,28 @@ FROM (
 ) e
 """
 
-# Same-day fan-out written as the self-join on (patient_id, admit_date).
+# A patient's k admissions on one day, p after earlier days, each appear k
+# times, with the prior counts p to p + k - 1.
 READMISSION_FEATURES = f"""
-WITH base AS ({PATIENT_ADMISSIONS}),
-cc AS ({COMORBIDITY_COUNTS}),
-pa AS (
-  SELECT patient_id, admit_date,
-         count(*) OVER (PARTITION BY patient_id ORDER BY admit_date
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_admission_count
-  FROM base
+WITH stays AS ({PATIENT_ADMISSIONS}),
+patient_days AS (
+  SELECT patient_id, admit_date, count(*) AS k FROM stays WHERE patient_id IS NOT NULL GROUP BY ALL
+),
+prior_counts AS (
+  SELECT today.patient_id, today.admit_date,
+         unnest(range(CAST(coalesce(sum(past.k), 0) AS BIGINT),
+                      CAST(coalesce(sum(past.k), 0) + today.k AS BIGINT))) AS n
+  FROM patient_days today LEFT JOIN patient_days past
+    ON past.patient_id = today.patient_id AND past.admit_date < today.admit_date
+  GROUP BY today.patient_id, today.admit_date, today.k
 ),
 with_counts AS (
-  SELECT base.*, CAST(coalesce(cc.comorbidity_count, 0) AS BIGINT) AS comorbidity_count,
-         CAST(coalesce(pa.prior_admission_count, 0) AS BIGINT) AS prior_admission_count,
-         coalesce(base.discharge_disposition IN ('Snf', 'Rehab', 'Home Health'), false) AS complex_discharge
-  FROM base
-  LEFT JOIN cc ON base.admission_id = cc.admission_id
-  LEFT JOIN pa ON base.patient_id = pa.patient_id AND base.admit_date = pa.admit_date
+  SELECT stays.*,
+         (SELECT count(*) FROM diagnoses d
+          WHERE d.diagnosis_id IS NOT NULL AND d.admission_id = stays.admission_id) AS comorbidity_count,
+         coalesce(prior_counts.n, 0) AS prior_admission_count,
+         coalesce(discharge_disposition IN ('Snf', 'Rehab', 'Home Health'), false) AS complex_discharge
+  FROM stays LEFT JOIN prior_counts USING (patient_id, admit_date)
 )
 {_SCORE_SELECT}
 """
@@ -191,32 +195,37 @@ FROM ({STG_ADMISSIONS}) WHERE patient_id IS NOT NULL
 
 _RATE = pct("sum(CAST(readmitted_30_days AS INTEGER))", "count(readmitted_30_days)")
 
-MART_READMISSION_ANALYSIS = f"""
-WITH f AS ({READMISSION_FEATURES}),
-hs AS (
-  SELECT hospital_id, hospital_name, hospital_state, hospital_type, hospital_size, teaching_flag,
-         admit_year, admit_quarter,
-         count(*) AS total_admissions,
-         CAST(sum(CAST(readmitted_30_days AS INTEGER)) AS BIGINT) AS readmissions,
-         {_RATE} AS readmission_rate_pct,
-         {mean('los_days', 0, 2, 'DECIMAL(10,2)')} AS avg_los_days,
-         {mean('total_charges', 2, 2, 'DECIMAL(14,2)')} AS avg_charges,
-         {mean('readmission_risk_score', 1, 2, 'DECIMAL(6,2)')} AS avg_risk_score,
-         count(*) FILTER (WHERE risk_tier = 'High') AS high_risk_patients,
-         count(*) FILTER (WHERE risk_tier = 'Medium') AS medium_risk_patients,
-         count(*) FILTER (WHERE risk_tier = 'Low') AS low_risk_patients,
-         {mean('comorbidity_count', 0, 2, 'DECIMAL(8,2)')} AS avg_comorbidities,
-         CAST(sum(CAST(had_icu_stay AS INTEGER)) AS BIGINT) AS icu_admissions,
-         {mean('icu_hours', 0, 1, 'DECIMAL(8,1)', where='had_icu_stay')} AS avg_icu_hours
-  FROM f GROUP BY ALL
-),
-o AS (
-  SELECT admit_year, admit_month_key, {_RATE} AS readmission_rate_pct FROM f GROUP BY ALL
-)
-SELECT hs.*, o.readmission_rate_pct AS national_avg_readmission_rate,
-       CAST(hs.readmission_rate_pct - o.readmission_rate_pct AS DECIMAL(8,2)) AS vs_national_avg
-FROM hs LEFT JOIN o ON hs.admit_year = o.admit_year AND o.admit_month_key = CAST(hs.admit_year AS VARCHAR) || '-06'
-"""
+
+
+def _readmission_mart(baseline: str) -> str:
+    """Hospital quarters next to the national rate of the year's admissions that meet ``baseline``."""
+    return f"""
+SELECT hospital_id, hospital_name, hospital_state, hospital_type, hospital_size, teaching_flag,
+       admit_year, admit_quarter,
+       count(*) AS total_admissions,
+       CAST(count_if(readmitted_30_days) AS BIGINT)
+         + CASE WHEN count(readmitted_30_days) = 0 THEN NULL ELSE 0 END AS readmissions,
+       {_RATE} AS readmission_rate_pct,
+       {mean('los_days', 0, 2, 'DECIMAL(10,2)')} AS avg_los_days,
+       {mean('total_charges', 2, 2, 'DECIMAL(14,2)')} AS avg_charges,
+       {mean('readmission_risk_score', 1, 2, 'DECIMAL(6,2)')} AS avg_risk_score,
+       CAST(count_if(risk_tier = 'High') AS BIGINT) AS high_risk_patients,
+       CAST(count_if(risk_tier = 'Medium') AS BIGINT) AS medium_risk_patients,
+       CAST(count_if(risk_tier = 'Low') AS BIGINT) AS low_risk_patients,
+       {mean('comorbidity_count', 0, 2, 'DECIMAL(8,2)')} AS avg_comorbidities,
+       CAST(sum(CAST(had_icu_stay AS INTEGER)) AS BIGINT) AS icu_admissions,
+       {mean('icu_hours', 0, 1, 'DECIMAL(8,1)', where='had_icu_stay')} AS avg_icu_hours,
+       any_value(national) AS national_avg_readmission_rate,
+       CAST({_RATE} - any_value(national) AS DECIMAL(8,2)) AS vs_national_avg
+FROM ({READMISSION_FEATURES}) LEFT JOIN (
+  SELECT admit_year, {_RATE} AS national FROM ({READMISSION_FEATURES}) WHERE {baseline} GROUP BY admit_year
+) USING (admit_year)
+GROUP BY hospital_id, hospital_name, hospital_state, hospital_type, hospital_size, teaching_flag,
+         admit_year, admit_quarter
+"""
+
+
+MART_READMISSION_ANALYSIS = _readmission_mart("admit_month = 6")
 
 DRG_BENCHMARKS = f"""
 SELECT drg_code, drg_description, year,
@@ -450,10 +459,7 @@ FROM ({READMISSION_FEATURES_ONE_ROW}) GROUP BY insurance_type, admit_year
 """
 
 
-MART_READMISSION_YEAR_BASELINE = MART_READMISSION_ANALYSIS.replace(
-    "SELECT admit_year, admit_month_key, {0} AS readmission_rate_pct FROM f GROUP BY ALL".format(_RATE),
-    "SELECT admit_year, {0} AS readmission_rate_pct FROM f GROUP BY ALL".format(_RATE)).replace(
-    "AND o.admit_month_key = CAST(hs.admit_year AS VARCHAR) || '-06'", "")
+MART_READMISSION_YEAR_BASELINE = _readmission_mart("true")
 
 MART_COST_MATCHED_DESCRIPTION = ("SELECT c.cost_id, c.hospital_id, " + MART_COST_ANALYSIS.split("SELECT c.hospital_id, ", 1)[1]
                                  .replace("c.year = b.year", "c.year = b.year AND c.drg_description IS NOT DISTINCT FROM b.drg_description"))

@@ -158,7 +158,8 @@ def _score_sql() -> tuple[str, str, str]:
     return complex_discharge, score, tier
 
 
-def readmission_features(base: DataFrame, dx: DataFrame, same_day: str = "fanout") -> DataFrame:
+def readmission_features(base: DataFrame, dx: DataFrame, same_day: str = "fanout",
+                         stays: DataFrame | None = None) -> DataFrame:
     """Risk features per admission from ``patient_admissions`` rows and cleaned diagnoses.
 
     ``same_day='fanout'`` keeps the established behaviour of joining history
@@ -166,9 +167,13 @@ def readmission_features(base: DataFrame, dx: DataFrame, same_day: str = "fanout
     appear k times, with prior counts p .. p+k-1 (p = admissions on earlier
     days).  ``same_day='sequence'`` gives one row per admission, ordering a
     day's admissions by admission_id.
+
+    ``stays`` are the cleaned admissions that ``base`` was joined from.  A
+    known patient has the same admissions in both, and counting them there
+    spares a second join of patients and hospitals.
     """
     counts = comorbidity_counts(dx)
-    days = daily_admission_counts(base)
+    days = daily_admission_counts(base if stays is None else stays)
     with_counts = base.join(counts, "admission_id", "left").selectExpr(
         *[c for c in base.columns], "CAST(coalesce(comorbidity_count, 0) AS BIGINT) AS comorbidity_count")
     if same_day == "fanout":
@@ -189,5 +194,6 @@ def readmission_features(base: DataFrame, dx: DataFrame, same_day: str = "fanout
 
 def features_from_raw(adm_raw: DataFrame, pat_raw: DataFrame, hosp_raw: DataFrame, dx_raw: DataFrame,
                       same_day: str = "fanout") -> DataFrame:
-    base = patient_admissions_from(adm_raw, pat_raw, hosp_raw)
-    return readmission_features(base, clean_diagnoses(dx_raw), same_day=same_day)
+    stays = clean_admissions(adm_raw)
+    base = patient_admissions(stays, clean_patients(pat_raw), clean_hospitals(hosp_raw))
+    return readmission_features(base, clean_diagnoses(dx_raw), same_day, stays)

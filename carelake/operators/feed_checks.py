@@ -24,11 +24,12 @@ LATE_LINE_DAYS = 30
 
 
 def feed_line_problems(lines: DataFrame, hospitals: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row per (line, broken rule) with the offending text, as a quarantine report."""
-    raw = distinct_lines(lines)
-    typed = cast_feed_lines(raw).select(
-        "file_name", "line_no", *[F.col(c).alias(f"t_{c}") for c in ("admit_date", "discharge_date")])
-    df = raw.join(typed, ["file_name", "line_no"])
+    """One row per (line, broken rule) with the offending text, as a quarantine report.
+
+    A date that does not parse counts as missing here; it never stops the report.
+    """
+    df = distinct_lines(lines).withColumns({
+        f"t_{c}": F.trim(c).try_cast("date") for c in ("admit_date", "discharge_date")})
     pids = patients.select(F.col("patient_id").alias("_pid")).distinct().withColumn("_known_patient", F.lit(True))
     hids = hospitals.select(F.col("hospital_id").alias("_hid")).distinct().withColumn("_known_hospital", F.lit(True))
     df = (df.join(pids, df.patient_id == pids._pid, "left")

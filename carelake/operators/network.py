@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from carelake.operators.sequences import with_neighbours
 from carelake.session import ensure_reliable_checkpoints
 
-MAX_COMPONENT_ROUNDS = 100
 
-
-def hospital_sharing_components(adm: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+def hospital_sharing_components(adm: DataFrame) -> DataFrame:
     """Connected components of hospitals linked by a shared patient.
 
     Hospital pairs are never enumerated (a patient seen at n hospitals would
@@ -27,7 +25,7 @@ def hospital_sharing_components(adm: DataFrame, max_rounds: int = MAX_COMPONENT_
     every hospital the smallest label of its patients, then shortcuts each
     label to its own label (pointer jumping), so chains collapse in a
     logarithmic number of rounds.  The label converges to the smallest
-    hospital_id of the component.
+    hospital_id of the component; rounds go on until no label changes.
     """
     ensure_reliable_checkpoints(adm.sparkSession)
     links = (adm.filter(F.col("patient_id").isNotNull() & F.col("hospital_id").isNotNull())
@@ -37,7 +35,7 @@ def hospital_sharing_components(adm: DataFrame, max_rounds: int = MAX_COMPONENT_
         links.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("patient_id"),
         "patient_id").checkpoint()
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         patient_label = shared.join(labels, "hospital_id").groupBy("patient_id").agg(F.min("label").alias("pl"))
         pulled = shared.join(patient_label, "patient_id").groupBy("hospital_id").agg(F.min("pl").alias("pulled"))
         step = (labels.join(pulled, "hospital_id", "left")
@@ -56,8 +54,9 @@ def hospital_sharing_components(adm: DataFrame, max_rounds: int = MAX_COMPONENT_
 
 
 DAMPING = 0.85
-MAX_RANK_ROUNDS = 300
-RANK_TOLERANCE = 1e-12
+# Summed change of all scores at which they count as settled. Every round
+# shrinks it at least by the damping factor, so rounds always end.
+RANK_TOLERANCE = 1e-9
 
 
 def transfer_edges(adm: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def transfer_edges(adm: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("weight"))
 
 
-def hospital_transfer_rank(adm: DataFrame, damping: float = DAMPING, max_rounds: int = MAX_RANK_ROUNDS,
+def hospital_transfer_rank(adm: DataFrame, damping: float = DAMPING,
                            tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """Weighted PageRank of hospitals over patient moves; scores sum to 1.
 
@@ -92,7 +91,7 @@ def hospital_transfer_rank(adm: DataFrame, damping: float = DAMPING, max_rounds:
                             F.lit(0).cast("bigint").alias("in_moves"))
     ranks = nodes.select("hospital_id", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
     dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         inflow = (probs.join(ranks.select(F.col("hospital_id").alias("src"), "score"), "src")
                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n

@@ -221,12 +221,15 @@ def rolling_90_day_readmissions(adm: DataFrame, days: int = ROLLING_DAYS) -> Dat
 def admissions_cube(features: DataFrame) -> DataFrame:
     """Admissions and readmissions for every grouping of state, type and year."""
     keys = ["hospital_state", "hospital_type", "admit_year"]
-    return features.cube(*keys).agg(
+    # Only the small table of counts is expanded to every grouping.
+    counts = features.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("readmitted_30_days")).alias("hits"))
+    return counts.cube(*keys).agg(
         F.grouping("hospital_state").cast("boolean").alias("state_all"),
         F.grouping("hospital_type").cast("boolean").alias("type_all"),
         F.grouping("admit_year").cast("boolean").alias("year_all"),
-        F.count(F.lit(1)).alias("admissions"),
-        F.count_if(F.col("readmitted_30_days")).alias("readmissions"))
+        F.coalesce(F.sum("n"), F.lit(0)).alias("admissions"),
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("readmissions"))
 
 
 def drg_charge_percentile(costs: DataFrame) -> DataFrame:

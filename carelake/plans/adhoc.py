@@ -1,25 +1,36 @@
 """Ad-hoc read-only SQL over the three marts.
 
-The caller's text is wrapped as a subquery of a row-capped SELECT, so
-Spark's own parser refuses anything that is not a single query (DDL, DML,
-several statements).  The query runs in a separate session whose only
-temporary views are the marts, with direct file queries switched off, and
-its input files are checked to lie inside the mart folders, so it cannot
-read other tables.  This prevents mistakes; it is not a security boundary.
+The caller's text becomes the definition of a temporary view in a session of
+its own, which Spark's parser only accepts for one complete query.  The tables
+it names are read from the parsed plan and must all be marts.  This prevents
+mistakes; it is not a security boundary.
 """
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_MAX_ROWS = 50
 MAX_ROWS_LIMIT = 500
 
+_RELATION = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
+_WITH_NAMES = re.compile(r"^[\s:+|-]*CTE \[([^\]]*)\]", re.MULTILINE)
+
 
 class AdhocQueryRefused(ValueError):
     pass
 
 
+def tables_named(session: SparkSession, query: str) -> set[str]:
+    """Tables a query reads, subqueries included and its own WITH names left out."""
+    plan = session.sql(f"EXPLAIN EXTENDED {query}").first()[0].split("== Analyzed Logical Plan ==")[0]
+    own = {name.strip() for names in _WITH_NAMES.findall(plan) for name in names.split(",")}
+    return set(_RELATION.findall(plan)) - own
+
+
 def query_marts(spark: SparkSession, mart_paths: dict[str, str], sql: str,
                 max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Run one caller-supplied SELECT over the marts, capped at ``max_rows`` (1-500)."""
@@ -29,23 +40,13 @@ def query_marts(spark: SparkSession, mart_paths: dict[str, str], sql: str,
     if not text:
         raise AdhocQueryRefused("empty query")
     session = spark.newSession()
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    allowed = []
     for name, path in mart_paths.items():
-        df = session.read.parquet(path)
-        df.createOrReplaceTempView(name)
-        allowed.append(path.rstrip("/"))
+        session.read.parquet(path).createOrReplaceTempView(name)
     try:
-        result = session.sql(f"SELECT * FROM ({text}) AS adhoc_query LIMIT {int(max_rows)}")
-    except Exception as exc:
+        session.sql(f"CREATE TEMPORARY VIEW adhoc_query AS {text}")
+        others = tables_named(session, text) - set(mart_paths)
+    except PySparkException as exc:
         raise AdhocQueryRefused(f"not a single read-only query over the marts: {exc}") from exc
-    outside = [f for f in result.inputFiles() if not any(_inside(f, a) for a in allowed)]
-    if outside:
-        raise AdhocQueryRefused(f"query reads outside the marts: {outside[:3]}")
-    return result
-
-
-def _inside(file_uri: str, folder: str) -> bool:
-    f = file_uri.split("://", 1)[-1].lstrip("/")
-    d = folder.split("://", 1)[-1].lstrip("/")
-    return f == d or f.startswith(d + "/")
+    if others:
+        raise AdhocQueryRefused(f"query reads other tables than the marts: {sorted(others)}")
+    return session.table("adhoc_query").limit(max_rows)

@@ -15,7 +15,7 @@ from carelake.operators import analytics, feed_checks, marts, models, network, o
 from carelake.operators import features as feat
 from carelake.plans import adhoc, ingest, refresh
 from carelake.schemas import RAW_TABLES
-from carelake.session import shared_dir
+from carelake.session import materialize, shared_dir
 from carelake.sources.feed import feed_typed_lines as _typed_lines
 from carelake.sources.store import Store
 from carelake.sources.tables import Tables
@@ -88,7 +88,7 @@ def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Fully replace the mart in a job folder and return it read back."""
     st = Store(spark, shared_dir(spark, "marts"))
     refresh.write_mart(st, name, df)
-    return refresh.read_mart(spark, st, name, df.columns)
+    return refresh.read_mart(spark, st, name, df.schema)
 
 
 def mart_readmission_analysis(spark, store):
@@ -214,7 +214,7 @@ ORDER BY admissions DESC, hospital_state, admit_year
 
 def adhoc_mart_sql(spark, store, sql: str = EXAMPLE_MART_SQL, max_rows: int = adhoc.DEFAULT_MAX_ROWS):
     st = Store(spark, shared_dir(spark, "adhoc"), seed=store)
-    for name, df in refresh.build_marts(st, persist=False).items():
+    for name, df in refresh.build_marts(st, refresh.store_features(st)).items():
         refresh.write_mart(st, name, df)
     paths = {name: refresh.mart_path(st, name) for name in refresh.MART_NAMES}
     return adhoc.query_marts(spark, paths, sql, max_rows)
@@ -239,7 +239,7 @@ def orphan_reference_check(spark, store):
 
 
 def _m1_m3(spark, store):
-    feats = readmission_features(spark, store)
+    feats = materialize(readmission_features(spark, store))
     return marts.mart_readmission_analysis(feats), marts.mart_patient_summary(feats)
 
 
@@ -438,7 +438,8 @@ def rebuild_marts(spark, store):
 
 def daily_refresh(spark, store):
     st = Store(spark, shared_dir(spark, "store"), seed=store)
-    return refresh.daily_refresh(spark, st, _feeds(spark, store))
+    # The report is the result here, so a failed assertion doesn't raise.
+    return refresh.daily_refresh(spark, st, _feeds(spark, store), strict=False)
 
 
 # ------------------------------------------------------- networks and models

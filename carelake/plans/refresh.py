@@ -2,9 +2,10 @@
 
 The readmission features feed two marts; they are persisted once during a
 rebuild so both marts read them instead of recomputing the joins and
-history counts.  Marts are written as Parquet with ``mode('overwrite')``:
-each rebuild fully replaces a mart.  The readmission and cost marts are
-partitioned by year so year filters prune files.
+history counts.  A rebuild writes a mart as a new snapshot, which takes the
+old one's place once it is complete; a failed write leaves the old mart as it
+was.  The readmission and cost marts are partitioned by year so year filters
+prune files.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelake.operators import marts, quality, staging
 from carelake.operators.features import patient_admissions, readmission_features
 from carelake.plans.ingest import ingest_all
 from carelake.schemas import RAW_TABLES
 from carelake.sources.runlog import log_run, utc_now
+from carelake.session import materialize
 from carelake.sources.store import Store
 
 MART_NAMES = ("mart_readmission_analysis", "mart_cost_analysis", "mart_patient_summary")
@@ -51,6 +54,8 @@ def _sort_key(col: str, descending: bool):
     if not descending:
         return c.asc_nulls_last()
     return c.desc_nulls_first() if col in _NULLS_FIRST_WHEN_DESCENDING else c.desc_nulls_last()
+
+
 REFRESH_DAG = "daily_refresh"
 
 
@@ -64,78 +69,81 @@ def register_staging(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
     return out
 
 
-def build_marts(store: Store, layers: tuple[str, ...] = MART_NAMES, persist: bool = True) -> dict[str, DataFrame]:
-    """The three marts as lazy DataFrames from the store's current tables."""
-    adm = staging.clean_admissions(store.read("admissions"))
-    pat = staging.clean_patients(store.read("patients"))
-    hosp = staging.clean_hospitals(store.read("hospitals"))
+def store_features(store: Store) -> DataFrame:
+    """Readmission features of the store's current tables."""
+    stays = staging.clean_admissions(store.read("admissions"))
+    joined = patient_admissions(stays, staging.clean_patients(store.read("patients")),
+                                staging.clean_hospitals(store.read("hospitals")))
+    return readmission_features(joined, staging.clean_diagnoses(store.read("diagnoses")), stays=stays)
+
+
+def build_marts(store: Store, features: DataFrame, layers: tuple[str, ...] = MART_NAMES) -> dict[str, DataFrame]:
+    """The chosen marts as lazy DataFrames from the store's current tables and their features."""
     out: dict[str, DataFrame] = {}
-    if {"mart_readmission_analysis", "mart_patient_summary"} & set(layers):
-        feats = readmission_features(patient_admissions(adm, pat, hosp),
-                                     staging.clean_diagnoses(store.read("diagnoses")))
-        if persist:
-            feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-        if "mart_readmission_analysis" in layers:
-            out["mart_readmission_analysis"] = marts.mart_readmission_analysis(feats)
-        if "mart_patient_summary" in layers:
-            out["mart_patient_summary"] = marts.mart_patient_summary(feats)
+    if "mart_readmission_analysis" in layers:
+        out["mart_readmission_analysis"] = marts.mart_readmission_analysis(features)
+    if "mart_patient_summary" in layers:
+        out["mart_patient_summary"] = marts.mart_patient_summary(features)
     if "mart_cost_analysis" in layers:
         out["mart_cost_analysis"] = marts.mart_cost_analysis(
-            staging.clean_costs(store.read("medicare_costs")), hosp)
+            staging.clean_costs(store.read("medicare_costs")), staging.clean_hospitals(store.read("hospitals")))
     return out
 
 
 def mart_path(store: Store, name: str) -> str:
-    return f"{store.root}/marts/{name}"
+    """Folder of a mart's current snapshot."""
+    path = store.current_path(f"marts/{name}")
+    if path is None:
+        raise FileNotFoundError(f"{name} has not been built in {store.root}")
+    return path
 
 
 def write_mart(store: Store, name: str, df: DataFrame) -> str:
-    """Fully replace a mart's files."""
-    path = mart_path(store, name)
-    part = MART_PARTITIONS.get(name)
+    """Replace a mart as a whole; readers see the old one until the new one is complete."""
     if name in MART_ORDER:
         df = df.sortWithinPartitions(*[_sort_key(c, d) for c, d in MART_ORDER[name]])
-    writer = df.write.mode("overwrite")
-    if part:
-        writer = writer.partitionBy(part)
-    writer.parquet(path)
-    return path
+    return store.write_snapshot(f"marts/{name}", df, MART_PARTITIONS.get(name))
 
 
-def read_mart(spark: SparkSession, store: Store, name: str, columns: list[str]) -> DataFrame:
-    """Read a written mart back in its declared column order (a partition column comes back last)."""
-    return spark.read.parquet(mart_path(store, name)).select(*columns)
+def read_mart(spark: SparkSession, store: Store, name: str, schema: StructType) -> DataFrame:
+    """Read a written mart, also an empty one, in its declared column order."""
+    return spark.read.schema(schema).parquet(mart_path(store, name)).select(*schema.names)
 
 
 def rebuild_marts(spark: SparkSession, store: Store, layers: tuple[str, ...] = MART_NAMES) -> DataFrame:
     """Register staging views and fully replace the chosen marts; one summary row per mart."""
     register_staging(spark, store)
-    built = build_marts(store, layers)
+    features = store_features(store).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
-    for name, df in built.items():
-        write_mart(store, name, df)
-        written = read_mart(spark, store, name, df.columns)
-        written.createOrReplaceTempView(name)
-        rows.append((name, mart_path(store, name), written.count()))
+    try:
+        for name, df in build_marts(store, features, layers).items():
+            write_mart(store, name, df)
+            written = read_mart(spark, store, name, df.schema)
+            written.createOrReplaceTempView(name)
+            rows.append((name, mart_path(store, name), written.count()))
+    finally:
+        features.unpersist()
     return spark.createDataFrame(rows, "mart string, path string, rows bigint")
 
 
 def read_marts(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
-    from carelake.operators.marts import COST_MART_COLUMNS, READMISSION_MART_COLUMNS
-    patient_cols = spark.read.parquet(mart_path(store, "mart_patient_summary")).columns
-    return {
-        "mart_readmission_analysis": read_mart(spark, store, "mart_readmission_analysis", READMISSION_MART_COLUMNS),
-        "mart_cost_analysis": read_mart(spark, store, "mart_cost_analysis", COST_MART_COLUMNS),
-        "mart_patient_summary": read_mart(spark, store, "mart_patient_summary", patient_cols),
-    }
+    """All marts as last written."""
+    return {name: read_mart(spark, store, name, df.schema)
+            for name, df in build_marts(store, store_features(store)).items()}
+
+
+def mart_report(spark: SparkSession, store: Store) -> DataFrame:
+    """Quality assertions on the store's tables and the marts as last written."""
+    written = read_marts(spark, store)
+    return quality.quality_report({t: store.read(t) for t in RAW_TABLES}, *(written[name] for name in MART_NAMES))
 
 
-def daily_refresh(spark: SparkSession, store: Store, feeds: dict[str, DataFrame], strict: bool = False) -> DataFrame:
+def daily_refresh(spark: SparkSession, store: Store, feeds: dict[str, DataFrame], strict: bool = True) -> DataFrame:
     """Load feeds, gate on row counts, rebuild staging and marts, run the assertions, log the run.
 
     The gate stops the job before the marts when any table is under its
-    minimum; a failed assertion fails the run after the marts are written.
-    Returns the quality report; with ``strict`` a failed assertion also raises.
+    minimum; a failed assertion fails the run after the marts are written and
+    raises, unless ``strict`` is off.  Returns the quality report.
     """
     start = utc_now()
     rows = 0
@@ -148,9 +156,7 @@ def daily_refresh(spark: SparkSession, store: Store, feeds: dict[str, DataFrame]
         tables = {t: store.read(t) for t in RAW_TABLES}
         quality.raise_if_failed(quality.row_count_gate(tables), "row count gate")
         rebuild_marts(spark, store)
-        m = read_marts(spark, store)
-        report = quality.quality_report(tables, m["mart_readmission_analysis"], m["mart_cost_analysis"],
-                                        m["mart_patient_summary"]).cache()
+        report = materialize(mart_report(spark, store))
         failures = report.filter(~F.col("passed")).count()
         status = "success" if failures == 0 else "failed"
         error = None if failures == 0 else f"{failures} quality assertions failed"

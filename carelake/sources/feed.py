@@ -28,10 +28,12 @@ TYPED_COLUMNS = {
     "icu_hours": "int",
 }
 
-# Text that marks NULL in feed files; it never occurs in real fields, so only
-# unquoted empty and missing fields become NULL.
+# Text that marks NULL in feed files; it never occurs in real fields.
 NULL_TEXT = "\\N"
 
+# Column that keeps lines which do not have the header's number of fields.
+BAD_LINE = "_whole_line"
+
 LINE_KEYS = ["file_name", "line_no"]
 # Order in which lines win for the same admission: latest arrival, then file, then line.
 PRECEDENCE = ["arrived_at", "file_name", "line_no"]
@@ -86,30 +88,41 @@ def latest_line_per_admission(typed: DataFrame) -> DataFrame:
                  .select("admission_id", *[F.col(f"w.{c}").alias(c) for c in values + PRECEDENCE]))
 
 
+def whole_line_fields(columns: list[str], wanted: list[str]) -> list[Column]:
+    """Fields of a CSV line read as text: '' where the line leaves one empty, NULL where it ends before it.
+
+    Spark reads both as NULL, but keeps lines with missing fields in
+    ``BAD_LINE``; how many fields such a line has is counted there.
+    """
+    given = F.regexp_count(F.regexp_replace(BAD_LINE, '"([^"]|"")*"', ""), F.lit(",")) + 1
+    return [F.coalesce(F.col(c).cast("string"), F.when(F.col(BAD_LINE).isNull() | (given > columns.index(c)), ""))
+            .alias(c) for c in wanted]
+
+
+def feed_file_name() -> Column:
+    """Name of the file a line comes from; a folder ``file_name=<name>`` names the files in it."""
+    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
+    return F.coalesce(F.nullif(folder, F.lit("")), F.col("_metadata.file_name"))
+
+
 def read_feed_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read headered feed CSV files as text, matching columns by header name.
 
-    Every column is read as text (no inference).  A quoted empty field ("")
-    stays ''; an unquoted empty field and a missing trailing field are NULL
-    (Spark's CSV reader does not tell those two apart).  Adds ``file_name``
-    (the file's name, or its ``file_name=<name>`` folder) and ``arrived_at``
-    (the file's modification time).
+    An empty field is '', quoted or not; fields that a short line lacks are
+    NULL.  Adds ``file_name`` and ``arrived_at`` (the file's modification
+    time).
     """
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-               .option("inferSchema", False).option("nullValue", NULL_TEXT).option("emptyValue", "")
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .option("mode", "PERMISSIVE").csv(path))
-    missing = [c for c in FEED_COLUMNS if c not in df.columns]
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+              .option("nullValue", NULL_TEXT).option("emptyValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_LINE)
+              .option("recursiveFileLookup", True))
+    columns = reader.csv(path).columns
+    missing = [c for c in FEED_COLUMNS if c not in columns]
     if missing:
         raise ValueError(f"feed files at {path} lack columns {missing}")
-    name = F.col("_metadata.file_name")
-    if "file_name" in df.columns:
-        # A landing zone laid out as file_name=<name>/ folders names the file by its folder.
-        name = F.coalesce(F.col("file_name").cast("string"), name)
-    return df.select(
-        name.alias("file_name"),
+    text = reader.schema(", ".join(f"`{c}` string" for c in [*columns, BAD_LINE])).csv(path)
+    return text.select(
+        feed_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        *[F.col(c).cast("string") for c in FEED_COLUMNS])
-
-
-
+        *whole_line_fields(columns, FEED_COLUMNS))

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from carelake.schemas import LOAD_RUNS
 from carelake.sources.store import Store
 
-# Longest error text kept in the log.
-MAX_ERROR_CHARS = 4000
-
 
 def utc_now() -> dt.datetime:
     """Current UTC wall-clock time without zone, microseconds kept."""
@@ -28,8 +25,6 @@ def log_run(store: Store, dag_id: str, start: dt.datetime, rows_loaded: int, sta
     runs = store.read("load_runs")
     next_id = runs.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0]
     end = utc_now()
-    if error is not None:
-        error = error[:MAX_ERROR_CHARS]
     row = (int(next_id), dag_id, run_type, start, max(end, start), int(rows_loaded), status, error, utc_now())
     df = store.spark.createDataFrame([row], LOAD_RUNS)
     store.append("load_runs", df)

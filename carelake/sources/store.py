@@ -81,14 +81,14 @@ class Store:
             raise FileNotFoundError(f"table {name!r} has no snapshot in {self.root} and no seed")
         return read_table(self.spark, self.seed, name)
 
-    def write_snapshot(self, name: str, df: DataFrame) -> str:
+    def write_snapshot(self, name: str, df: DataFrame, partition: str | None = None) -> str:
         """Write ``df`` as the next snapshot of ``name``; it is current once committed."""
         existing = self.versions(name)
         uncommitted = [int(m.group(1)) for d in self._list_dirs(f"{self.root}/{name}")
                        if (m := _VERSION.match(d))]
         version = max(existing + uncommitted + [0]) + 1
         path = self.snapshot_path(name, version)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*[partition] if partition else []).parquet(path)
         return path
 
     # -- append-only tables

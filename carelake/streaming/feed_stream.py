@@ -27,16 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.schemas import ADMISSION_VALUE_COLUMNS, ADMISSIONS, FEED_COLUMNS, FEED_FILE
-from carelake.sources.feed import cast_feed_lines
+from carelake.sources.feed import BAD_LINE, NULL_TEXT, cast_feed_lines, feed_file_name, whole_line_fields
 from carelake.sources.runlog import utc_now
 from carelake.sources.store import Store
 from carelake.sources.upsert import upsert
 
-# Spark reads an unquoted empty field as NULL whatever the null text is; with
-# a null text that never occurs in a feed, a quoted empty field ("") stays ''.
-NULL_TEXT = "\\N"
+LANDING_SCHEMA = T.StructType(FEED_FILE.fields + [T.StructField(BAD_LINE, T.StringType(), True)])
 
-LANDING_SCHEMA = T.StructType(FEED_FILE.fields + [T.StructField("file_name", T.StringType(), True)])
+# Spark skips files this much older than the newest one seen; no feed file is ever too old.
+OLDEST_FILE = "36500d"
 
 # Days an admit date may lie before the latest earlier arrival before its line is dropped.
 LATENESS_DAYS = 30
@@ -67,15 +66,16 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
               .option("header", True).option("enforceSchema", False)
               .option("escape", '"').option("nullValue", NULL_TEXT).option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "FAILFAST"))
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_LINE)
+              .option("maxFileAge", OLDEST_FILE).option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(landing)
     return df.select(
-        F.coalesce(F.col("file_name"), F.col("_metadata.file_name")).alias("file_name"),
+        feed_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("_block"),
-        *FEED_COLUMNS)
+        *whole_line_fields(FEED_FILE.names, FEED_COLUMNS))
 
 
 def _numbered(batch: DataFrame) -> DataFrame:
@@ -239,23 +239,29 @@ def count_positioned_lines(spark: SparkSession, lines_dir: str, state: Store, ch
         outputMode="append", timeoutConf="NoTimeout")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        base = None
         if state.versions("hospital_month_counts"):
             current = state.read("hospital_month_counts")
             if current.agg(F.max("batch_id")).first()[0] >= batch_id:
                 return
             base = current.drop("batch_id")
-        else:
-            base = None
         delta = batch.groupBy("hospital_id", "admit_month_key").agg(
             F.sum("admissions").alias("admissions"), F.sum("readmissions").alias("readmissions"))
         merged = delta if base is None else base.unionByName(delta).groupBy("hospital_id", "admit_month_key").agg(
             F.sum("admissions").alias("admissions"), F.sum("readmissions").alias("readmissions"))
-        state.write_snapshot("hospital_month_counts",
-                             merged.filter("admissions <> 0").withColumn("batch_id", F.lit(batch_id)))
+        # The row without admissions keeps the batch number when no counts are left.
+        mark = spark.createDataFrame([(None, None, 0, 0)], COUNT_CHANGES)
+        state.write_snapshot("hospital_month_counts", merged.filter("admissions <> 0").unionByName(mark)
+                             .withColumn("batch_id", F.lit(batch_id)))
 
     return _run(changes, fold, checkpoint, once)
 
 
+def hospital_month_counts(state: Store) -> DataFrame:
+    """The running counts as of the last batch."""
+    return state.read("hospital_month_counts").filter("admissions <> 0").drop("batch_id")
+
+
 def hospital_month_count_stream(spark: SparkSession, landing: str, state: Store, checkpoint: str,
                                 max_files_per_trigger: int | None = None, once: bool = True):
     """Keep running admissions per hospital and admit month, absorbing repeats and corrections.
@@ -280,32 +286,37 @@ def late_drop_stream(spark: SparkSession, landing: str, state: Store, checkpoint
     before the latest arrival date of any file that arrived before its own
     file (by arrived_at, then file_name).  The latest arrival seen is carried
     across batches in the state; dropped lines are counted in their own
-    column rather than discarded silently.
+    column rather than discarded silently.  Counts, latest arrival and batch
+    number are committed together, and a batch that is replayed after a stop
+    is not counted again.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        known, seen = None, None
+        if state.versions("arrival_day_counts"):
+            known = state.read("arrival_day_counts")
+            seen, last = known.agg(F.max("latest_arrival"), F.max("batch_id")).first()
+            if last >= batch_id:
+                return
         lines = cast_feed_lines(_numbered(batch))
         files = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
         before = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-        seen = None
-        if state.versions("latest_arrival"):
-            seen = state.read("latest_arrival").agg(F.max("arrival_date")).first()[0]
-        prior = F.max(F.to_date("arrived_at")).over(before)
-        if seen is not None:
-            prior = F.greatest(F.coalesce(prior, F.lit(seen)), F.lit(seen))
-        files = files.withColumn("_limit", prior)
-        judged = lines.join(files.select("file_name", "_limit"), "file_name").withColumn(
+        prior = F.greatest(F.max(F.to_date("arrived_at")).over(before), F.lit(seen).cast("date"))
+        judged = lines.join(files.select("file_name", prior.alias("_limit")), "file_name").withColumn(
             "_dropped", F.coalesce(F.datediff("_limit", "admit_date") > lateness_days, F.lit(False)))
-        day_counts = judged.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
-            F.count_if(~F.col("_dropped")).alias("kept_lines"),
-            F.count_if(F.col("_dropped")).alias("dropped_lines"))
-        if state.versions("arrival_day_counts"):
-            day_counts = state.read("arrival_day_counts").unionByName(day_counts).groupBy("arrival_date").agg(
-                F.sum("kept_lines").cast("bigint").alias("kept_lines"),
-                F.sum("dropped_lines").cast("bigint").alias("dropped_lines"))
-        state.write_snapshot("arrival_day_counts", day_counts)
-        latest = files.agg(F.max(F.to_date("arrived_at")).alias("arrival_date"))
-        if seen is not None:
-            latest = latest.select(F.greatest("arrival_date", F.lit(seen)).alias("arrival_date"))
-        state.write_snapshot("latest_arrival", latest)
+        counts = judged.select(
+            F.to_date("arrived_at").alias("arrival_date"), (~F.col("_dropped")).cast("bigint").alias("kept_lines"),
+            F.col("_dropped").cast("bigint").alias("dropped_lines"), F.to_date("arrived_at").alias("latest_arrival"))
+        # The row without a date keeps the batch number when a batch has no lines.
+        mark = spark.createDataFrame([(None, 0, 0, seen)], counts.schema)
+        counts = counts.union(mark) if known is None else counts.union(mark).union(known.drop("batch_id"))
+        state.write_snapshot("arrival_day_counts", counts.groupBy("arrival_date").agg(
+            F.sum("kept_lines").alias("kept_lines"), F.sum("dropped_lines").alias("dropped_lines"),
+            F.max("latest_arrival").alias("latest_arrival")).withColumn("batch_id", F.lit(batch_id)))
 
     return _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint, once)
+
+
+def arrival_day_counts(state: Store) -> DataFrame:
+    """Kept and dropped lines per arrival day as of the last batch."""
+    return state.read("arrival_day_counts").filter("arrival_date IS NOT NULL").select(
+        "arrival_date", "kept_lines", "dropped_lines")

@@ -129,7 +129,7 @@ def test_rebuild_chosen_layers_only(spark):
     store = Store(spark, shared_dir(spark, "rebuild-layers"), seed=data_dir("sf0.001"))
     summary = refresh.rebuild_marts(spark, store, layers=("mart_cost_analysis",)).collect()
     assert [r["mart"] for r in summary] == ["mart_cost_analysis"]
-    marts_dir = refresh.mart_path(store, "mart_cost_analysis").replace("file:", "").rsplit("/", 1)[0]
+    marts_dir = refresh.mart_path(store, "mart_cost_analysis").replace("file:", "").rsplit("/", 2)[0]
     assert sorted(os.listdir(marts_dir)) == ["mart_cost_analysis"]
     assert spark.table("stg_admissions").count() > 0
 
@@ -140,3 +140,52 @@ def test_adhoc_inner_order_survives_the_row_cap(spark, tmp_path):
     got = adhoc.query_marts(spark, {"mart_patient_summary": path},
                             "SELECT n FROM mart_patient_summary ORDER BY n DESC", max_rows=3).collect()
     assert [r["n"] for r in got] == [9, 8, 7]
+
+
+def test_adhoc_cap_holds_and_only_marts_are_read(spark, tmp_path):
+    path = str(tmp_path / "mart_many")
+    spark.range(2000).selectExpr("CAST(id AS INT) AS n").write.parquet(path)
+    spark.range(3).createOrReplaceGlobalTempView("shared_elsewhere")
+    for where in (path, f"file:{path}", f"file://{path}"):
+        marts = {"mart_patient_summary": where}
+        for good, rows in [("SELECT n FROM mart_patient_summary -- all of them", 5),
+                           ("WITH few AS (SELECT n FROM mart_patient_summary WHERE n < 3) SELECT * FROM few;", 3),
+                           ("SELECT m.n FROM mart_patient_summary m WHERE n IN (SELECT max(n) FROM mart_patient_summary)", 1)]:
+            assert len(adhoc.query_marts(spark, marts, good, 5).collect()) == rows
+        for bad in ["SELECT n FROM mart_patient_summary) AS q -- ", "SELECT id FROM global_temp.shared_elsewhere",
+                    "SELECT n FROM mart_patient_summary WHERE n IN (SELECT id FROM global_temp.shared_elsewhere)",
+                    "INSERT INTO mart_patient_summary VALUES (1)", "SELECT 1; SELECT 2", f"SELECT * FROM parquet.`{path}`"]:
+            with pytest.raises(adhoc.AdhocQueryRefused):
+                adhoc.query_marts(spark, marts, bad, 5).collect()
+
+
+def test_empty_mart_and_failed_write(spark):
+    from carelake.plans import refresh
+
+    store = Store(spark, shared_dir(spark, "marts-test"))
+    rows = spark.createDataFrame([("H1", 2022)], "hospital_id string, year int")
+    with_year = rows.withColumn("total_write_off_estimate", F.lit(1.5))
+    refresh.write_mart(store, "mart_cost_analysis", with_year.where("false"))
+    assert refresh.read_mart(spark, store, "mart_cost_analysis", with_year.schema).count() == 0
+    refresh.write_mart(store, "mart_cost_analysis", with_year)
+    with pytest.raises(Exception, match="stopped"):
+        refresh.write_mart(store, "mart_cost_analysis", with_year.withColumn(
+            "total_write_off_estimate", F.when(F.col("year") > 0, F.raise_error(F.lit("stopped"))).cast("double")))
+    assert refresh.read_mart(spark, store, "mart_cost_analysis", with_year.schema).collect() == with_year.collect()
+
+
+def test_daily_refresh_stops_at_the_gate_and_raises_on_failed_assertions(spark):
+    from carelake.plans import jobs, refresh
+    from support_data import data_dir
+
+    empty = Store(spark, shared_dir(spark, "refresh-gate"))
+    with pytest.raises(ValueError, match="row count gate"):
+        refresh.daily_refresh(spark, empty, {})
+    assert empty.versions("marts/mart_cost_analysis") == []
+    assert empty.read("load_runs").first()["status"] == "failed"
+    seed = data_dir("sf0.01")
+    store = Store(spark, shared_dir(spark, "refresh-strict"), seed=seed)
+    with pytest.raises(ValueError, match="quality assertions failed"):
+        refresh.daily_refresh(spark, store, jobs._feeds(spark, seed))
+    assert store.read("load_runs").orderBy(F.desc("run_id")).first()["status"] == "failed"
+    assert refresh.mart_report(spark, store).where("not passed").count() > 0
