@@ -24,7 +24,7 @@ from carelake.llm.columns import once_per_process
 
 # Most labelled documents that are learned from: of each class for the letter
 # models, and of both together for turning likelihoods into probabilities.
-LEARNED, CALIBRATED = 2000, 2000
+LEARNED, CALIBRATED = 1500, 1500
 
 # Letters of a context, what each count gives up to the shared counts, and the
 # weight that these have besides.
@@ -51,11 +51,11 @@ class SharedModel:
 
     def __init__(self, counts: dict[str, Counter]):
         self.levels = {context: dict(own) for context, own in counts.items()}
-        before = {(context[i:], letter, context[i - 1]) for context, own in counts.items() for letter in own
-                  for i in range(1, len(context) + 1)}
+        followed = {context[i:] + letter for context, own in counts.items() for letter in own
+                    for i in range(len(context))}
         shorter: dict[str, Counter] = {}
-        for context, letter, _ in before:
-            shorter.setdefault(context, Counter())[letter] += 1
+        for gram in followed:
+            shorter.setdefault(gram[1:-1], Counter())[gram[-1]] += 1
         self.shorter = {context: (dict(own), sum(own.values())) for context, own in shorter.items()}
 
     def chance(self, context: str, letter: str) -> float:
