@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import analytics, feed_checks, marts, models, network, outcomes, quality, staging
+from carelake.operators import analytics, feed_checks, marts, models, network, outcomes, planning, quality, staging
 from carelake.operators import features as feat
 from carelake.plans import adhoc, ingest, refresh
 from carelake.schemas import RAW_TABLES
 from carelake.session import materialize, shared_dir
 from carelake.sources.feed import feed_typed_lines as _typed_lines
+from carelake.sources.runlog import utc_now
 from carelake.sources.store import Store
 from carelake.sources.tables import Tables
 
@@ -491,3 +492,31 @@ def hospital_excess_readmission_ratio(spark, store):
     _, scored, _ = models.fit_readmission_model(feats, _dx(spark, store), f"{work}/model")
     scored.write.mode("overwrite").parquet(f"{work}/scores")
     return models.excess_readmission_ratio(feats, spark.read.parquet(f"{work}/scores"))
+
+
+# ----------------------------------------------------------------- planning
+
+def hospital_daily_census(spark, store):
+    return planning.hospital_daily_census(_adm(spark, store), _t(spark, store).hospitals)
+
+
+def time_to_readmission_curve(spark, store):
+    return planning.time_to_readmission_curve(readmission_features_one_row(spark, store))
+
+
+def like_for_like_charge_growth(spark, store):
+    return planning.like_for_like_charge_growth(staging.clean_costs(_t(spark, store).medicare_costs))
+
+
+def feed_restatement_preview(spark, store):
+    """Published readmission figures that loading the admissions feed would change; nothing is stored."""
+    t = _t(spark, store)
+    loaded = ingest.admissions_after_feed(t.admissions, t.admission_feed, utc_now())
+    after = feat.features_from_raw(loaded, t.patients, t.hospitals, t.diagnoses)
+    return planning.restated_quarters(_m1(spark, store), marts.mart_readmission_analysis(after))
+
+
+def rebuild_and_test_marts(spark, store):
+    """Rebuild the marts, test them as stored, log the run; a failed test shows in the report and the log."""
+    st = Store(spark, shared_dir(spark, "store"), seed=store)
+    return refresh.rebuild_and_test(spark, st, strict=False)

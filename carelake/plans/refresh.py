@@ -10,6 +10,8 @@ prune files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,3 +169,50 @@ def daily_refresh(spark: SparkSession, store: Store, feeds: dict[str, DataFrame]
     if strict and error:
         raise ValueError(error)
     return report
+
+
+# Tests of the stored marts: (mart, column, test, condition that a wrong row meets).
+MART_TESTS = [
+    ("mart_readmission_analysis", "hospital_id", "not_null", "hospital_id IS NULL"),
+    ("mart_readmission_analysis", "readmission_rate_pct", "not_null", "readmission_rate_pct IS NULL"),
+    ("mart_readmission_analysis", "readmission_rate_pct", "accepted_range", "readmission_rate_pct NOT BETWEEN 0 AND 100"),
+    ("mart_cost_analysis", "hospital_id", "not_null", "hospital_id IS NULL"),
+    ("mart_cost_analysis", "drg_code", "not_null", "drg_code IS NULL"),
+    ("mart_patient_summary", "patient_id", "not_null", "patient_id IS NULL"),
+    ("mart_patient_summary", "total_admissions", "accepted_range", "total_admissions < 1"),
+]
+
+
+def mart_tests(written: dict[str, DataFrame]) -> DataFrame:
+    """One row per test of the marts, with the number of wrong rows."""
+    out = []
+    for mart in MART_NAMES:
+        own = [(column, test, F.count_if(F.expr(wrong))) for name, column, test, wrong in MART_TESTS if name == mart]
+        counts = written[mart].agg(F.count(F.lit(1)).alias("mart_rows"), F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.lit(test).alias("test"), failures.alias("failures"))
+            for column, test, failures in own]).alias("tests"))
+        out.append(counts.select(F.lit(mart).alias("table_name"), "mart_rows", F.explode("tests").alias("t")).select(
+            "table_name", "t.column_name", "t.test", "mart_rows", "t.failures"))
+    patients = written["mart_patient_summary"].groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = F.coalesce(F.sum(F.expr("CASE WHEN patient_id IS NOT NULL AND n > 1 THEN n ELSE 0 END")), F.lit(0))
+    out.append(patients.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("mart_rows"), repeated.alias("failures")).select(
+        F.lit("mart_patient_summary").alias("table_name"), F.lit("patient_id").alias("column_name"),
+        F.lit("unique").alias("test"), "mart_rows", "failures"))
+    return reduce(DataFrame.unionByName, out).withColumn("passed", F.col("failures") == 0)
+
+
+def rebuild_and_test(spark: SparkSession, store: Store, strict: bool = True) -> DataFrame:
+    """Rebuild all marts from the store's current tables and test them as written.
+
+    A failed test is logged as a failed run and raises, unless ``strict`` is
+    off; the new marts stay in place either way.  Returns all tests.
+    """
+    start = utc_now()
+    rows = rebuild_marts(spark, store).agg(F.sum("rows")).first()[0]
+    report = materialize(mart_tests(read_marts(spark, store)))
+    failed = report.filter("NOT passed").count()
+    error = f"{failed} mart tests failed" if failed else None
+    log_run(store, "rebuild_marts", start, rows, "failed" if failed else "success", error, run_type="rebuild")
+    if strict and error:
+        raise ValueError(error)
+    return report
