@@ -19,7 +19,7 @@ from carelake.llm.copies import near_copies
 from carelake.llm.frequencies import WordFrequencies
 from carelake.llm.groups import connected
 from carelake.llm.lines import dedup_lines
-from carelake.llm.suffix_tree import SuffixTree, TextModel, context_counts, grow
+from carelake.llm.suffix_tree import DEPTH, SuffixTree, TextModel, context_counts, grow
 from carelake.llm.vectors import near_vectors
 from carelake.sources.tables import read_table
 
@@ -140,9 +140,9 @@ def test_text_model_is_a_distribution_and_beats_letter_frequencies(spark):
     assert all(math.isclose((10 ** own).sum(), 1) for own in contexts.values())
     tree, text = SuffixTree(contexts), "Éa  the cat,\nand THE dog " * 60
     symbols = (" ".join(text.translate(_LOWER).split()) + " ").encode() + b"\xfe"
-    history, expected = b"\xff" * 5, 0.0
+    history, expected = b"\xff" * DEPTH, 0.0
     for symbol in symbols:
-        context = next(history[i:] for i in range(6) if history[i:] in contexts)
+        context = next(history[i:] for i in range(DEPTH + 1) if history[i:] in contexts)
         expected += contexts[context][symbol]
         history = history[1:] + bytes([symbol])
     scores = tree.score([b"", text.encode(), b" \n", b"a"])

@@ -76,9 +76,9 @@ def test_secrets_are_found_where_plain_searches_find_them(spark):
 
 def test_trigram_queries():
     assert trigram_query("[0-9a-f]{24,}") == []
-    assert trigram_query("(?i:token|key_?x)=") == [[frozenset({b"key", b"ey=", b"eyx", b"yx="}) - {b"ey="},
-                                                   frozenset({b"key", b"ey_", b"y_x", b"_x="}),
-                                                   frozenset({b"tok", b"oke", b"ken", b"en="})]]
+    (clause,) = trigram_query("(?i:token|key_?x)=")
+    assert set(clause) == {frozenset({b"key", b"eyx", b"yx="}), frozenset({b"key", b"ey_", b"y_x", b"_x="}),
+                           frozenset({b"tok", b"oke", b"ken", b"en="})}
     assert trigram_query("abc[0-9]+def") == [[frozenset({b"abc"})], [frozenset({b"def"})]]
 
 
