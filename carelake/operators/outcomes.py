@@ -120,7 +120,7 @@ def top_diagnosis_pairs(dx: DataFrame, k: int = 100) -> DataFrame:
     admission with a long tail of rare codes therefore adds no pairs for
     them; the result is exact, ties included.
     """
-    codes = dx.filter(F.col("admission_id").isNotNull()).select("admission_id", "icd_code").distinct()
+    codes = materialize(dx.filter(F.col("admission_id").isNotNull()).select("admission_id", "icd_code").distinct())
     per_code = codes.groupBy("icd_code").agg(F.count(F.lit(1)).alias("n"))
     seed = 2
     while seed * (seed - 1) // 2 < k:

@@ -488,7 +488,7 @@ def readmission_by_insurance(spark, store):
 def hospital_excess_readmission_ratio(spark, store):
     """Observed/expected readmissions per hospital-year, expected from the learned model."""
     work = shared_dir(spark, "excess_ratio")
-    feats = readmission_features_one_row(spark, store)
+    feats = materialize(readmission_features_one_row(spark, store))
     _, scored, _ = models.fit_readmission_model(feats, _dx(spark, store), f"{work}/model")
     scored.write.mode("overwrite").parquet(f"{work}/scores")
     return models.excess_readmission_ratio(feats, spark.read.parquet(f"{work}/scores"))
