@@ -98,13 +98,15 @@ class Graph:
     def within(self, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (a, b): b is at least as similar to a as ``least`` of a says.
 
-        Where a search ends near vectors in range, it goes on from each of
-        them until their neighbours bring no more.
+        A search starts at the medoid and at the vector's own neighbours, since
+        tight clusters may only be linked among themselves. It goes on from
+        all vectors in range until their neighbours bring no more.
         """
         pairs = []
         for a in range(0, len(least), TOGETHER):
             own, limit = self.vectors[a:a + TOGETHER], least[a:a + TOGETHER]
             _, met = self.search(own)
+            met[np.arange(len(own))[:, None], self.near[a:a + TOGETHER]] = True
             query, found = np.nonzero(met)
             while len(query):
                 close = np.einsum("id,id->i", own[query], self.vectors[found]) >= limit[query]
