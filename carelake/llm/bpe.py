@@ -30,7 +30,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 # Words whose ids a worker remembers; when full, the memory starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 120_000
 
 # A space before a visible character always starts a new match of the split
 # pattern, so texts can be cut there first and each piece be looked up.
