@@ -43,7 +43,7 @@ def winnow(numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     chosen = np.zeros(len(runs) + 1, bool)
     if len(runs) >= WINDOW:
         least = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).min(1)
-        inside = np.zeros(len(runs) + 1, np.int32)
+        inside = np.zeros(len(numbers) + 1, np.int32)
         np.add.at(inside, first, 1)
         np.add.at(inside, last, -1)
         inside = np.cumsum(inside)[:len(least)] > 0

@@ -14,7 +14,7 @@ from support_data import data_dir
 
 import corpus_pipeline
 from carelake.llm.columns import stored
-from carelake.llm.contamination import contamination
+from carelake.llm.contamination import contamination, fingerprints
 from carelake.llm.copies import near_copies
 from carelake.llm.frequencies import WordFrequencies
 from carelake.llm.groups import connected
@@ -87,6 +87,14 @@ def test_benchmark_passages_are_found_word_for_word(spark):
     assert contamination(documents(spark, []), benchmark).count() == 0
 
 
+def test_fingerprints_do_not_depend_on_the_texts_around():
+    texts = [" ".join(prose(i, n)).encode() for i, n in enumerate((0, 40, 9, 0, 300, 10, 0, 0))]
+    together, counts = fingerprints(texts, [3])
+    assert counts == [0, 40, 9, 0, 300, 10, 0, 0]
+    for text, own in zip(texts, together, strict=True):
+        assert own.tolist() == fingerprints([text], [3])[0][0].tolist()
+
+
 def test_near_copies_share_a_group(spark):
     rows, group = [], {}
     for i in range(40):
