@@ -144,8 +144,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     scanned = F.arrow_udf(scan, "n_words long, prints array<long>").asNondeterministic()
     # Only texts with a fingerprint in the table are carried on.
+    held = F.when(F.size("found.prints") > 0, F.col("text")).alias("text")
     docs = stored(docs.select("doc_id", "text", scanned(F.col("text").cast("binary")).alias("found"))
-                       .select("doc_id", "found.*", F.when(F.size("found.prints") > 0, F.col("text")).alias("text")), "suspected-documents")
+                  .select("doc_id", "found.*", held), "suspected-documents")
     candidates = (docs.select("doc_id", F.explode("prints").alias("print")).join(prints, "print")
                   .select("doc_id", "item_id").distinct()
                   .join(items.select("item_id", "text"), "item_id")

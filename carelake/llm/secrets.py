@@ -46,7 +46,7 @@ RULES = (
 MOST_TEXTS = 32
 
 # Bytes of text indexed together.
-INDEXED_AT_ONCE = 4_000_000
+INDEXED_AT_ONCE = 1_000_000
 
 Query = list[list[frozenset[bytes]]]
 

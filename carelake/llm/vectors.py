@@ -14,7 +14,6 @@ large, are counted and never listed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

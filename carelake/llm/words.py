@@ -21,7 +21,7 @@ _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 # Bytes of text worked on together.
-AT_ONCE = 2_000_000
+AT_ONCE = 500_000
 
 
 def mixed(numbers: np.ndarray) -> np.ndarray:
