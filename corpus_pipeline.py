@@ -20,6 +20,12 @@ from carelake.session import apply_job_conf
 from carelake.sources.tables import read_table
 
 
+def _set_up(spark: SparkSession) -> None:
+    """Job settings, with small batches: Python workers live through all stages and keep what they once needed."""
+    apply_job_conf(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4MB")
+
+
 def _with(docs: DataFrame, changed: DataFrame, **columns: str) -> DataFrame:
     """The rows in the column ``doc`` of ``changed`` as documents, with some columns computed anew."""
     return changed.select(*(F.expr(columns[c]).alias(c) if c in columns else F.col(f"doc.`{c}`").alias(c)
@@ -28,7 +34,7 @@ def _with(docs: DataFrame, changed: DataFrame, **columns: str) -> DataFrame:
 
 def in_a_language(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """Documents in some language; those without a label get the one that is recognised."""
-    apply_job_conf(spark)
+    _set_up(spark)
     languages = LanguageId(spark, docs)
     found = docs.select(F.struct("*").alias("doc"), languages.predict("text").alias("found"))
     return _with(docs, found.where(F.col("found.lang") != UNDETERMINED), lang="coalesce(doc.lang, found.lang)")
@@ -36,27 +42,27 @@ def in_a_language(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """All documents, without the lines that an earlier one holds."""
-    apply_job_conf(spark)
+    _set_up(spark)
     return _with(docs, dedup_lines(docs), text="lines.text", n_chars="cast(length(lines.text) as bigint)")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """One document of each group of near copies, and all that have none."""
-    apply_job_conf(spark)
+    _set_up(spark)
     copies = near_copies(docs).where(F.col("doc_id") != F.col("group")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    apply_job_conf(spark)
+    _set_up(spark)
     found = contamination(docs, read_table(spark, store, "benchmark"))
     return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """Token ids of every document: doc_id, ids, n_tokens, and whether they decode to its text."""
-    apply_job_conf(spark)
+    _set_up(spark)
     bpe = ByteBpe(spark, rank_path())
     return docs.select("doc_id", "text", bpe.encode("text").alias("ids")).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
