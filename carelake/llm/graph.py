@@ -100,9 +100,14 @@ class Graph:
 
         A search starts at the medoid and at the vector's own neighbours, since
         tight clusters may only be linked among themselves. It goes on from
-        all vectors in range until their neighbours bring no more.
+        all vectors in range, along links in both directions, until that
+        brings no more.
         """
-        pairs = []
+        pairs, (n, width) = [], self.near.shape
+        one, other = np.repeat(np.arange(n), width), self.near.ravel()
+        order = np.argsort(np.r_[one, other], kind="stable")
+        linked, ends = np.r_[other, one][order], np.cumsum(np.bincount(np.r_[one, other], minlength=n))
+        counts = np.diff(ends, prepend=0)
         for a in range(0, len(least), TOGETHER):
             own, limit = self.vectors[a:a + TOGETHER], least[a:a + TOGETHER]
             _, met = self.search(own)
@@ -112,7 +117,9 @@ class Graph:
                 close = np.einsum("id,id->i", own[query], self.vectors[found]) >= limit[query]
                 query, found = query[close], found[close]
                 pairs.append((query + a, found))
-                query, found = np.repeat(query, self.near.shape[1]), self.near[found].ravel()
+                more = counts[found]
+                query = np.repeat(query, more)
+                found = linked[np.repeat(ends[found] - np.cumsum(more), more) + np.arange(more.sum())]
                 new = ~met[query, found]
                 query, found = np.unique(np.stack([query[new], found[new]]), axis=1)
                 met[query, found] = True
