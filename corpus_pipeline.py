@@ -33,11 +33,15 @@ def _with(docs: DataFrame, changed: DataFrame, **columns: str) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
-    """Documents in some language; those without a label get the one that is recognised."""
+    """Documents with letters; those without a label get the language that is recognised.
+
+    That is ``und`` for all if there are no labels to learn from.
+    """
     _set_up(spark)
     languages = LanguageId(spark, docs)
     found = docs.select(F.struct("*").alias("doc"), languages.predict("text").alias("found"))
-    return _with(docs, found.where(F.col("found.lang") != UNDETERMINED), lang="coalesce(doc.lang, found.lang)")
+    kept = found.where((F.col("found.lang") != UNDETERMINED) | F.col("doc.text").rlike(r"\p{L}"))
+    return _with(docs, kept, lang="coalesce(doc.lang, found.lang)")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:

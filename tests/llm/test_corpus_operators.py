@@ -199,3 +199,12 @@ def test_pipeline_runs_on_no_documents(spark):
     docs = read_table(spark, data_dir("sf0.001"), "documents").where(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, data_dir("sf0.001")).count() == 0
+
+
+def test_pipeline_keeps_documents_without_any_language_label(spark):
+    docs = read_table(spark, data_dir("sf0.001"), "documents").limit(0)
+    texts = ["Some words.", "日本語", "é", None, "", "12 + 3", "..."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = docs.unionByName(rows, allowMissingColumns=True)
+    kept = corpus_pipeline.in_a_language(spark, docs, data_dir("sf0.001")).collect()
+    assert {row.doc_id: row.lang for row in kept} == {0: "und", 1: "und", 2: "und"}
