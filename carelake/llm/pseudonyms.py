@@ -27,9 +27,18 @@ KINDS = {
     "social": _EDGE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END,
     "phone": r"(?<![0-9A-Za-z_.+-])(?:\+[0-9]{1,3}[ -]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _END
              + r"|(?<![0-9A-Za-z_+])\+[0-9]{8,15}" + _END,
-    "card": _EDGE + r"[0-9](?:[ -]?[0-9]){12,18}" + _END,
 }
 
+# Cards are looked for in rows of digit groups, as a card can stand next to
+# other numbers. A row ends where a value of another kind starts.
+_OTHER = "|".join(KINDS[kind] for kind in ("date", "social", "phone"))
+_GROUP = r"[0-9]++(?![A-Za-z_]|[.][0-9]|-[0-9]++(?:[A-Za-z_]|[.][0-9]))"
+KINDS["card"] = _EDGE + rf"(?=[0-9](?:[ -]?[0-9]){{12}}){_GROUP}(?:(?:-| (?!{_OTHER})){_GROUP})*+"
+
+# The digit groups of a card: as most are printed, and any that are taken for one.
+_PRINTED = "^[ -]?(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$"
+_GROUPED = "^[ -]?[0-9]{4,}(?:[ -][0-9]{3,})*$"
+
 # Dates of these days, counted from the first, are permuted among themselves.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 
@@ -97,6 +106,35 @@ def _check_sum(digits: str, doubled: int) -> str:
             "cast(d as int) * 2 - if(d > '4', 9, 0), cast(d as int))), 0, (x, y) -> x + y)")
 
 
+def _card_pieces(key: str, back: bool) -> str:
+    """SQL for the row of digit groups ``m`` cut at its card numbers, which are replaced; NULL if it has none.
+
+    Every second piece is a card. A card is a stretch of whole groups with a
+    right check digit. Where such stretches overlap, usual groupings come
+    first, then longer ones, then those further left.
+    """
+    shape = (f"case when length(d) not between 13 and 19 or {_check_sum('d', 1)} % 10 <> 0 then null "
+             f"when part rlike {_text(_PRINTED)} then 0 when n = size(parts) or part rlike {_text(_GROUPED)} then 1 end")
+    stretch = _let("part", "array_join(slice(parts, start, n), '')", _let(
+        "d", _digits("part"), f"named_struct('shape', {shape}, 'digits', -length(d), 'start', start, 'n', n)"))
+    # A card has at most 19 groups.
+    found = (f"array_sort(filter(flatten(transform(sequence(1, size(parts)), start -> transform("
+             f"sequence(1, least(19, size(parts) + 1 - start)), n -> {stretch}))), f -> f.shape is not null))")
+    apart = _let("f", found, "aggregate(f, slice(f, 1, 0), (kept, f) -> if(exists(kept, k -> f.start < k.start + k.n "
+                             "and k.start < f.start + f.n), kept, concat(kept, array(f))))")
+    cards = f"array_sort(transform({apart}, f -> named_struct('start', f.start, 'end', f.start + f.n)))"
+    body = _symbols("substr(d, 1, length(d) - 1)", 10, "card", key, back)
+    new = _let("x", body, f"concat(x, (10 - {_check_sum('x', 0)} % 10) % 10)")
+    card = _let("part", "array_join(slice(parts, f.start, f.end - f.start), '')",
+                _let("d", _digits("part"), _refill("part", new, "[0-9]")))
+    before = _let("from_part", "if(i = 0, 1, cards[i - 1].end)",
+                  "array_join(slice(parts, from_part, f.start - from_part), '')")
+    pieces = (f"concat(flatten(transform(cards, (f, i) -> array({before}, {card}))), "
+              "array(array_join(slice(parts, cards[size(cards) - 1].end, size(parts)), '')))")
+    parts = f"if(m rlike {_text(_PRINTED)}, array(m), regexp_extract_all(m, '[ -]?[0-9]+', 0))"
+    return _let("parts", parts, _let("cards", cards, f"if(size(cards) = 0, null, {pieces})"))
+
+
 def _pseudonym(kind: str, key: str, back: bool, slashed: str) -> str:
     """SQL for the pseudonym of ``m``; NULL if it is not a valid value of the kind."""
     if kind == "mail":
@@ -116,11 +154,6 @@ def _pseudonym(kind: str, key: str, back: bool, slashed: str) -> str:
         out = _let("p", moved, f"date_add(date'{FIRST_DAY}', cast(p.a * {DAYS[1]} + p.b as int))")
         day = f"cast(datediff(try_to_date(m, {form}), date'{FIRST_DAY}') as bigint)"
         return _let("day", day, f"if(day between 0 and {DAYS[0] * DAYS[1] - 1}, date_format({out}, {form}), null)")
-    if kind == "card":
-        body = _symbols("substr(d, 1, length(d) - 1)", 10, kind, key, back)
-        out = _let("x", body, f"concat(x, (10 - {_check_sum('x', 0)} % 10) % 10)")
-        valid = f"{_check_sum('d', 1)} % 10 = 0"
-        return _let("d", _digits("m"), f"if({valid}, {_refill('m', out, '[0-9]')}, null)")
     # The country code of a phone number stays.
     code = "regexp_extract(m, '^([+][0-9]{1,3}(?=[ (-])|[+][0-9]{2})?', 0)" if kind == "phone" else "''"
     rest = _let("r", "substr(m, 1 + length(k))", _refill("r", _symbols(_digits("r"), 10, kind, key, back), "[0-9]"))
@@ -133,20 +166,27 @@ def pseudonymized(column: str, key: str, back: bool = False, month_first: bool =
     ``back`` turns pseudonyms made with the same key into the values again.
     Numbers that fail their check (card numbers with a wrong check digit,
     impossible dates, octets above 255) stay as they are and do not count. A
-    NULL text stays NULL and has no values.
+    NULL text stays NULL and has no values. Between other groups of digits a card is told by its check
+    digit alone, so one in ten groupings may be taken for another one there,
+    and ``back`` can then miss the value.
     """
     text, any_kind = f"`{column}`", _text("|".join(KINDS.values()))
     slashed = "MM/dd/yyyy" if month_first else "dd/MM/yyyy"
-    kind = " ".join(f"when m rlike {_text('^(?:' + look + ')$')} then '{name}'" for name, look in KINDS.items())
-    new = " ".join(f"when '{name}' then {_pseudonym(name, key, back, slashed)}" for name in KINDS)
+    kind = " ".join(f"when m rlike {_text('^(?:' + look + ')$')} then '{name}'"
+                    for name, look in KINDS.items() if name != "card")
+    # In pieces, every second one a pseudonym.
+    pieces = "if(v is null, null, array('', v))"
+    new = " ".join(f"when '{name}' then {_let('v', _pseudonym(name, key, back, slashed), pieces)}"
+                   for name in KINDS if name != "card")
     # Most texts have no digit and no @, and need no closer look.
     found = f"if({text} rlike '[0-9@]', regexp_extract_all({text}, {any_kind}, 0), array())"
     values = (f"transform({found}, m -> "
-              f"{_let('kind', f'case {kind} end', f'named_struct({_text("kind")}, kind, {_text("old")}, m, '
-                                                  f'{_text("new")}, case kind {new} end)')})")
+              f"{_let('kind', f"case {kind} else 'card' end", f'named_struct({_text("kind")}, kind, {_text("old")}, m, '
+                                                  f'{_text("new")}, case kind {new} else {_card_pieces(key, back)} end)')})")
     joined = (f"if(size(values) = 0, {text}, array_join(zip_with(split({text}, {any_kind}, -1), values, "
-              "(plain, v) -> concat(plain, coalesce(v.new, v.old, ''))), ''))")
-    counts = ", ".join(f"'{name}', size(filter(values, v -> v.kind = '{name}' and v.new is not null))"
+              "(plain, v) -> concat(plain, coalesce(array_join(v.new, ''), v.old, ''))), ''))")
+    counts = ", ".join(f"'{name}', aggregate(filter(values, v -> v.kind = '{name}' and v.new is not null), 0, "
+                       "(n, v) -> n + cast(size(v.new) div 2 as int))"
                        for name in KINDS)
     made = _let("values", f"coalesce({values}, array())", f"named_struct('text', {joined}, 'found', named_struct({counts}))")
     return F.expr(made)

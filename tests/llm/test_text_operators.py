@@ -126,6 +126,22 @@ def test_pseudonyms_keep_format_links_and_can_be_undone(spark):
     assert sum(rows[-2].found) == len(values)
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # Well-known trial card numbers, in invented surroundings.
+    card, grouped = "4111111111111111", "4111 1111 1111 1111"
+    around = ["{} 12/27", "{} 123", "no 5 {}", "12 2027 05 {}", "{} 555 123 4567", "{} 27/12/2027", "{} 9th", "7 {} 12-27 123"]
+    texts = [text.format(value) for text in around for value in (card, grouped)] + [f"{grouped} 123 5500 0000 0000 0004"]
+    made = (documents(spark, list(enumerate(texts))).select("doc_id", "text", pseudonymized("text", "k").alias("made"))
+            .select("doc_id", "text", "made.found", F.col("made.text").alias("new"))
+            .withColumn("back", pseudonymized("new", "k", back=True).getField("text")).orderBy("doc_id").collect())
+    for row in made:
+        assert card not in row.new.replace(" ", "") and row.back == row.text, row
+        assert row.found.card == 1 + ("5500" in row.text), row
+    assert made[0].new.endswith(" 12/27") and made[4].new.startswith("no 5 ")
+    assert made[8].found.phone == made[9].found.phone == made[10].found.date == made[11].found.date == 1
+    assert "5500 0000 0000 0004" not in made[-1].new
+
+
 def test_toxic_documents_kept_apart_are_found(spark):
     store = data_dir("sf0.1")
     labels = spark.read.parquet(store + "/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
