@@ -39,8 +39,11 @@ KINDS["card"] = _EDGE + rf"(?=[0-9](?:[ -]?[0-9]){{12}}){_GROUP}(?:(?:-| (?!{_OT
 _PRINTED = "^[ -]?(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$"
 _GROUPED = "^[ -]?[0-9]{4,}(?:[ -][0-9]{3,})*$"
 
-# Dates of these days, counted from the first, are permuted among themselves.
-FIRST_DAY, DAYS = "1900-01-01", (250, 292)
+# Dates of these months, counted from the first, are permuted: those up to the
+# 12th day of a month among themselves, and the later ones. So a date that can
+# be read in one order only has a pseudonym that can be read in that order only.
+FIRST_DAY, MONTHS = "1900-01-01", 2472
+EARLY, LATE = (206, 144), (211, 216)
 
 _LETTERS, _BASE_26 = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
 
@@ -106,6 +109,24 @@ def _check_sum(digits: str, doubled: int) -> str:
             "cast(d as int) * 2 - if(d > '4', 9, 0), cast(d as int))), 0, (x, y) -> x + y)")
 
 
+def _moved_date(key: str, back: bool) -> str:
+    """SQL for the pseudonym of the date ``day`` in the month number ``month``."""
+    def moved(number: str, sizes: tuple[int, int], label: str) -> str:
+        halves = _feistel(f"n div {sizes[1]}L", f"n % {sizes[1]}L", f"{sizes[0]}L", f"{sizes[1]}L", label, key, back)
+        return _let("n", f"cast({number} as bigint)", _let("p", halves, f"cast(p.a * {sizes[1]} + p.b as int)"))
+
+    early = _let("e", moved("month * 12 + day(day) - 1", EARLY, "early date"),
+                 f"date_add(add_months(date'{FIRST_DAY}', cast(e div 12 as int)), e % 12)")
+    # Late days are numbered without the early ones; the month of a number is known to within one.
+    share = f"{LATE[0] * LATE[1] / MONTHS}D"
+    dates = (f"transform(sequence(-1, 1), near -> {_let('k', f'cast(floor(l / {share}) as int) + near', _let(
+        'made', f"date_add(date'{FIRST_DAY}', l + 12 * (k + 1))",
+        'if(day(made) > 12 and (year(made) - 1900) * 12 + month(made) - 1 = k, made, null)'))})")
+    late = _let("l", moved(f"datediff(day, date'{FIRST_DAY}') - 12 * (month + 1)", LATE, "late date"),
+                f"array_max({dates})")
+    return f"if(day(day) > 12, {late}, {early})"
+
+
 def _card_pieces(key: str, back: bool) -> str:
     """SQL for the row of digit groups ``m`` cut at its card numbers, which are replaced; NULL if it has none.
 
@@ -149,11 +170,12 @@ def _pseudonym(kind: str, key: str, back: bool, slashed: str) -> str:
         out = _let("p", moved, "concat_ws('.', p.a div 256, p.a % 256, p.b div 256, p.b % 256)")
         return _let("o", octets, f"if(array_max(o) < 256, {out}, null)")
     if kind == "date":
-        form = f"case when m like '____-%' then 'yyyy-MM-dd' when m like '%/%' then '{slashed}' else 'dd.MM.yyyy' end"
-        moved = _feistel(f"day div {DAYS[1]}L", f"day % {DAYS[1]}L", f"{DAYS[0]}L", f"{DAYS[1]}L", kind, key, back)
-        out = _let("p", moved, f"date_add(date'{FIRST_DAY}', cast(p.a * {DAYS[1]} + p.b as int))")
-        day = f"cast(datediff(try_to_date(m, {form}), date'{FIRST_DAY}') as bigint)"
-        return _let("day", day, f"if(day between 0 and {DAYS[0] * DAYS[1] - 1}, date_format({out}, {form}), null)")
+        other = "dd/MM/yyyy" if slashed == "MM/dd/yyyy" else "MM/dd/yyyy"
+        form = (f"case when m like '____-%' then 'yyyy-MM-dd' when m not like '%/%' then 'dd.MM.yyyy' "
+                f"when try_to_date(m, '{slashed}') is null then '{other}' else '{slashed}' end")
+        return _let("form", form, _let("day", "try_to_date(m, form)", _let(
+            "month", "(year(day) - 1900) * 12 + month(day) - 1",
+            f"if(month between 0 and {MONTHS - 1}, date_format({_moved_date(key, back)}, form), null)")))
     # The country code of a phone number stays.
     code = "regexp_extract(m, '^([+][0-9]{1,3}(?=[ (-])|[+][0-9]{2})?', 0)" if kind == "phone" else "''"
     rest = _let("r", "substr(m, 1 + length(k))", _refill("r", _symbols(_digits("r"), 10, kind, key, back), "[0-9]"))
@@ -166,7 +188,9 @@ def pseudonymized(column: str, key: str, back: bool = False, month_first: bool =
     ``back`` turns pseudonyms made with the same key into the values again.
     Numbers that fail their check (card numbers with a wrong check digit,
     impossible dates, octets above 255) stay as they are and do not count. A
-    NULL text stays NULL and has no values. Between other groups of digits a card is told by its check
+    NULL text stays NULL and has no values. Dates with slashes are read day
+    first, or month first with ``month_first``, and in the other order if that
+    gives no date. Between other groups of digits a card is told by its check
     digit alone, so one in ten groupings may be taken for another one there,
     and ``back`` can then miss the value.
     """

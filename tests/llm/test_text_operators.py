@@ -142,6 +142,18 @@ def test_cards_next_to_other_numbers_are_replaced(spark):
     assert "5500 0000 0000 0004" not in made[-1].new
 
 
+def test_dates_with_slashes_are_read_in_either_order(spark):
+    days = spark.range(75240).selectExpr("date_add(date'1900-01-01', cast(id as int)) as day")
+    dates = days.selectExpr("date_format(day, 'MM/dd/yyyy') as us", "date_format(day, 'yyyy-MM-dd') as iso", "day(day) as d")
+    made = (dates.select("*", pseudonymized("us", "k").alias("made"), pseudonymized("iso", "k").getField("text").alias("same"))
+            .select("*", F.col("made.text").alias("new"))
+            .withColumn("back", pseudonymized("new", "k", back=True).getField("text")))
+    assert made.where("made.found.date <> 1 or back <> us").count() == 0
+    assert made.select("new").distinct().count() == made.select("same").distinct().count() == 75240
+    late = made.where("d > 12").selectExpr("to_date(new, 'MM/dd/yyyy') = to_date(same) as linked")
+    assert late.where("not linked").count() == 0 < late.count()
+
+
 def test_toxic_documents_kept_apart_are_found(spark):
     store = data_dir("sf0.1")
     labels = spark.read.parquet(store + "/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
