@@ -6,9 +6,11 @@ consistent weighted sampling picks runs such that two documents pick the same
 one with a probability equal to their weighted Jaccard similarity. Documents
 that agree on a whole band of picks are compared exactly.
 
-In a band's bucket each document is compared with the bucket's smallest id, not
-with all others; buckets whose documents did not all end up in one group are
-tried again with other partners until a round finds nothing new.
+In a band's bucket all documents are first compared with the one of the smallest
+id, which mostly puts them into one group. Buckets with several groups go on with
+more and more partners. A partner that was compared with its bucket leaves it,
+until one group is left, so that any two documents of a bucket are either
+compared or known to be in one group.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ BANDS, PICKS = 16, 5
 # document's edits are rare runs, so a larger share would part true copies.
 RARITY = 0.25
 
+# How many times more partners a bucket gets in each round.
+MORE_PARTNERS = 4
+
 # Counters of the table of document frequencies; its parts when summed.
 COUNTERS, PARTS = 1 << 20, 64
 
@@ -143,22 +148,22 @@ def _sampler(model: Broadcast) -> Sampler:
     return once_per_process(model, lambda state: Sampler(state["weights"]))
 
 
-def _partners(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Pairs (a, b) to compare: documents of a bucket and those at its ends that are in other groups.
-
-    The first time every document is alone, and the smallest of each bucket
-    is the only partner.
-    """
+def _mixed(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Rows (bucket, group, id) of the buckets (bucket, id) that hold several groups."""
     if groups is None:
-        low = buckets.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-        return buckets.join(low, "bucket").where("id > b").select(F.col("id").alias("a"), "b").distinct()
-    placed = (buckets.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
-              .select("bucket", F.struct(F.coalesce("component", "id").alias("group"), "id").alias("doc")))
-    ends = (placed.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-            .where("low.group < high.group"))
-    return (placed.join(ends, "bucket").select("doc", F.explode(F.array("low", "high")).alias("end"))
-            .where("doc.group <> end.group")
-            .select(F.greatest("doc.id", "end.id").alias("a"), F.least("doc.id", "end.id").alias("b")).distinct())
+        placed = buckets.select("bucket", F.col("id").alias("group"), "id")
+    else:
+        placed = (buckets.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
+                  .select("bucket", F.coalesce("component", "id").alias("group"), "id"))
+    several = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return placed.join(several.select("bucket"), "bucket")
+
+
+def _partners(mixed: DataFrame, most: int) -> DataFrame:
+    """Documents (bucket, group, id) to compare with their bucket: up to ``most`` by group, and as many by id."""
+    slot = F.explode(F.array(F.pmod(F.xxhash64("group"), F.lit(most)), most + F.pmod(F.xxhash64("id"), F.lit(most))))
+    return (mixed.withColumn("slot", slot).groupBy("bucket", "slot").agg(F.min(F.struct("group", "id")).alias("doc"))
+            .select("bucket", "doc.*").distinct())
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, model: Broadcast) -> DataFrame:
@@ -206,13 +211,23 @@ def near_copies(docs: DataFrame) -> DataFrame:
     first = signed.groupBy("content").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = stored(first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket")), "buckets")
 
-    links, groups = None, None
+    links, groups, compared, most = None, None, None, 1
     while True:
-        found = stored(_similar(stored(_partners(buckets, groups), "pairs"), docs, model), "similar")
-        if found.isEmpty():
+        mixed = stored(_mixed(buckets, groups), "mixed-buckets")
+        if mixed.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        groups = connected(links)
+        partners = stored(_partners(mixed, most), "partners")
+        pairs = (mixed.join(partners.select("bucket", F.col("group").alias("other"), F.col("id").alias("partner")), "bucket")
+                 .where("group <> other")
+                 .select(F.greatest("id", "partner").alias("a"), F.least("id", "partner").alias("b")).distinct())
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = pairs if compared is None else compared.union(pairs)
+        found = stored(_similar(pairs, docs, model), "similar")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected(links)
+        buckets = mixed.join(partners, ["bucket", "id"], "left_anti").select("bucket", "id")
+        most *= MORE_PARTNERS
     own = signed.join(first.select("content", "first"), "content").select("doc_id", "first")
     if groups is not None:
         own = (own.join(groups, F.col("first") == F.col("id"), "left")

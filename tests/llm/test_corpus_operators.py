@@ -15,7 +15,7 @@ from support_data import data_dir
 import corpus_pipeline
 from carelake.llm.columns import stored
 from carelake.llm.contamination import contamination, fingerprints
-from carelake.llm.copies import near_copies
+from carelake.llm.copies import SIMILAR, Sampler, near_copies, rarity
 from carelake.llm.frequencies import WordFrequencies
 from carelake.llm.groups import connected
 from carelake.llm.lines import dedup_lines
@@ -118,6 +118,24 @@ def test_near_copies_share_a_group(spark):
     assert near_copies(documents(spark, [])).count() == 0
 
 
+def test_copies_among_many_texts_of_one_template_are_found(spark):
+    draw, template, texts = random.Random(4), prose(50, 600, 5000), []
+    for pair in range(250):
+        places = draw.sample(range(5, 595, 6), 15)  # two texts share some of their edits, others share none
+        for own in (places[:9], places[:3] + places[9:]):
+            words = list(template)
+            for place in own:
+                words[place] = f"edit{pair}x{place}"
+            texts.append(" ".join(words))
+    docs = documents(spark, list(enumerate(texts)))
+    sampler, content = Sampler(rarity(docs)), [text.encode() for text in texts]
+    alike = [i for i, s in enumerate(sampler.similarity(content[::2], content[1::2])) if s >= SIMILAR]
+    apart = sampler.similarity(content[:-2:2], content[2::2])
+    assert len(alike) > 200 and max(apart) < SIMILAR
+    group = {row.doc_id: row.group for row in near_copies(docs).collect()}
+    assert sum(group[2 * i] == group[2 * i + 1] for i in alike) >= 0.98 * len(alike)
+
+
 def test_chains_of_links_are_one_group(spark):
     links = [(i, i + 1) for i in range(60)] + [(200, 100), (300, 200), (5, 5), (400, 300), (400, 100)]
     found = dict(map(tuple, connected(spark.createDataFrame(links, "a long, b long")).collect()))
