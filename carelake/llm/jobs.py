@@ -10,6 +10,7 @@ from carelake.llm.columns import fold_of, hex_digest
 from carelake.llm.contamination import contamination
 from carelake.llm.copies import near_copies
 from carelake.llm.frequencies import WordFrequencies
+from carelake.llm.identical import identical_texts
 from carelake.llm.language import LanguageId
 from carelake.llm.lines import dedup_lines
 from carelake.llm.pseudonyms import pseudonymized
@@ -78,6 +79,12 @@ def near_copy_groups(spark: SparkSession, store: str) -> DataFrame:
     return found.select("doc_id", "group", (F.col("doc_id") == F.col("group")).alias("kept"))
 
 
+def identical_text_groups(spark: SparkSession, store: str) -> DataFrame:
+    """Every document with its group of equal texts, and whether it is the one to keep."""
+    found = identical_texts(read_table(spark, store, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def pseudonymized_documents(spark: SparkSession, store: str) -> DataFrame:
     """Every document with its personal data replaced by linkable pseudonyms, and how many values it had."""
     key = spark.conf.get(PSEUDONYM_KEY, "trial key")
