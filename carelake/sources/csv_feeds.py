@@ -1,8 +1,7 @@
 """Reading the five delivered CSV feeds with the store's typing rules.
 
-A feed file is headered CSV.  Columns are matched by header name (Spark
-binds an explicit schema by position, so the file is read as text and
-columns are picked by name).  Typing follows the declared table schema:
+A feed is one headered CSV file or a folder of them.  Columns are matched by
+the header of each file.  Typing follows the declared table schema:
 
 * text keeps its exact content; an empty field is '' (not NULL);
 * a boolean is true only for trimmed, lower-cased 'true', '1' or 'yes';
@@ -22,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.schemas import RAW_TABLES, TABLE_SCHEMAS
-from carelake.sources.feed import NULL_TEXT, TRUE_WORDS
+from carelake.schemas import RAW_TABLES, TABLE_KEYS, TABLE_SCHEMAS
+from carelake.sources.feed import TRUE_WORDS
+from carelake.sources.headed_text import by_header, named, read_text_lines
 
 # Values for columns a feed file does not carry.
 ABSENT_DEFAULTS = {
@@ -33,42 +33,22 @@ ABSENT_DEFAULTS = {
 }
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A headered CSV file (or folder) with every field as text."""
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-                 .option("inferSchema", False).option("nullValue", NULL_TEXT).option("emptyValue", "")
-                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                 .csv(path))
-
-
-def _typed(col: str, dtype: T.DataType) -> Column:
-    c = F.col(f"`{col}`")
-    if isinstance(dtype, T.StringType):
-        return F.coalesce(c, F.lit(""))
-    if isinstance(dtype, T.BooleanType):
-        return F.coalesce(F.lower(F.trim(c)).isin(*TRUE_WORDS), F.lit(False))
-    return F.nullif(F.trim(c), F.lit("")).cast(dtype)
-
-
-def cast_feed(text: DataFrame, table: str) -> DataFrame:
-    """Type a text feed of ``table`` by header name; absent columns get their defaults."""
-    schema = TABLE_SCHEMAS[table]
-    present = set(text.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name == "loaded_at":
-            continue
-        if field.name in present:
-            cols.append(_typed(field.name, field.dataType).alias(field.name))
-        else:
-            default = F.lit(ABSENT_DEFAULTS.get(field.name))
-            cols.append(default.cast(field.dataType).alias(field.name))
-    return text.select(*cols)
+def _typed(field: T.StructField) -> Column:
+    text = named(field.name)
+    if isinstance(field.dataType, T.StringType):
+        value = F.coalesce(text, F.lit(""))
+    elif isinstance(field.dataType, T.BooleanType):
+        value = F.coalesce(F.lower(F.trim(text)).isin(*TRUE_WORDS), F.lit(False))
+    else:
+        value = F.nullif(F.trim(text), F.lit("")).cast(field.dataType)
+    default = F.lit(ABSENT_DEFAULTS.get(field.name)).cast(field.dataType)
+    return F.when(F.array_contains("names", field.name), value).otherwise(default).alias(field.name)
 
 
 def read_csv_feed(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
-    """Read and type one delivered feed of a raw table."""
-    return cast_feed(read_csv_text(spark, path, multi_line), table)
+    """Read and type one delivered feed of a raw table: a file, or a folder of files with their own headers."""
+    lines = by_header(read_text_lines(spark, path, multi_line), [TABLE_KEYS[table]])
+    return lines.select(*(_typed(field) for field in TABLE_SCHEMAS[table].fields if field.name != "loaded_at"))
 
 
 def read_csv_feeds(spark: SparkSession, folder: str, multi_line: bool = False) -> dict[str, DataFrame]:

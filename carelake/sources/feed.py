@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.schemas import FEED_COLUMNS
+from carelake.sources.headed_text import by_header, named, read_text_lines
 
 # Spellings of a true readmission flag after trimming and lower-casing.
 TRUE_WORDS = ("true", "1", "yes")
@@ -28,12 +29,6 @@ TYPED_COLUMNS = {
     "icu_hours": "int",
 }
 
-# Text that marks NULL in feed files; it never occurs in real fields.
-NULL_TEXT = "\\N"
-
-# Column that keeps lines which do not have the header's number of fields.
-BAD_LINE = "_whole_line"
-
 LINE_KEYS = ["file_name", "line_no"]
 # Order in which lines win for the same admission: latest arrival, then file, then line.
 PRECEDENCE = ["arrived_at", "file_name", "line_no"]
@@ -88,41 +83,22 @@ def latest_line_per_admission(typed: DataFrame) -> DataFrame:
                  .select("admission_id", *[F.col(f"w.{c}").alias(c) for c in values + PRECEDENCE]))
 
 
-def whole_line_fields(columns: list[str], wanted: list[str]) -> list[Column]:
-    """Fields of a CSV line read as text: '' where the line leaves one empty, NULL where it ends before it.
-
-    Spark reads both as NULL, but keeps lines with missing fields in
-    ``BAD_LINE``; how many fields such a line has is counted there.
-    """
-    given = F.regexp_count(F.regexp_replace(BAD_LINE, '"([^"]|"")*"', ""), F.lit(",")) + 1
-    return [F.coalesce(F.col(c).cast("string"), F.when(F.col(BAD_LINE).isNull() | (given > columns.index(c)), ""))
-            .alias(c) for c in wanted]
+def feed_file_name(path: str) -> Column:
+    """Name of the file at a path; a folder ``file_name=<name>`` names the files in it."""
+    folder = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
+    return F.coalesce(F.nullif(folder, F.lit("")), F.url_decode(F.element_at(F.split(path, "/"), -1)))
 
 
-def feed_file_name() -> Column:
-    """Name of the file a line comes from; a folder ``file_name=<name>`` names the files in it."""
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
-    return F.coalesce(F.nullif(folder, F.lit("")), F.col("_metadata.file_name"))
+def feed_fields(lines: DataFrame) -> DataFrame:
+    """Lines of feed files as text fields, with their file, its arrival and where they stand in it."""
+    return by_header(lines, FEED_COLUMNS).select(
+        feed_file_name("file_path").alias("file_name"), "arrived_at", "block", "row",
+        *(named(c).alias(c) for c in FEED_COLUMNS))
 
 
 def read_feed_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read headered feed CSV files as text, matching columns by header name.
+    """Read headered feed files as text, each by its own header (see ``carelake.sources.headed_text``).
 
-    An empty field is '', quoted or not; fields that a short line lacks are
-    NULL.  Adds ``file_name`` and ``arrived_at`` (the file's modification
-    time).
+    Adds ``file_name`` and ``arrived_at`` (the file's modification time).
     """
-    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-              .option("nullValue", NULL_TEXT).option("emptyValue", "")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_LINE)
-              .option("recursiveFileLookup", True))
-    columns = reader.csv(path).columns
-    missing = [c for c in FEED_COLUMNS if c not in columns]
-    if missing:
-        raise ValueError(f"feed files at {path} lack columns {missing}")
-    text = reader.schema(", ".join(f"`{c}` string" for c in [*columns, BAD_LINE])).csv(path)
-    return text.select(
-        feed_file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        *whole_line_fields(columns, FEED_COLUMNS))
+    return feed_fields(read_text_lines(spark, path, multi_line)).drop("block", "row")

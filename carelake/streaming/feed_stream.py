@@ -1,23 +1,21 @@
 """Streaming loads of the admissions feed.
 
-Feed files land in a folder as headered CSV (all fields text).  The file
-source reads them with a declared schema and ``enforceSchema=False``, so a
-file whose header does not name the schema's columns is rejected rather than
-bound by position.  ``file_name`` comes from a ``file_name=<name>`` folder
-when the landing zone is laid out that way, else from the file itself;
-``arrived_at`` is the file's modification time.  The source's checkpoint
-records which files were consumed, so a restarted query continues where it
-stopped and never applies a file twice.
+Feed files land in a folder as headered text and are read by their own headers
+(see ``carelake.sources.headed_text``); a file that lacks a column stops the
+stream.  ``file_name`` comes from a ``file_name=<name>`` folder when the landing
+zone is laid out that way, else from the file itself; ``arrived_at`` is the
+file's modification time.  The source's checkpoint records which files were
+consumed, so a restarted query continues where it stopped and never applies a
+file twice.
 
 The upsert and running-count jobs are two chained streams: the first types
 each line and lands it with its position in its file (positions are only
-known inside a micro-batch); the second keeps the newest line per admission
-in Spark's keyed state (``applyInPandasWithState``), so late, repeated or
-out-of-order lines never replace newer ones and a batch only touches the
-admissions it carries.  Results are merged into tables kept as committed
-snapshots (see ``carelake.sources.store``); re-running a batch after a
-failure between the snapshot commit and the stream's own commit gives the
-same content, so the result is exactly-once.
+known inside a micro-batch); the second is a streaming aggregation that keeps
+the newest line per admission, so late, repeated or out-of-order lines never
+replace newer ones.  Each batch hands on the admissions it touched, and their
+rows are replaced in a table partitioned by admission
+(``carelake.sources.keyed_table``).  Re-running a batch after a failure gives
+the same rows, so the result is exactly-once.
 """
 
 from __future__ import annotations
@@ -26,13 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.schemas import ADMISSION_VALUE_COLUMNS, ADMISSIONS, FEED_COLUMNS, FEED_FILE
-from carelake.sources.feed import BAD_LINE, NULL_TEXT, cast_feed_lines, feed_file_name, whole_line_fields
+from carelake.schemas import ADMISSION_VALUE_COLUMNS, ADMISSIONS
+from carelake.sources.feed import cast_feed_lines, feed_fields
+from carelake.sources.headed_text import text_lines
+from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.runlog import utc_now
 from carelake.sources.store import Store
-from carelake.sources.upsert import upsert
-
-LANDING_SCHEMA = T.StructType(FEED_FILE.fields + [T.StructField(BAD_LINE, T.StringType(), True)])
 
 # Spark skips files this much older than the newest one seen; no feed file is ever too old.
 OLDEST_FILE = "36500d"
@@ -49,48 +46,33 @@ _ADMISSION_TYPES = {f.name: f.dataType for f in ADMISSIONS.fields}
 POSITIONED_LINES = T.StructType(
     [T.StructField("admission_id", T.StringType())] + PRECEDENCE_FIELDS
     + [T.StructField(c, _ADMISSION_TYPES[c]) for c in ADMISSION_VALUE_COLUMNS])
-# Per-admission state of the counts stream: the winning line's precedence and group.
-ADMISSION_STATE = ("arrived_at timestamp_ntz, file_name string, block long, pos long, "
-                   "hospital_id string, admit_month_key string, readmitted boolean")
-COUNT_CHANGES = "hospital_id string, admit_month_key string, admissions long, readmissions long"
-# Per-admission state of the upsert stream: the precedence of the line applied last.
-LINE_STATE = T.StructType(PRECEDENCE_FIELDS)
-WINNING_LINES = T.StructType(
-    [T.StructField("admission_id", T.StringType())]
-    + [T.StructField(c, _ADMISSION_TYPES[c]) for c in ADMISSION_VALUE_COLUMNS])
+# What the running counts need of an admission's newest line.
+COUNTED_ADMISSIONS = T.StructType([
+    T.StructField("admission_id", T.StringType()), T.StructField("hospital_id", T.StringType()),
+    T.StructField("admit_month_key", T.StringType()), T.StructField("readmitted", T.BooleanType()),
+    T.StructField("loaded_at", T.TimestampNTZType())])
 
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of feed lines (text fields plus file metadata)."""
-    reader = (spark.readStream.schema(LANDING_SCHEMA)
-              .option("header", True).option("enforceSchema", False)
-              .option("escape", '"').option("nullValue", NULL_TEXT).option("emptyValue", "")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_LINE)
-              .option("maxFileAge", OLDEST_FILE).option("recursiveFileLookup", True))
+    """The landing folder as a stream of text lines with the file each is from."""
+    reader = spark.readStream.option("maxFileAge", OLDEST_FILE).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.csv(landing)
-    return df.select(
-        feed_file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        *whole_line_fields(FEED_FILE.names, FEED_COLUMNS))
+    return text_lines(reader.text(landing))
 
 
-def _numbered(batch: DataFrame) -> DataFrame:
-    """Give each line of a micro-batch a key that orders it within its file.
+def _typed_lines(batch: DataFrame) -> DataFrame:
+    """Typed feed lines of a micro-batch; ``line_no`` orders the lines of a file.
 
     Rows of one file split come out of the scan in file order, so the split's
     start offset plus a per-task increasing id orders a file's lines; the key
     is compared, never counted, so no window has to hold a whole file.
     """
-    pos = F.struct(F.col("_block").alias("block"), F.monotonically_increasing_id().alias("row"))
-    return batch.withColumn("line_no", pos).drop("_block")
+    return cast_feed_lines(feed_fields(batch).withColumn("line_no", F.struct("block", F.col("row").alias("pos"))))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True, mode: str = "append"):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if once:
@@ -98,74 +80,29 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
     return query
 
 
-def _latest_line_fn(value_columns: list[str]):
-    """The per-admission state function of the upsert stream.
-
-    Built inside a factory so Spark ships it by value: executors need no
-    copy of this package to run it.
-    """
-    def latest_line(key, batches, state):
-        """Emit an admission's line when it is newer than the one applied before.
-
-        Runs per admission id inside Spark's state store, so lines that
-        arrive late, twice or out of order never replace a newer one.
-        """
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["arrived_at", "file_name", "block", "pos"]).iloc[-1]
-            prec = (top["arrived_at"].to_pydatetime(), top["file_name"], int(top["block"]), int(top["pos"]))
-            if best is None or prec > best[0]:
-                best = (prec, top)
-        if best is None:
-            return
-        if state.exists and tuple(state.get) >= best[0]:
-            return
-        state.update(best[0])
-        row = best[1]
-        yield pd.DataFrame([[key[0]] + [None if pd.isna(row[c]) else row[c] for c in value_columns]],
-                           columns=["admission_id"] + value_columns)
-
-    return latest_line
-
-
-def upsert_positioned_lines(spark: SparkSession, lines_dir: str, store: Store, checkpoint: str,
-                            once: bool = True):
-    """Second stage of the upsert stream: newest line per admission into the store.
-
-    Only admissions whose line changed in a batch are upserted; new ones get
-    the batch's time as ``loaded_at``.  Re-applying a replayed batch gives
-    the same table, since the upsert of the same lines is idempotent.
-    """
+def newest_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """The newest of all landed lines of each admission, as a stream that updates them."""
     lines = spark.readStream.schema(POSITIONED_LINES).parquet(lines_dir)
-    winners = lines.groupBy("admission_id").applyInPandasWithState(
-        _latest_line_fn(list(ADMISSION_VALUE_COLUMNS)), outputStructType=WINNING_LINES, stateStructType=LINE_STATE,
-        outputMode="append", timeoutConf="NoTimeout")
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert(store.read("admissions"), batch, "admission_id", ADMISSION_VALUE_COLUMNS, utc_now())
-        store.write_snapshot("admissions", merged)
-
-    return _run(winners, fold, checkpoint, once)
+    order = F.struct(*(field.name for field in PRECEDENCE_FIELDS))
+    return (lines.groupBy("admission_id").agg(F.max_by(F.struct(*ADMISSION_VALUE_COLUMNS), order).alias("line"))
+            .select("admission_id", "line.*"))
 
 
-def upsert_feed_stream(spark: SparkSession, landing: str, store: Store, checkpoint: str,
+def upsert_feed_stream(spark: SparkSession, landing: str, admissions: KeyedTable, checkpoint: str,
                        max_files_per_trigger: int | None = None, once: bool = True):
-    """Upsert arriving feed files into the admissions store.
+    """Upsert arriving feed files into the admissions table.
 
-    Two chained streams: positioned lines (``position_feed_lines``), then the
-    newest line per admission kept in keyed state and upserted
-    (``upsert_positioned_lines``).  The winner per admission is the latest
-    by (arrived_at, file_name, position in the file) whatever the batch it
-    arrives in.  Returns both queries.
+    The winner per admission is the latest by (arrived_at, file_name, position
+    in the file) whatever the batch it arrives in; new admissions get the
+    batch's time as ``loaded_at``.  Returns both queries.
     """
     lines_dir = f"{checkpoint}/positioned_lines"
     first = position_feed_lines(spark, landing, lines_dir, f"{checkpoint}/lines", max_files_per_trigger, once)
-    second = upsert_positioned_lines(spark, lines_dir, store, f"{checkpoint}/upsert", once)
-    return first, second
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        admissions.upsert(batch, utc_now())
+
+    return first, _run(newest_lines(spark, lines_dir), fold, f"{checkpoint}/upsert", once, "update")
 
 
 def position_feed_lines(spark: SparkSession, landing: str, lines_dir: str, checkpoint: str,
@@ -178,103 +115,36 @@ def position_feed_lines(spark: SparkSession, landing: str, lines_dir: str, check
     Lines without an admission id cannot be keyed and are left out.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = cast_feed_lines(_numbered(batch))
-        out = typed.filter("admission_id IS NOT NULL").select(
-            "admission_id", "arrived_at", "file_name", F.col("line_no.block").alias("block"),
-            F.col("line_no.row").alias("pos"), *ADMISSION_VALUE_COLUMNS)
+        out = _typed_lines(batch).filter("admission_id IS NOT NULL").select(
+            "admission_id", "arrived_at", "file_name", "line_no.block", "line_no.pos", *ADMISSION_VALUE_COLUMNS)
         out.write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id:010d}")
 
     return _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint, once)
 
 
-def _track_admission_fn():
-    """The per-admission state function of the counts stream (shipped by value)."""
-    def track_admission(key, batches, state):
-        """Keep the latest line of one admission; emit count changes when it moves.
-
-        A newer line than the stored one retracts the stored line's
-        (hospital, month) and adds its own; an older or equal line changes
-        nothing, so repeats, copies and files arriving out of order are
-        absorbed.
-        """
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["arrived_at", "file_name", "block", "pos"]).iloc[-1]
-            cand = (top["arrived_at"].to_pydatetime(), top["file_name"], int(top["block"]), int(top["pos"]),
-                    top["hospital_id"], top["admit_month_key"], bool(top["readmitted"]))
-            if best is None or cand[:4] > best[:4]:
-                best = cand
-        old = tuple(state.get) if state.exists else None
-        if best is None or (old is not None and tuple(old[:4]) >= best[:4]):
-            return
-        rows = []
-        if old is not None:
-            rows.append((old[4], old[5], -1, -int(bool(old[6]))))
-        rows.append((best[4], best[5], 1, int(best[6])))
-        state.update(best)
-        yield pd.DataFrame(rows, columns=["hospital_id", "admit_month_key", "admissions", "readmissions"])
-
-    return track_admission
-
-
-def count_positioned_lines(spark: SparkSession, lines_dir: str, state: Store, checkpoint: str,
-                           once: bool = True):
-    """Second stage: latest line per admission in keyed state, counts folded per batch.
-
-    The state (``applyInPandasWithState``) is checkpointed with the query, so
-    a batch only touches the admissions it carries.  Each batch's count
-    changes are folded into the small counts table; the table records the
-    batch that produced it, so a replayed batch is not folded twice.
-    """
-    lines = spark.readStream.schema(POSITIONED_LINES).parquet(lines_dir).select(
-        "admission_id", "arrived_at", "file_name", "block", "pos", "hospital_id",
-        F.date_format("admit_date", "yyyy-MM").alias("admit_month_key"),
-        F.col("readmitted_30_days").alias("readmitted"))
-    changes = lines.groupBy("admission_id").applyInPandasWithState(
-        _track_admission_fn(), outputStructType=COUNT_CHANGES, stateStructType=ADMISSION_STATE,
-        outputMode="append", timeoutConf="NoTimeout")
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        base = None
-        if state.versions("hospital_month_counts"):
-            current = state.read("hospital_month_counts")
-            if current.agg(F.max("batch_id")).first()[0] >= batch_id:
-                return
-            base = current.drop("batch_id")
-        delta = batch.groupBy("hospital_id", "admit_month_key").agg(
-            F.sum("admissions").alias("admissions"), F.sum("readmissions").alias("readmissions"))
-        merged = delta if base is None else base.unionByName(delta).groupBy("hospital_id", "admit_month_key").agg(
-            F.sum("admissions").alias("admissions"), F.sum("readmissions").alias("readmissions"))
-        # The row without admissions keeps the batch number when no counts are left.
-        mark = spark.createDataFrame([(None, None, 0, 0)], COUNT_CHANGES)
-        state.write_snapshot("hospital_month_counts", merged.filter("admissions <> 0").unionByName(mark)
-                             .withColumn("batch_id", F.lit(batch_id)))
-
-    return _run(changes, fold, checkpoint, once)
-
+def hospital_month_counts(counted: KeyedTable) -> DataFrame:
+    """Admissions and readmissions per hospital and admit month as of the last batch."""
+    return counted.read().groupBy("hospital_id", "admit_month_key").agg(
+        F.count("*").alias("admissions"), F.count_if("readmitted").alias("readmissions"))
 
-def hospital_month_counts(state: Store) -> DataFrame:
-    """The running counts as of the last batch."""
-    return state.read("hospital_month_counts").filter("admissions <> 0").drop("batch_id")
 
-
-def hospital_month_count_stream(spark: SparkSession, landing: str, state: Store, checkpoint: str,
+def hospital_month_count_stream(spark: SparkSession, landing: str, counted: KeyedTable, checkpoint: str,
                                 max_files_per_trigger: int | None = None, once: bool = True):
-    """Keep running admissions per hospital and admit month, absorbing repeats and corrections.
+    """Keep what counts of each admission (``COUNTED_ADMISSIONS``), absorbing repeats and corrections.
 
-    Two chained streams: positioned lines, then keyed state and count
-    changes (see ``position_feed_lines`` and ``count_positioned_lines``).
-    A correction that moves an admission retracts its old group and adds
-    the new one.  Returns the second stage's query.
+    A correction that moves an admission to another hospital or month replaces
+    its row, so both groups change.  Returns both queries.
     """
-    lines_dir = f"{state.root}/positioned_lines"
+    lines_dir = f"{checkpoint}/positioned_lines"
     first = position_feed_lines(spark, landing, lines_dir, f"{checkpoint}/lines", max_files_per_trigger, once)
-    second = count_positioned_lines(spark, lines_dir, state, f"{checkpoint}/counts", once)
-    return first, second
+    newest = newest_lines(spark, lines_dir).select(
+        "admission_id", "hospital_id", F.date_format("admit_date", "yyyy-MM").alias("admit_month_key"),
+        F.col("readmitted_30_days").alias("readmitted"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        counted.upsert(batch, utc_now())
+
+    return first, _run(newest, fold, f"{checkpoint}/counts", once, "update")
 
 
 def late_drop_stream(spark: SparkSession, landing: str, state: Store, checkpoint: str,
@@ -297,7 +167,7 @@ def late_drop_stream(spark: SparkSession, landing: str, state: Store, checkpoint
             seen, last = known.agg(F.max("latest_arrival"), F.max("batch_id")).first()
             if last >= batch_id:
                 return
-        lines = cast_feed_lines(_numbered(batch))
+        lines = _typed_lines(batch)
         files = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
         before = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
         prior = F.greatest(F.max(F.to_date("arrived_at")).over(before), F.lit(seen).cast("date"))

@@ -11,6 +11,7 @@ import pytest
 from carelake.schemas import ADMISSIONS, FEED_COLUMNS
 from carelake.session import shared_dir
 from carelake.sources.feed import read_feed_files
+from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.store import Store
 from carelake.streaming import feed_stream
 
@@ -34,11 +35,11 @@ def line(admission: str, **changed: str) -> list[str]:
 
 @pytest.fixture
 def store(spark):
-    return Store(spark, shared_dir(spark, "plain-files"))
+    return KeyedTable(spark, f"{shared_dir(spark, 'plain-files')}/admissions", ADMISSIONS, "admission_id", parts=4)
 
 
-def admissions(store: Store) -> dict:
-    return {row.admission_id: row for row in store.read("admissions").collect()}
+def admissions(store: KeyedTable) -> dict:
+    return {row.admission_id: row for row in store.read().collect()}
 
 
 def test_plain_files_load_with_empty_text_and_short_lines(spark, store, tmp_path):
@@ -63,12 +64,30 @@ def test_a_wrong_header_is_refused(spark, store, tmp_path):
     deliver(land, "admissions_1.csv", [line("a")], header=[*FEED_COLUMNS[:-1], "something_else"])
     with pytest.raises(Exception, match="(?i)header"):
         feed_stream.upsert_feed_stream(spark, land, store, str(tmp_path / "state"))
-    assert store.read("admissions").schema == ADMISSIONS
+    assert store.read().schema == ADMISSIONS and store.read().isEmpty()
+
+
+def test_every_file_is_read_by_its_own_header(spark, store, tmp_path):
+    land = str(tmp_path / "landing")
+    rows = [line(name, patient_id=f"P{name}", hospital_id=f"H{name}", total_charges="1.50") for name in "abc"]
+    turned = list(reversed(FEED_COLUMNS))
+    deliver(land, "admissions_1.csv", rows[:1])
+    deliver(land, "admissions_2.csv", [rows[1][::-1]], header=turned, days_old=1)
+    deliver(land, "admissions_3.csv", [["new", *rows[2][::-1], "x"]], header=["\ufeffextra", *turned, "note"], days_old=2)
+    batch = {row.admission_id: row for row in read_feed_files(spark, land).collect()}
+    feed_stream.upsert_feed_stream(spark, land, store, str(tmp_path / "state"))
+    for found in (batch, admissions(store)):
+        assert set(found) == set("abc")
+        for name, row in found.items():
+            assert (row.patient_id, row.hospital_id, float(row.total_charges)) == (f"P{name}", f"H{name}", 1.5)
+    deliver(land, "admissions_4.csv", [rows[0][:-1]], header=FEED_COLUMNS[:-1])
+    with pytest.raises(Exception, match="admissions_4.csv lacks icu_hours"):
+        read_feed_files(spark, land).collect()
 
 
 def test_counts_survive_batches_without_keys_and_replays(spark, tmp_path):
     land = str(tmp_path / "landing")
-    state = Store(spark, shared_dir(spark, "counts"))
+    state = KeyedTable(spark, f"{shared_dir(spark, 'counts')}/counted", feed_stream.COUNTED_ADMISSIONS, "admission_id")
     deliver(land, "admissions_1.csv", [[]], days_old=9)
     for step in range(3):
         feed_stream.hospital_month_count_stream(spark, land, state, str(tmp_path / "counts"))
