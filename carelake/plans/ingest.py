@@ -9,9 +9,11 @@ its own snapshot, so tables loaded before a failure stay loaded.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from carelake.schemas import ADMISSION_VALUE_COLUMNS, RAW_TABLES, TABLE_KEYS
 from carelake.sources.feed import cast_feed_lines, latest_line_per_admission
@@ -19,42 +21,67 @@ from carelake.sources.runlog import log_run, utc_now
 from carelake.sources.store import Store
 from carelake.sources.upsert import assert_unique_keys, upsert
 
+LOG = logging.getLogger(__name__)
+
 ADMISSION_LOAD_DAG = "admission_feed_load"
 ALL_FEEDS_DAG = "all_feeds_load"
 
 
 @dataclass
 class LoadResult:
+    """How a load ended. Counts are None for a failed load.
+
+    ``rows_loaded`` counts all lines read and ``left_out`` those without an
+    admission id, copies of a line included; ``inserted`` and ``updated``
+    count admissions.
+    """
+
     status: str
     rows_loaded: int
     error: str | None
     run: DataFrame
+    left_out: int | None = None
+    inserted: int | None = None
+    updated: int | None = None
 
 
-def admissions_after_feed(current: DataFrame, feed_lines: DataFrame, run_time) -> DataFrame:
+def admissions_after_feed(current: DataFrame, feed_lines: DataFrame, run_time,
+                          changes: Observation | None = None) -> DataFrame:
     """The admissions table after applying the feed: winners upserted, nothing deleted."""
     winners = latest_line_per_admission(cast_feed_lines(feed_lines)).select(
         "admission_id", *ADMISSION_VALUE_COLUMNS)
-    return upsert(current, winners, "admission_id", ADMISSION_VALUE_COLUMNS, run_time)
+    return upsert(current, winners, "admission_id", ADMISSION_VALUE_COLUMNS, run_time, changes=changes)
 
 
 def load_admission_feed(store: Store, feed_lines: DataFrame, dag_id: str = ADMISSION_LOAD_DAG) -> LoadResult:
     """Load every feed line into the admissions store and log the run.
 
     A number or date that does not parse fails the whole load: no snapshot
-    is committed, and the run row records the failure.
+    is committed, and the run row records the failure.  What the load read and
+    changed is counted while it is written.
     """
     start = utc_now()
-    rows = 0
+    lines, changes = Observation(), Observation()
+    observed = feed_lines.observe(lines, F.count(F.lit(1)).alias("read"),
+                                  F.count_if(F.col("admission_id").isNull()).alias("left_out"))
     try:
-        rows = feed_lines.count()
-        merged = admissions_after_feed(store.read("admissions"), feed_lines, start)
-        store.write_snapshot("admissions", merged)
-        status, error = "success", None
+        store.write_snapshot("admissions", admissions_after_feed(store.read("admissions"), observed, start, changes))
     except Exception as exc:  # logged, then re-raised by the caller if wanted
-        status, error = "failed", f"{type(exc).__name__}: {exc}"
-    run = log_run(store, dag_id, start, rows, status, error)
-    return LoadResult(status, rows, error, run)
+        error = f"{type(exc).__name__}: {exc}"
+        rows = _lines_of(feed_lines)
+        return LoadResult("failed", rows, error, log_run(store, dag_id, start, rows, "failed", error))
+    counts = lines.get | changes.get
+    LOG.info("%s: %s", dag_id, counts)
+    run = log_run(store, dag_id, start, counts["read"], "success")
+    return LoadResult("success", counts["read"], None, run, *(counts[name] for name in ("left_out", "inserted", "updated")))
+
+
+def _lines_of(feed_lines: DataFrame) -> int:
+    """Lines of a feed whose load failed; 0 if it cannot be read at all."""
+    try:
+        return feed_lines.count()
+    except Exception:
+        return 0
 
 
 def ingest_table(store: Store, name: str, batch: DataFrame, run_time) -> str:

@@ -68,9 +68,6 @@ ADMISSION_FEED = _struct(
     *[(c, S) for c in FEED_COLUMNS],
 )
 
-# A feed file's own content: a header line naming the text fields.
-FEED_FILE = _struct(*[(c, S) for c in FEED_COLUMNS])
-
 TABLE_SCHEMAS = {
     "hospitals": HOSPITALS,
     "patients": PATIENTS,

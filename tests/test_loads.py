@@ -66,23 +66,25 @@ def _store_with_seed(spark, tmp_path):
 def test_feed_load_is_idempotent_and_logged(spark, tmp_path):
     store = _store_with_seed(spark, tmp_path)
     feed = spark.createDataFrame([_line("f1", 2, "a", charges="5"), _line("f2", 2, "a", charges="6",
-                                  arrived=T0 + dt.timedelta(days=1)), _line("f1", 3, "z")], ADMISSION_FEED)
+                                  arrived=T0 + dt.timedelta(days=1)), _line("f1", 3, "z"),
+                                  _line("f1", 4, None), _line("f1", 5, "")], ADMISSION_FEED)
     first = ingest.load_admission_feed(store, feed)
-    assert first.status == "success" and first.rows_loaded == 3
+    assert (first.status, first.rows_loaded, first.left_out, first.inserted, first.updated) == ("success", 5, 1, 2, 1)
     after = {r["admission_id"]: r for r in store.read("admissions").collect()}
     assert after["a"]["total_charges"] == Decimal("6.00") and "z" in after and "b" in after
     second = ingest.load_admission_feed(store, feed)
     again = {r["admission_id"]: tuple(r) for r in store.read("admissions").collect()}
     assert again == {k: tuple(v) for k, v in after.items()}
     runs = store.read("load_runs").orderBy("run_id").collect()
-    assert [r["run_id"] for r in runs] == [7, 8, 9] and second.status == "success"
+    assert [r["run_id"] for r in runs] == [7, 8, 9] and runs[1]["rows_loaded"] == 5
+    assert (second.status, second.inserted, second.updated) == ("success", 0, 3)
 
 
 def test_bad_number_fails_whole_load_and_logs(spark, tmp_path):
     store = _store_with_seed(spark, tmp_path)
     feed = spark.createDataFrame([_line("f1", 2, "a", los="three")], ADMISSION_FEED)
     result = ingest.load_admission_feed(store, feed)
-    assert result.status == "failed" and result.error
+    assert result.status == "failed" and result.error and (result.rows_loaded, result.left_out) == (1, None)
     assert store.versions("admissions") == []
     assert result.run.collect()[0]["status"] == "failed"
 
