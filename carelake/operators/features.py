@@ -185,11 +185,44 @@ def readmission_features(base: DataFrame, dx: DataFrame, same_day: str = "fanout
         rows = _sequenced_prior(with_counts, days)
     else:
         raise ValueError(f"same_day must be 'fanout' or 'sequence', not {same_day!r}")
+    return _scored(rows)
+
+
+def _scored(rows: DataFrame) -> DataFrame:
     complex_discharge, score, tier = _score_sql()
-    out = rows.selectExpr(*PATIENT_ADMISSION_COLUMNS, "comorbidity_count", "prior_admission_count",
-                          f"{complex_discharge} AS complex_discharge",
-                          f"{score} AS readmission_risk_score", f"{tier} AS risk_tier")
-    return out
+    return rows.selectExpr(*PATIENT_ADMISSION_COLUMNS, "comorbidity_count", "prior_admission_count",
+                           f"{complex_discharge} AS complex_discharge",
+                           f"{score} AS readmission_risk_score", f"{tier} AS risk_tier")
+
+
+def features_by_patient(stays: DataFrame, pat: DataFrame, hosp: DataFrame, dx: DataFrame) -> DataFrame:
+    """``readmission_features`` of cleaned tables in buckets of patients; every row has a patient_id.
+
+    ``dx`` has that of each diagnosis's admission.  Every join and count goes by
+    the patient first, so Spark reads the buckets side by side and shuffles
+    none of them (see ``carelake.plans.patient_buckets``).
+    """
+    a = stays.drop("loaded_at").withColumnsRenamed({"patient_id": "adm_patient_id", "hospital_id": "adm_hospital_id"})
+    p = pat.selectExpr("patient_id", "age", "age_group", "gender", "race", "insurance_type",
+                       "medicare_eligible", "state AS patient_state")
+    counts = dx.groupBy("patient_id", "admission_id").agg(F.count(F.lit(1)).alias("comorbidities")).selectExpr(
+        "patient_id AS dx_patient_id", "admission_id AS dx_admission_id", "comorbidities")
+    days = daily_admission_counts(stays).selectExpr(
+        "patient_id AS day_patient_id", "admit_date AS day", "same_day", "earlier")
+    h = hosp.selectExpr("hospital_id", "hospital_name", "state AS hospital_state", "hospital_type",
+                        "hospital_size", "teaching_flag", "bed_count")
+    own = F.col("adm_patient_id")
+    rows = (a.join(p, own == F.col("patient_id"), "left")
+            .join(counts, (own == F.col("dx_patient_id")) & (F.col("admission_id") == F.col("dx_admission_id")), "left")
+            .join(days, (own == F.col("day_patient_id")) & (F.col("admit_date") == F.col("day")), "left")
+            .join(h, F.col("adm_hospital_id") == F.col("hospital_id"), "left"))
+    # An unknown patient has no history: one row with no earlier admissions.
+    first = "CASE WHEN patient_id IS NULL THEN 0L ELSE earlier END"
+    last = "CASE WHEN patient_id IS NULL THEN 0L ELSE earlier + same_day - 1 END"
+    with_history = rows.selectExpr(
+        *PATIENT_ADMISSION_COLUMNS, "coalesce(comorbidities, 0L) AS comorbidity_count",
+        f"explode(sequence({first}, {last})) AS prior_admission_count")
+    return _scored(with_history)
 
 
 def features_from_raw(adm_raw: DataFrame, pat_raw: DataFrame, hosp_raw: DataFrame, dx_raw: DataFrame,

@@ -45,30 +45,81 @@ READMISSION_MEASURES = (
 )
 
 
-def hospital_quarter_summary(features: DataFrame) -> DataFrame:
-    """Per hospital, year and quarter: volumes, rates, means and tier counts.
-
-    Also carries the counts needed for the national baselines (flags in the
-    baseline month, flags overall), so the baseline is derived from this
-    small aggregate instead of a second pass over the features.
-    """
-    in_month = f"admit_month = {BASELINE_MONTH}"
-    return features.groupBy(*HOSPITAL_QUARTER_KEYS).agg(*_e(
-        *READMISSION_MEASURES,
-        f"{exact_mean_sql('los_days', 2, 'decimal(10,2)')} AS avg_los_days",
-        f"{exact_mean_sql('total_charges', 2, 'decimal(14,2)')} AS avg_charges",
-        f"{exact_mean_sql('readmission_risk_score', 2, 'decimal(6,2)')} AS avg_risk_score",
-        "count_if(risk_tier = 'High') AS high_risk_patients",
-        "count_if(risk_tier = 'Medium') AS medium_risk_patients",
-        "count_if(risk_tier = 'Low') AS low_risk_patients",
-        f"{exact_mean_sql('comorbidity_count', 2, 'decimal(8,2)')} AS avg_comorbidities",
-        f"{flag_count_sql('had_icu_stay')} AS icu_admissions",
-        f"{exact_mean_sql('icu_hours', 1, 'decimal(8,1)', where='had_icu_stay')} AS avg_icu_hours",
-        f"sum(CASE WHEN {in_month} THEN CAST(readmitted_30_days AS INT) END) AS _month_hits",
-        f"count(CASE WHEN {in_month} THEN readmitted_30_days END) AS _month_flags",
-        "sum(CAST(readmitted_30_days AS INT)) AS _hits",
-        "count(readmitted_30_days) AS _flags",
-    ))
+def _given(x: str) -> str:
+    return f"CAST({x} IS NOT NULL AS INT)"
+
+
+_IN_MONTH = f"CASE WHEN admit_month = {BASELINE_MONTH} THEN {{}} END"
+_ICU_HOURS = "CASE WHEN had_icu_stay THEN icu_hours END"
+
+# What the readmission mart adds up per hospital and quarter: the type of each
+# sum and what an admission contributes.  ``_n`` counts the values of a mean.
+QUARTER_SUMS = {
+    "admissions": ("bigint", "1"),
+    "hits": ("bigint", "CAST(readmitted_30_days AS INT)"),
+    "hits_n": ("bigint", _given("readmitted_30_days")),
+    "month_hits": ("bigint", _IN_MONTH.format("CAST(readmitted_30_days AS INT)")),
+    "month_hits_n": ("bigint", _IN_MONTH.format(_given("readmitted_30_days"))),
+    "los_days": ("bigint", "los_days"),
+    "los_days_n": ("bigint", _given("los_days")),
+    "charges": ("decimal(22,2)", "total_charges"),
+    "charges_n": ("bigint", _given("total_charges")),
+    "score": ("decimal(15,1)", "readmission_risk_score"),
+    "score_n": ("bigint", _given("readmission_risk_score")),
+    "high": ("bigint", "CAST(risk_tier = 'High' AS INT)"),
+    "medium": ("bigint", "CAST(risk_tier = 'Medium' AS INT)"),
+    "low": ("bigint", "CAST(risk_tier = 'Low' AS INT)"),
+    "comorbidities": ("bigint", "comorbidity_count"),
+    "comorbidities_n": ("bigint", _given("comorbidity_count")),
+    "icu_stays": ("bigint", "CAST(had_icu_stay AS INT)"),
+    "icu_stays_n": ("bigint", _given("had_icu_stay")),
+    "icu_hours": ("bigint", _ICU_HOURS),
+    "icu_hours_n": ("bigint", _given(_ICU_HOURS)),
+}
+
+
+def hospital_quarter_sums(features: DataFrame) -> DataFrame:
+    """Per hospital, year and quarter: the sums and counts behind the readmission mart."""
+    return features.groupBy(*HOSPITAL_QUARTER_KEYS).agg(*_e(*(
+        f"CAST(coalesce(sum({x}), 0) AS {kind}) AS {name}" for name, (kind, x) in QUARTER_SUMS.items())))
+
+
+def changed_quarter_sums(sums: DataFrame, gone: DataFrame, come: DataFrame) -> DataFrame:
+    """Sums once some features are gone and others have come; quarters without admissions are dropped."""
+    less = hospital_quarter_sums(gone).selectExpr(*HOSPITAL_QUARTER_KEYS, *(f"-{name} AS {name}" for name in QUARTER_SUMS))
+    return (sums.unionByName(less).unionByName(hospital_quarter_sums(come)).groupBy(*HOSPITAL_QUARTER_KEYS)
+            .agg(*_e(*(f"CAST(sum({name}) AS {kind}) AS {name}" for name, (kind, _) in QUARTER_SUMS.items())))
+            .where("admissions > 0"))
+
+
+def _mean_of(name: str, scale: int, kind: str) -> str:
+    return ratio_sql(name, f"CAST({name}_n AS DECIMAL(19,0))", scale, kind)
+
+
+def readmission_mart(sums: DataFrame, baseline: str = "june") -> DataFrame:
+    """The readmission mart from its sums per hospital and quarter (see ``mart_readmission_analysis``)."""
+    if baseline not in ("june", "year"):
+        raise ValueError(f"baseline must be 'june' or 'year', not {baseline!r}")
+    hits = "month_hits" if baseline == "june" else "hits"
+    # The yearly totals come from a window over the hospital-quarter rows of
+    # the same year, so the features are aggregated once.
+    national = rate_pct_sql(f"sum({hits}) OVER (PARTITION BY admit_year)", f"sum({hits}_n) OVER (PARTITION BY admit_year)")
+    out = sums.selectExpr(
+        *HOSPITAL_QUARTER_KEYS,
+        "admissions AS total_admissions",
+        "CASE WHEN hits_n > 0 THEN hits END AS readmissions",
+        f"{rate_pct_sql('hits', 'hits_n')} AS readmission_rate_pct",
+        f"{_mean_of('los_days', 2, 'decimal(10,2)')} AS avg_los_days",
+        f"{_mean_of('charges', 2, 'decimal(14,2)')} AS avg_charges",
+        f"{_mean_of('score', 2, 'decimal(6,2)')} AS avg_risk_score",
+        "high AS high_risk_patients", "medium AS medium_risk_patients", "low AS low_risk_patients",
+        f"{_mean_of('comorbidities', 2, 'decimal(8,2)')} AS avg_comorbidities",
+        "CASE WHEN icu_stays_n > 0 THEN icu_stays END AS icu_admissions",
+        f"{_mean_of('icu_hours', 1, 'decimal(8,1)')} AS avg_icu_hours",
+        f"{national} AS national_avg_readmission_rate")
+    return out.selectExpr(
+        *READMISSION_MART_COLUMNS[:-1],
+        "CAST(readmission_rate_pct - national_avg_readmission_rate AS DECIMAL(8,2)) AS vs_national_avg")
 
 
 def mart_readmission_analysis(features: DataFrame, baseline: str = "june") -> DataFrame:
@@ -78,22 +129,7 @@ def mart_readmission_analysis(features: DataFrame, baseline: str = "june") -> Da
     of the same year (NULL for a year without June admissions);
     ``baseline='year'`` against the whole year's rate.
     """
-    hs = hospital_quarter_summary(features)
-    if baseline == "june":
-        hits, flags = "_month_hits", "_month_flags"
-    elif baseline == "year":
-        hits, flags = "_hits", "_flags"
-    else:
-        raise ValueError(f"baseline must be 'june' or 'year', not {baseline!r}")
-    # The yearly totals come from a window over the hospital-quarter rows of
-    # the same year, so the features are aggregated once (a join of the
-    # summary with its own yearly totals would compute the summary twice).
-    national = rate_pct_sql(f"sum({hits}) OVER (PARTITION BY admit_year)",
-                            f"sum({flags}) OVER (PARTITION BY admit_year)")
-    out = hs.selectExpr(*READMISSION_MART_COLUMNS[:-2], f"{national} AS national_avg_readmission_rate")
-    return out.selectExpr(
-        *READMISSION_MART_COLUMNS[:-1],
-        "CAST(readmission_rate_pct - national_avg_readmission_rate AS DECIMAL(8,2)) AS vs_national_avg")
+    return readmission_mart(hospital_quarter_sums(features), baseline)
 
 
 def diagnosis_summary(features: DataFrame) -> DataFrame:

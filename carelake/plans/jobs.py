@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import analytics, feed_checks, marts, models, network, outcomes, planning, quality, staging
 from carelake.operators import features as feat
-from carelake.plans import adhoc, ingest, refresh
+from carelake.plans import adhoc, incremental, ingest, refresh
 from carelake.schemas import RAW_TABLES
 from carelake.session import materialize, shared_dir
 from carelake.sources.feed import feed_typed_lines as _typed_lines
@@ -437,6 +437,16 @@ def rebuild_marts(spark, store):
     return refresh.rebuild_marts(spark, st)
 
 
+def incremental_mart_refresh(spark, store):
+    """Load the admissions feed and bring the stored marts up to date; the patient summaries that changed, as a table."""
+    kept = incremental.MaintainedMarts(Store(spark, shared_dir(spark, "store"), seed=store))
+    kept.build()
+    changes = incremental.refresh_after_feed(kept, _t(spark, store).admission_feed)
+    path = shared_dir(spark, "changed_patients")
+    changes.write.parquet(path)
+    return spark.read.schema(changes.schema).parquet(path)
+
+
 def daily_refresh(spark, store):
     st = Store(spark, shared_dir(spark, "store"), seed=store)
     # The report is the result here, so a failed assertion doesn't raise.

@@ -53,9 +53,9 @@ def test_equals_a_full_join(spark, table):
 
 def test_a_failed_load_changes_nothing(spark, table):
     before, held = files(table), rows(table.read())
-    wrong = table._dealt(table.read()).withColumn("n", F.when(F.col("id") == "99", F.raise_error(F.lit("stopped"))).cast("long"))
+    wrong = table.read().withColumn("n", F.when(F.col("id") == "99", F.raise_error(F.lit("stopped"))).cast("long"))
     with pytest.raises(Exception, match="stopped"):
-        table._replace(wrong)
+        table.replace(table.read(), wrong)
     assert files(table) == before and rows(table.read()) == held
 
 
@@ -65,3 +65,11 @@ def test_no_table_yet_and_no_rows(spark):
     assert table.upsert(spark.createDataFrame([], "id string, n long"), FIRST) == []
     table.upsert(spark.createDataFrame([("", 1)], "id string, n long"), FIRST)
     assert rows(table.read()) == [("", 1, FIRST)]
+
+
+def test_replacing_removes_keys_even_the_last_of_a_partition(spark):
+    table = KeyedTable(spark, f"{shared_dir(spark, 'keyed')}/rows", SCHEMA, "id", parts=200)
+    table.fill(spark.createDataFrame([("a", 1, FIRST), ("b", 2, FIRST), (None, 3, FIRST)], SCHEMA))
+    keys = spark.createDataFrame([("a",), (None,), ("c",)], "id string")
+    table.replace(keys, spark.createDataFrame([("c", 4, SECOND)], SCHEMA))
+    assert rows(table.read()) == [("b", 2, FIRST), ("c", 4, SECOND)]
