@@ -237,39 +237,65 @@ PATIENT_KEYS = [
 ]
 
 
+# What the patient mart adds up or compares: the function that combines values,
+# the type of the result and what an admission contributes.  ``_n`` counts the
+# values of a mean.
+PATIENT_MEASURES = {
+    "admissions": ("sum", "bigint", "1"),
+    "first_date": ("min", "date", "admit_date"),
+    "last_date": ("max", "date", "admit_date"),
+    "hits": ("sum", "bigint", "CAST(readmitted_30_days AS INT)"),
+    "hits_n": ("sum", "bigint", _given("readmitted_30_days")),
+    "los_days": ("sum", "bigint", "los_days"),
+    "los_days_n": ("sum", "bigint", _given("los_days")),
+    "charges": ("sum", "decimal(22,2)", "total_charges"),
+    "charges_n": ("sum", "bigint", _given("total_charges")),
+    "icu_stays": ("sum", "bigint", "CAST(had_icu_stay AS INT)"),
+    "icu_hours": ("sum", "bigint", "icu_hours"),
+    "comorbidities": ("sum", "bigint", "comorbidity_count"),
+    "comorbidities_n": ("sum", "bigint", _given("comorbidity_count")),
+    "most_comorbidities": ("max", "bigint", "comorbidity_count"),
+    "score": ("sum", "decimal(15,1)", "readmission_risk_score"),
+    "score_n": ("sum", "bigint", _given("readmission_risk_score")),
+    "peak_score": ("max", "decimal(5,1)", "readmission_risk_score"),
+}
+
+
 def mart_patient_summary(features: DataFrame) -> DataFrame:
     """Lifetime utilisation, readmission and risk per patient.
 
     Admissions whose patient is unknown pool into one NULL patient row.
     ``high_utiliser`` is five or more admissions or lifetime charges of at
     least 100,000 (three-valued: NULL when fewer admissions and no charges).
+
+    Admissions are added up per patient and diagnosis code first, then per
+    patient.  That also gives the most common code (the smallest in a tie)
+    without holding all codes of a patient, or of the pooled row, in memory.
     """
-    agg = features.groupBy(*PATIENT_KEYS).agg(*_e(
-        "count(1) AS total_admissions",
-        "min(admit_date) AS first_admission_date",
-        "max(admit_date) AS last_admission_date",
-        f"{flag_count_sql('readmitted_30_days')} AS total_readmissions",
-        f"{rate_pct_sql('sum(CAST(readmitted_30_days AS INT))', 'count(readmitted_30_days)')} "
-        "AS personal_readmission_rate_pct",
-        f"{exact_mean_sql('los_days', 2, 'decimal(10,2)')} AS avg_los",
-        "CAST(sum(los_days) AS BIGINT) AS total_inpatient_days",
-        f"{exact_mean_sql('total_charges', 2, 'decimal(14,2)')} AS avg_charge_per_visit",
-        "CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_lifetime_charges",
-        f"{flag_count_sql('had_icu_stay')} AS icu_visits",
-        "CAST(sum(icu_hours) AS BIGINT) AS total_icu_hours",
-        f"{exact_mean_sql('comorbidity_count', 2, 'decimal(8,2)')} AS avg_comorbidity_count",
-        "CAST(max(comorbidity_count) AS BIGINT) AS max_comorbidity_count",
-        f"{exact_mean_sql('readmission_risk_score', 2, 'decimal(6,2)')} AS avg_risk_score",
-        "max(readmission_risk_score) AS peak_risk_score",
-        "mode(primary_diagnosis_code, true) AS most_common_diagnosis",
-    ))
+    by_code = features.groupBy(*PATIENT_KEYS, "primary_diagnosis_code").agg(*_e(*(
+        f"CAST({fold}({x}) AS {kind}) AS {name}" for name, (fold, kind, x) in PATIENT_MEASURES.items())))
+    agg = by_code.groupBy(*PATIENT_KEYS).agg(*_e(
+        *(f"CAST({fold}({name}) AS {kind}) AS {name}" for name, (fold, kind, _) in PATIENT_MEASURES.items()),
+        "min_by(primary_diagnosis_code, struct(-admissions, primary_diagnosis_code)) "
+        "FILTER (WHERE primary_diagnosis_code IS NOT NULL) AS most_common_diagnosis"))
     return agg.selectExpr(
-        *PATIENT_KEYS, "total_admissions", "first_admission_date", "last_admission_date",
-        "datediff(last_admission_date, first_admission_date) AS days_in_system",
-        "total_readmissions", "personal_readmission_rate_pct", "avg_los", "total_inpatient_days",
-        "avg_charge_per_visit", "total_lifetime_charges", "icu_visits", "total_icu_hours",
-        "avg_comorbidity_count", "max_comorbidity_count", "avg_risk_score", "peak_risk_score",
+        *PATIENT_KEYS,
+        "admissions AS total_admissions",
+        "first_date AS first_admission_date",
+        "last_date AS last_admission_date",
+        "datediff(last_date, first_date) AS days_in_system",
+        "hits AS total_readmissions",
+        f"{rate_pct_sql('hits', 'hits_n')} AS personal_readmission_rate_pct",
+        f"{_mean_of('los_days', 2, 'decimal(10,2)')} AS avg_los",
+        "los_days AS total_inpatient_days",
+        f"{_mean_of('charges', 2, 'decimal(14,2)')} AS avg_charge_per_visit",
+        "charges AS total_lifetime_charges",
+        "icu_stays AS icu_visits",
+        "icu_hours AS total_icu_hours",
+        f"{_mean_of('comorbidities', 2, 'decimal(8,2)')} AS avg_comorbidity_count",
+        "most_comorbidities AS max_comorbidity_count",
+        f"{_mean_of('score', 2, 'decimal(6,2)')} AS avg_risk_score",
+        "peak_score AS peak_risk_score",
         "most_common_diagnosis",
-        f"total_admissions >= {UTILISER_ADMISSIONS} OR total_lifetime_charges >= {UTILISER_CHARGES} "
-        "AS high_utiliser",
+        f"admissions >= {UTILISER_ADMISSIONS} OR charges >= {UTILISER_CHARGES} AS high_utiliser",
     )

@@ -100,19 +100,27 @@ def duplicate_key_check(tables: dict[str, DataFrame], keys: dict[str, str] | Non
 
 
 def orphan_reference_check(tables: dict[str, DataFrame], references=None) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row, per reference."""
+    """Child rows whose non-NULL reference has no parent row, per reference.
+
+    References and the keys they point to are counted together, in one
+    aggregation over all tables: a value that only children hold is missing.
+    """
+    def keys(table: str, column: str, reference: int, is_parent: bool) -> DataFrame:
+        return tables[table].select(F.lit(reference).alias("reference"), F.col(column).alias("value"),
+                                    F.lit(is_parent).alias("is_parent")).where("value IS NOT NULL")
+
     references = references or REFERENCES
-    frames = []
-    for child, ccol, parent, pcol in references:
-        parents = tables[parent].select(F.col(pcol).alias("_parent_key")).distinct()
-        missing = (tables[child].select(F.col(ccol).alias("_ref")).filter(F.col("_ref").isNotNull())
-                   .join(parents, F.col("_ref") == F.col("_parent_key"), "left_anti"))
-        frames.append(missing.agg(
-            F.count(F.lit(1)).alias("orphans"),
-            F.count_distinct("_ref").alias("distinct_missing"),
-        ).select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), "orphans",
-                 "distinct_missing"))
-    return _union(frames)
+    found = _union([keys(table, column, i, is_parent) for i, (child, own, parent, key) in enumerate(references)
+                    for table, column, is_parent in ((child, own, False), (parent, key, True))])
+    missing = (found.groupBy("reference", "value")
+               .agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("known"))
+               .where("NOT known").groupBy("reference")
+               .agg(F.sum("n").alias("orphans"), F.count(F.lit(1)).alias("distinct_missing")))
+    named = found.sparkSession.createDataFrame([(i, r[0], r[1]) for i, r in enumerate(references)],
+                                               "reference int, child_table string, child_column string")
+    return named.join(missing, "reference", "left").select(
+        "child_table", "child_column", F.coalesce("orphans", F.lit(0)).alias("orphans"),
+        F.coalesce("distinct_missing", F.lit(0)).alias("distinct_missing"))
 
 
 def range_violations(df: DataFrame, table: str, col: str, low=None, high=None) -> DataFrame:

@@ -8,27 +8,38 @@ mistakes; it is not a security boundary.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_MAX_ROWS = 50
 MAX_ROWS_LIMIT = 500
 
-_RELATION = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
-_WITH_NAMES = re.compile(r"^[\s:+|-]*CTE \[([^\]]*)\]", re.MULTILINE)
-
-
 class AdhocQueryRefused(ValueError):
     pass
 
 
+def _items(sequence) -> list:
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
+def _relations(plan, own: frozenset[str] = frozenset()) -> set[str]:
+    """Tables that a parsed plan reads; ``own`` are the WITH names it may use."""
+    if plan.nodeName() == "UnresolvedRelation":
+        parts = _items(plan.multipartIdentifier())
+        return set() if len(parts) == 1 and parts[0].lower() in own else {".".join(parts)}
+    found = set()
+    if plan.nodeName() == "UnresolvedWith":
+        for definition in _items(plan.cteRelations()):  # each may use those before it
+            found |= _relations(definition._2(), own)
+            own |= {definition._1().lower()}
+    for part in _items(plan.children()) + _items(plan.subqueries()):
+        found |= _relations(part, own)
+    return found
+
+
 def tables_named(session: SparkSession, query: str) -> set[str]:
     """Tables a query reads, subqueries included and its own WITH names left out."""
-    plan = session.sql(f"EXPLAIN EXTENDED {query}").first()[0].split("== Analyzed Logical Plan ==")[0]
-    own = {name.strip() for names in _WITH_NAMES.findall(plan) for name in names.split(",")}
-    return set(_RELATION.findall(plan)) - own
+    return _relations(session._jsparkSession.sessionState().sqlParser().parsePlan(query))
 
 
 def query_marts(spark: SparkSession, mart_paths: dict[str, str], sql: str,

@@ -39,8 +39,8 @@ MART_PARTITIONS = {
     "mart_cost_analysis": "year",
     "mart_patient_summary": None,
 }
-# Order of rows inside each written file: readers scanning a mart in its usual
-# order read it front to back, and min/max statistics of the row groups prune.
+# Order of rows in a written mart.  Its files hold ranges of this order that
+# don't overlap, so a year has few files and min/max statistics prune the rest.
 # (column, descending) pairs; descending puts NULLs first for rates and last
 # for money, as the marts' readers list them.
 MART_ORDER = {
@@ -103,7 +103,8 @@ def mart_path(store: Store, name: str) -> str:
 def write_mart(store: Store, name: str, df: DataFrame) -> str:
     """Replace a mart as a whole; readers see the old one until the new one is complete."""
     if name in MART_ORDER:
-        df = df.sortWithinPartitions(*[_sort_key(c, d) for c, d in MART_ORDER[name]])
+        order = [_sort_key(c, d) for c, d in MART_ORDER[name]]
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return store.write_snapshot(f"marts/{name}", df, MART_PARTITIONS.get(name))
 
 

@@ -161,6 +161,33 @@ def test_adhoc_cap_holds_and_only_marts_are_read(spark, tmp_path):
                 adhoc.query_marts(spark, marts, bad, 5).collect()
 
 
+def test_tables_named_by_a_query(spark):
+    cases = {
+        "SELECT \"'UnresolvedRelation [secret]\", 'FROM other' FROM mart": {"mart"},
+        "WITH a AS (SELECT * FROM x), b AS (SELECT * FROM a) SELECT * FROM b JOIN A": {"x"},
+        "WITH a AS (SELECT * FROM a) SELECT * FROM a": {"a"},
+        "SELECT * FROM (WITH a AS (SELECT 1) SELECT * FROM a) JOIN a": {"a"},
+        "WITH a AS (SELECT 1) SELECT * FROM other.a WHERE 1 IN (SELECT max(n) FROM y WHERE EXISTS (SELECT * FROM z))":
+            {"other.a", "y", "z"},
+        "SELECT (SELECT max(n) FROM y) FROM x UNION SELECT * FROM parquet.`/some/file`": {"x", "y", "parquet./some/file"},
+    }
+    assert {query: adhoc.tables_named(spark, query) for query in cases} == cases
+
+
+def test_files_of_a_mart_do_not_overlap(spark):
+    from carelake.plans import refresh
+
+    store = Store(spark, shared_dir(spark, "ranges"))
+    rows = spark.range(0, 20000, 1, 7).selectExpr("id", "CAST(hash(id) AS DECIMAL(22,2)) AS total_lifetime_charges")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    refresh.write_mart(store, "mart_patient_summary", rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    written = refresh.read_mart(spark, store, "mart_patient_summary", rows.schema)
+    ranges = written.groupBy(F.input_file_name()).agg(F.min("total_lifetime_charges"), F.max("total_lifetime_charges")).collect()
+    ranges = sorted((low, high) for _, low, high in ranges)
+    assert len(ranges) == 4 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_empty_mart_and_failed_write(spark):
     from carelake.plans import refresh
 
