@@ -1,6 +1,6 @@
 """Rebuilding staging and the marts, and the daily refresh job.
 
-The readmission features feed two marts; they are persisted once during a
+The readmission features feed two marts; they are written once during a
 rebuild so both marts read them instead of recomputing the joins and
 history counts.  A rebuild writes a mart as a new snapshot, which takes the
 old one's place once it is complete; a failed write leaves the old mart as it
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -116,16 +115,15 @@ def read_mart(spark: SparkSession, store: Store, name: str, schema: StructType)
 def rebuild_marts(spark: SparkSession, store: Store, layers: tuple[str, ...] = MART_NAMES) -> DataFrame:
     """Register staging views and fully replace the chosen marts; one summary row per mart."""
     register_staging(spark, store)
-    features = store_features(store).persist(StorageLevel.MEMORY_AND_DISK)
+    features = store_features(store)
+    if len({"mart_readmission_analysis", "mart_patient_summary"} & set(layers)) > 1:
+        features = materialize(features)
     rows = []
-    try:
-        for name, df in build_marts(store, features, layers).items():
-            write_mart(store, name, df)
-            written = read_mart(spark, store, name, df.schema)
-            written.createOrReplaceTempView(name)
-            rows.append((name, mart_path(store, name), written.count()))
-    finally:
-        features.unpersist()
+    for name, df in build_marts(store, features, layers).items():
+        write_mart(store, name, df)
+        written = read_mart(spark, store, name, df.schema)
+        written.createOrReplaceTempView(name)
+        rows.append((name, mart_path(store, name), written.count()))
     return spark.createDataFrame(rows, "mart string, path string, rows bigint")
 
 
