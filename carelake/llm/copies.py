@@ -7,10 +7,11 @@ one with a probability equal to their weighted Jaccard similarity. Documents
 that agree on a whole band of picks are compared exactly.
 
 In a band's bucket all documents are first compared with the one of the smallest
-id, which mostly puts them into one group. Buckets with several groups go on with
-more and more partners. A partner that was compared with its bucket leaves it,
-until one group is left, so that any two documents of a bucket are either
-compared or known to be in one group.
+id, which mostly puts them into one group. In buckets that still hold several
+groups, every document outside the largest group is then compared with all
+others, in sets of bounded size. A set gives its groups, not its pairs, so
+that any two documents of a bucket are compared or known to be in one group
+while rows stay in proportion to the documents.
 """
 
 from __future__ import annotations
@@ -39,8 +40,11 @@ BANDS, PICKS = 16, 5
 # document's edits are rare runs, so a larger share would part true copies.
 RARITY = 0.25
 
-# How many times more partners a bucket gets in each round.
-MORE_PARTNERS = 4
+# Documents, and bytes of text, of half a set that is compared as a whole.
+SET_DOCUMENTS, SET_BYTES = 1000, 4_000_000
+
+# Runs of words that a set is compared by at a time.
+COLUMNS = 2048
 
 # Counters of the table of document frequencies; its parts when summed.
 COUNTERS, PARTS = 1 << 20, 64
@@ -134,51 +138,110 @@ class Sampler:
                 code = mixed(code ^ picks[:, i])
             yield code.view(np.int64)
 
-    def similarity(self, texts: list[bytes], others: list[bytes]) -> list[float]:
-        """Weighted Jaccard similarity of each pair of texts."""
-        out = []
-        for (a, wa), (b, wb) in zip(self.weigh(texts), self.weigh(others), strict=True):
-            _, in_a, in_b = np.intersect1d(a, b, True, True)
-            shared = np.minimum(wa[in_a], wb[in_b]).sum()
-            out.append(float(shared / max(wa.sum() + wb.sum() - shared, 1e-9)))
-        return out
+    def similarities(self, texts: list[bytes]) -> np.ndarray:
+        """Weighted Jaccard similarity of all texts with each other."""
+        runs, weights, rows, sums = [], [], [], np.zeros(len(texts))
+        for row, (own, times) in enumerate(text_grams(texts)):
+            # A run that a text has n times is n runs; what texts share is then a sum over the runs of both.
+            time = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            own = np.repeat(own, times)
+            own_weights = self.weights[(own % np.uint64(COUNTERS)).astype(np.int64)] * np.where(
+                time > 0, np.log1p(time) - np.log(np.maximum(time, 1)), 1)
+            sums[row] = own_weights.sum()
+            runs.append(mixed(own + time.astype(np.uint64)))
+            weights.append(own_weights)
+            rows.append(np.full(len(own), row))
+        found, column, counts = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+        # Only runs of several texts matter; they are numbered anew.
+        several = counts > 1
+        held = several[column]
+        column = (np.cumsum(several) - 1)[column[held]]
+        row, weight = np.concatenate(rows)[held], np.sqrt(np.concatenate(weights)[held])
+        order = np.argsort(column, kind="stable")
+        column, row, weight = column[order], row[order], weight[order]
+        shared = np.zeros((len(texts), len(texts)))
+        for start in range(0, int(several.sum()), COLUMNS):
+            a, b = np.searchsorted(column, (start, start + COLUMNS))
+            part = np.zeros((len(texts), COLUMNS))
+            part[row[a:b], column[a:b] - start] = weight[a:b]
+            shared += part @ part.T
+        return shared / np.maximum(sums[:, None] + sums - shared, 1e-9)
 
 
 def _sampler(model: Broadcast) -> Sampler:
     return once_per_process(model, lambda state: Sampler(state["weights"]))
 
 
-def _mixed(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Rows (bucket, group, id) of the buckets (bucket, id) that hold several groups."""
-    if groups is None:
-        placed = buckets.select("bucket", F.col("id").alias("group"), "id")
-    else:
-        placed = (buckets.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
-                  .select("bucket", F.coalesce("component", "id").alias("group"), "id"))
-    several = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return placed.join(several.select("bucket"), "bucket")
-
-
-def _partners(mixed: DataFrame, most: int) -> DataFrame:
-    """Documents (bucket, group, id) to compare with their bucket: up to ``most`` by group, and as many by id."""
-    slot = F.explode(F.array(F.pmod(F.xxhash64("group"), F.lit(most)), most + F.pmod(F.xxhash64("id"), F.lit(most))))
-    return (mixed.withColumn("slot", slot).groupBy("bucket", "slot").agg(F.min(F.struct("group", "id")).alias("doc"))
-            .select("bucket", "doc.*").distinct())
-
-
-def _similar(pairs: DataFrame, docs: DataFrame, model: Broadcast) -> DataFrame:
-    """Those of the pairs (a, b) that are similar enough."""
+def _first_links(buckets: DataFrame, docs: DataFrame, model: Broadcast) -> DataFrame:
+    """Links (a, b) of the documents of each bucket (bucket, id) with its smallest id."""
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(_sampler(model).similarity(left.to_pylist(), right.to_pylist()), pa.float64())
+        own = _sampler(model)
+        return pa.array([float(own.similarities([a, b])[0, 1]) for a, b in
+                         zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.float64())
 
-    score = F.arrow_udf(similarity, "double")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                   .join(ids, F.col("doc_id") == F.col("id")).select("id", "text"), "compared-texts")
+    first = buckets.groupBy("bucket").agg(F.min("id").alias("b"))
+    pairs = stored(buckets.join(first, "bucket").where("id <> b").select(F.col("id").alias("a"), "b").distinct(), "pairs")
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     # Texts are far larger than their compressed files; they are never broadcast.
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")).hint("merge"), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")).hint("merge"), "b")
-            .where(score("left", "right") >= SIMILAR).select("a", "b"))
+            .where(F.arrow_udf(similarity, "double")("left", "right") >= SIMILAR).select("a", "b"))
+
+
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts (id, text) of some documents."""
+    return stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+                  .join(ids.distinct(), F.col("doc_id") == F.col("id")).select("id", "text"), "compared-texts")
+
+
+def _sets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets of documents (set, id) to compare as a whole, from buckets (bucket, id, bytes) with several groups.
+
+    A large bucket is dealt to parts. A set has one part of all its documents
+    and one part of those outside its largest group. Of buckets with the same
+    documents one is used.
+    """
+    placed = (buckets.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
+              .select("bucket", F.coalesce("component", "id").alias("group"), "id", "bytes"))
+    size = F.struct(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    by_group = placed.groupBy("bucket", "group").agg(size.alias("size"), F.expr("bit_xor(xxhash64(id))").alias("ids"))
+    mixed = (by_group.groupBy("bucket")
+             .agg(F.max_by("group", "size").alias("main"), F.max("size").alias("most"), F.sum("size.n").alias("n"),
+                  F.sum("size.bytes").alias("bytes"), F.expr("bit_xor(ids)").alias("ids"), F.count("*").alias("groups"))
+             .where("groups > 1").groupBy("ids", "n").agg(F.min(F.struct("bucket", "main", "most", "bytes")).alias("of")))
+    parts = "int(greatest(({n}) div {docs}, ({bytes}) div {most})) + 1"
+    bounds = {"docs": SET_DOCUMENTS, "most": SET_BYTES}
+    mixed = mixed.select("of.bucket", "of.main",
+                         F.expr(parts.format(n="n", bytes="of.bytes", **bounds)).alias("all_parts"),
+                         F.expr(parts.format(n="n - of.most.n", bytes="of.bytes - of.most.bytes", **bounds)).alias("other_parts"))
+    own = F.expr("""array_distinct(concat(
+        transform(sequence(1, other_parts), other -> struct(pmod(hash(id), all_parts) + 1 as part, other)),
+        if(group = main, array(), transform(sequence(1, all_parts), part -> struct(part, pmod(hash(id), other_parts) + 1 as other)))))""")
+    return placed.join(mixed, "bucket").select("id", F.explode(own).alias("part"), "bucket").select(
+        F.struct("bucket", "part").alias("set"), "id")
+
+
+def _linked(similar: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of links, the first row that links lead to."""
+    first = np.arange(len(similar))
+    while True:
+        lower = np.where(similar, first, len(first)).min(1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _set_links(sets: DataFrame, docs: DataFrame, model: Broadcast) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each set: at most one for each of its documents."""
+    def compare(held: pa.Table) -> pa.Table:
+        held = held.sort_by("id")
+        linked = _linked(_sampler(model).similarities(held["text"].to_pylist()) >= SIMILAR)
+        rows = np.flatnonzero(linked < np.arange(len(linked)))
+        return pa.table({"a": held["id"].take(pa.array(rows)), "b": held["id"].take(pa.array(linked[rows]))})
+
+    id_type = sets.schema["id"].dataType.simpleString()
+    return (sets.join(_texts(docs, sets.select("id")).hint("merge"), "id").groupBy("set")
+            .applyInArrow(compare, f"a {id_type}, b {id_type}"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -205,29 +268,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     scanned = F.arrow_udf(scan, "content binary, bands array<long>").asNondeterministic()
     signed = stored(docs.where("doc_id is not null and text is not null")
-                    .select("doc_id", scanned(F.col("text").cast("binary")).alias("own")).select("doc_id", "own.*"),
+                    .select("doc_id", F.octet_length("text").alias("bytes"), scanned(F.col("text").cast("binary")).alias("own"))
+                    .select("doc_id", "bytes", "own.*"),
                     "signatures")
     signed = signed.where("size(bands) > 0")
-    first = signed.groupBy("content").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
-    buckets = stored(first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket")), "buckets")
-
-    links, groups, compared, most = None, None, None, 1
-    while True:
-        mixed = stored(_mixed(buckets, groups), "mixed-buckets")
-        if mixed.isEmpty():
-            break
-        partners = stored(_partners(mixed, most), "partners")
-        pairs = (mixed.join(partners.select("bucket", F.col("group").alias("other"), F.col("id").alias("partner")), "bucket")
-                 .where("group <> other")
-                 .select(F.greatest("id", "partner").alias("a"), F.least("id", "partner").alias("b")).distinct())
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        found = stored(_similar(pairs, docs, model), "similar")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = connected(links)
-        buckets = mixed.join(partners, ["bucket", "id"], "left_anti").select("bucket", "id")
-        most *= MORE_PARTNERS
+    first = signed.groupBy("content").agg(F.min("doc_id").alias("first"), F.min_by(F.struct("bands", "bytes"), "doc_id").alias("own"))
+    buckets = stored(first.select(F.col("first").alias("id"), "own.bytes", F.explode("own.bands").alias("bucket")), "buckets")
+
+    links = stored(_first_links(buckets, docs, model), "similar")
+    sets = stored(_sets(buckets, connected(links)), "sets")
+    if not sets.isEmpty():
+        links = links.union(stored(_set_links(sets, docs, model), "similar"))
+    groups = None if links.isEmpty() else connected(links)
     own = signed.join(first.select("content", "first"), "content").select("doc_id", "first")
     if groups is not None:
         own = (own.join(groups, F.col("first") == F.col("id"), "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from support_data import data_dir
 
 import corpus_pipeline
+from carelake.llm import copies
 from carelake.llm.columns import stored
 from carelake.llm.contamination import contamination, fingerprints
 from carelake.llm.copies import SIMILAR, Sampler, near_copies, rarity
@@ -118,6 +119,45 @@ def test_near_copies_share_a_group(spark):
     assert near_copies(documents(spark, [])).count() == 0
 
 
+def jaccard(sampler: Sampler, one: str, other: str) -> float:
+    """Weighted Jaccard similarity, run by run."""
+    a, b = (dict(zip(*(x.tolist() for x in next(sampler.weigh([text.encode()]))), strict=True)) for text in (one, other))
+    shared = sum(min(weight, b[run]) for run, weight in a.items() if run in b)
+    return shared / max(sum(a.values()) + sum(b.values()) - shared, 1e-9)
+
+
+def test_similarities_of_a_set_equal_those_of_its_pairs(spark):
+    texts = [" ".join(prose(seed, words, 30) * times) for seed, words, times in
+             ((1, 40, 1), (1, 40, 3), (1, 40, 8), (2, 40, 1), (1, 30, 2), (3, 3, 1), (3, 3, 1))] + ["", "word " * 3000]
+    sampler = Sampler(rarity(documents(spark, list(enumerate(texts)))))
+    found = sampler.similarities([text.encode() for text in texts])
+    for i, one in enumerate(texts):
+        for j, other in enumerate(texts):
+            assert math.isclose(found[i, j], jaccard(sampler, one, other), abs_tol=1e-6)
+
+
+def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(copies, "SET_DOCUMENTS", 15)
+    draw, template = random.Random(8), prose(51, 400, 5000)
+    texts = []
+    for i in range(150):  # about as many links as not
+        words = list(template)
+        for place in draw.sample(range(5, 395, 6), draw.randrange(2, 10)):
+            words[place] = f"edit{i}x{place}"
+        texts.append(" ".join(words))
+    docs = documents(spark, list(enumerate(texts)))
+    sampler = Sampler(rarity(docs))
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and jaccard(sampler, texts[i], texts[j]) >= SIMILAR:
+                low, high = sorted((group[i], group[j]))
+                group = [low if own == high else own for own in group]
+    found = {row.doc_id: row.group for row in near_copies(docs).collect()}
+    assert 1 < len(set(group)) < len(texts)
+    assert sum(found[i] == own for i, own in enumerate(group)) >= 0.98 * len(texts)
+
+
 def test_copies_among_many_texts_of_one_template_are_found(spark):
     draw, template, texts = random.Random(4), prose(50, 600, 5000), []
     for pair in range(250):
@@ -128,9 +168,9 @@ def test_copies_among_many_texts_of_one_template_are_found(spark):
                 words[place] = f"edit{pair}x{place}"
             texts.append(" ".join(words))
     docs = documents(spark, list(enumerate(texts)))
-    sampler, content = Sampler(rarity(docs)), [text.encode() for text in texts]
-    alike = [i for i, s in enumerate(sampler.similarity(content[::2], content[1::2])) if s >= SIMILAR]
-    apart = sampler.similarity(content[:-2:2], content[2::2])
+    sampler = Sampler(rarity(docs))
+    alike = [i for i in range(250) if jaccard(sampler, texts[2 * i], texts[2 * i + 1]) >= SIMILAR]
+    apart = [jaccard(sampler, *texts[i:i + 3:2]) for i in range(0, 498, 2)]
     assert len(alike) > 200 and max(apart) < SIMILAR
     group = {row.doc_id: row.group for row in near_copies(docs).collect()}
     assert sum(group[2 * i] == group[2 * i + 1] for i in alike) >= 0.98 * len(alike)
