@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from carelake.llm.toxicity import ToxicityModel
 from carelake.llm.vectors import near_vectors
 from carelake.sources.tables import read_table
 
-# Session setting with the key of the pseudonyms; without it they are made
-# with a key that anyone can read here, good for trials only.
+# Session setting with the key of the pseudonyms; without it every run draws a
+# key of its own, so its pseudonyms cannot be turned back or linked with others.
 PSEUDONYM_KEY = "spark.carelake.pseudonymKey"
 
 
@@ -87,7 +89,7 @@ def identical_text_groups(spark: SparkSession, store: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, store: str) -> DataFrame:
     """Every document with its personal data replaced by linkable pseudonyms, and how many values it had."""
-    key = spark.conf.get(PSEUDONYM_KEY, "trial key")
+    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex()
     return (read_table(spark, store, "documents").select("doc_id", pseudonymized("text", key).alias("made"))
             .select("doc_id", "made.text", "made.found.*"))
 

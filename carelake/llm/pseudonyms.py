@@ -6,16 +6,23 @@ values of their format. The same value gets the same pseudonym in every
 document, so records stay linked, and who has the key can turn pseudonyms
 back. Card numbers keep a right check digit, dates stay real dates.
 
-Everything is one Spark expression of a text; nothing leaves the JVM.
+Everything is one Spark expression of a text; nothing leaves the JVM. What is
+derived from the key stands in that expression, so Spark is told to leave it out
+of the plans that it prints and logs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import hashlib
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+# What a derived key looks like, and the setting with what plans must not show.
+DERIVED, REDACTED = "pseudonym-key-{}", "spark.sql.redaction.string.regex"
+
 _EDGE = r"(?<![0-9A-Za-z_.+-])"
 _END = r"(?![0-9A-Za-z_]|[.-][0-9])"
 
@@ -48,6 +55,15 @@ EARLY, LATE = (206, 144), (211, 216)
 _LETTERS, _BASE_26 = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
 
 
+def _hidden(key: str) -> str:
+    """A key derived from ``key`` that printed and logged plans do not show."""
+    settings, look = SparkSession.active().conf, DERIVED.format("[0-9a-f]{64}")
+    others = settings.get(REDACTED, None)
+    if look not in (others or ""):
+        settings.set(REDACTED, f"{others}|{look}" if others else look)
+    return DERIVED.format(hashlib.sha256(key.encode()).hexdigest())
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -194,6 +210,9 @@ def pseudonymized(column: str, key: str, back: bool = False, month_first: bool =
     digit alone, so one in ten groupings may be taken for another one there,
     and ``back`` can then miss the value.
     """
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    key = _hidden(key)
     text, any_kind = f"`{column}`", _text("|".join(KINDS.values()))
     slashed = "MM/dd/yyyy" if month_first else "dd/MM/yyyy"
     kind = " ".join(f"when m rlike {_text('^(?:' + look + ')$')} then '{name}'"

@@ -178,3 +178,14 @@ def test_toxicity_of_odd_texts_and_without_labels(spark):
 def test_digests_of_the_round_trip(spark):
     row = jobs.byte_bpe_round_trip(spark, data_dir("odd")).where("n_tokens = 0").first()
     assert row is None or row.ids_sha256 == row.decoded_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_plans_do_not_show_the_key(spark):
+    docs = spark.createDataFrame([("mail a.b@example.org",)], "text string")
+    made = docs.select(pseudonymized("text", "a made-up key").alias("made"))
+    digest = hashlib.sha256(b"a made-up key").hexdigest()
+    execution = made._jdf.queryExecution()
+    for plan in (execution.toString(), execution.simpleString(), execution.stringWithStats()):
+        assert "sha2" in plan and digest not in plan and "a made-up key" not in plan
+    with pytest.raises(ValueError, match="key"):
+        pseudonymized("text", "")
