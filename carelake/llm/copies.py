@@ -165,6 +165,7 @@ class Sampler:
             part = np.zeros((len(texts), COLUMNS))
             part[row[a:b], column[a:b] - start] = weight[a:b]
             shared += part @ part.T
+        np.fill_diagonal(shared, sums)
         return shared / np.maximum(sums[:, None] + sums - shared, 1e-9)
 
 
