@@ -1,8 +1,8 @@
 """Unigram scores of texts, by the word frequencies of a whole corpus.
 
-The counts of all words stay distributed. The most frequent words, as many
-as fit a table of fixed size, are broadcast; only a text's other words travel
-to meet their counts.
+The counts of all words stay distributed. The most frequent words, the same
+number for every corpus, are broadcast; only a text's other words travel to
+meet their counts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from carelake.llm.columns import stored
 from carelake.llm.words import by_size, word_numbers
 
 # Most words that are broadcast with their counts (16 bytes each).
-BROADCAST_WORDS = 1_500_000
+BROADCAST_WORDS = 200_000
 
 # Added to every count, so that words never seen have a probability.
 ADDED = 0.1
