@@ -123,3 +123,48 @@ def admission_version_history(stored: DataFrame, lines: DataFrame) -> DataFrame:
                     .withColumn("valid_from", F.col("arrived_at"))
                     .withColumn("valid_to", F.lead("arrived_at").over(w)))
     return numbered.withColumn("is_current", F.lead("_rn").over(w).isNull()).select(*HISTORY_COLUMNS)
+
+
+# Columns whose values a file should share with the store, and those whose mix of values should also be alike.
+DRIFT_COLUMNS = ["patient_id", "hospital_id", "primary_diagnosis_code", "admission_type", "discharge_disposition",
+                 "los_days", "readmitted_30_days"]
+MIXED_COLUMNS = DRIFT_COLUMNS[3:]
+
+
+def feed_drift_report(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """How far each feed file differs from the stored admissions, per column.
+
+    Broken exports show here that a count of lines lets pass: an id column that
+    is empty or holds other ids, or a usual value that is gone.  ``unseen_pct`` is
+    the share of a file's values that the store doesn't hold, ``distance`` how
+    different the mix of values is: 0 for the same, 1 for nothing in common.
+    Outer spaces and case don't matter, and empty text is a missing value.
+    """
+    def values(df: DataFrame, *keys: str) -> DataFrame:
+        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.nullif(F.lower(F.trim(F.col(c).cast("string"))), F.lit(""))
+                                   .alias("value")) for c in DRIFT_COLUMNS))
+        return (df.select(*keys, F.explode(cells).alias("cell")).select(*keys, "cell.*")
+                .groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+
+    given = F.col("value").isNotNull()
+    known = values(stored)
+    # One row per column, also for an empty store.
+    totals = known.groupBy("column_name").agg(F.sum("n").alias("all_stored"), F.sum(F.when(given, F.col("n"))).alias("held"))
+    held = known.where(given).withColumnRenamed("n", "stored_n")
+    found = (values(cast_feed_lines(distinct_lines(lines)), "file_name").join(totals, "column_name", "left")
+             .join(held, ["column_name", "value"], "left"))
+    sums = found.groupBy("file_name", "column_name").agg(
+        F.sum("n").alias("lines"), F.sum(F.when(given, F.col("n"))).alias("filled"),
+        F.sum(F.when(given & F.col("stored_n").isNull(), F.col("n")).otherwise(0)).alias("unseen"),
+        F.first("all_stored").alias("all_stored"), F.first("held").alias("held"),
+        F.collect_list(F.when(given & F.col("column_name").isin(MIXED_COLUMNS), F.struct("n", F.coalesce(
+            "stored_n", F.lit(0)).alias("stored_n")))).alias("mix"))
+    # Values that only the store holds add their whole share.
+    apart = """aggregate(mix, 1D, (sum, v) -> sum + abs(v.n / filled - v.stored_n / held) - v.stored_n / held) / 2"""
+    return sums.select(
+        "file_name", "column_name", "lines",
+        F.expr("100D * (lines - coalesce(filled, 0)) / lines").alias("missing_pct"),
+        F.expr("100D * (all_stored - coalesce(held, 0)) / all_stored").alias("stored_missing_pct"),
+        F.expr("100D * unseen / filled").alias("unseen_pct"),
+        F.when(F.col("column_name").isin(MIXED_COLUMNS) & F.col("filled").isNotNull() & F.col("held").isNotNull(),
+               F.expr(apart)).alias("distance"))

@@ -162,3 +162,30 @@ def restated_quarters(before: DataFrame, after: DataFrame) -> DataFrame:
         *(F.coalesce(f"{k}_before", f"{k}_after").alias(k) for k in keys),
         *(f"{name}_{side}" for name in FIGURES for side in ("before", "after")),
         (F.col("rate_after") - F.col("rate_before")).cast("decimal(8,2)").alias("rate_change"))
+
+
+def overlapping_stays(stays: DataFrame) -> DataFrame:
+    """Chains of stays of one patient that share nights, such as a stay loaded twice under different ids.
+
+    A stay without a discharge date lasts its stated days; stays without a
+    night are left out.  A chain's nights follow each other without a gap, so
+    those recorded beyond them are repeated.  Chains are found on one row per
+    patient and admit date, never on a patient's stays in one task.
+    """
+    nights = stays.where("patient_id IS NOT NULL").selectExpr(
+        "patient_id", "admit_date", "hospital_id", "total_charges",
+        "coalesce(discharge_date, date_add(admit_date, coalesce(los_days, 0))) AS until").where("until > admit_date")
+    days = nights.groupBy("patient_id", "admit_date").agg(F.max("until").alias("until"))
+    before = "OVER (PARTITION BY patient_id ORDER BY admit_date ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    chains = days.selectExpr("*", f"max(until) {before.format('1 PRECEDING')} AS earlier").selectExpr(
+        "patient_id AS of", "admit_date AS day",
+        f"max(CASE WHEN earlier IS NULL OR admit_date >= earlier THEN admit_date END) {before.format('CURRENT ROW')} AS start_date")
+    return (nights.join(chains, (F.col("patient_id") == F.col("of")) & (F.col("admit_date") == F.col("day")))
+            .groupBy("patient_id", "start_date").agg(
+                F.max("until").alias("end_date"), F.count(F.lit(1)).alias("stays"),
+                F.count_distinct("hospital_id").alias("hospitals"),
+                F.expr("CAST(sum(datediff(until, admit_date)) AS BIGINT) AS nights_recorded"),
+                F.expr("CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_charges"))
+            .where("stays > 1").selectExpr(
+                "patient_id", "start_date", "end_date", "stays", "hospitals", "nights_recorded",
+                "nights_recorded - datediff(end_date, start_date) AS nights_repeated", "total_charges"))

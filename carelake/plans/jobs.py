@@ -389,6 +389,11 @@ def late_feed_lines(spark, store):
     return feed_checks.late_feed_lines(_t(spark, store).admission_feed)
 
 
+def feed_drift_report(spark, store):
+    t = _t(spark, store)
+    return feed_checks.feed_drift_report(t.admissions, t.admission_feed)
+
+
 def ingest_change_summary(spark, store):
     t = _t(spark, store)
     return feed_checks.ingest_change_summary(t.admissions, t.admission_feed)
@@ -510,6 +515,10 @@ def hospital_daily_census(spark, store):
     return planning.hospital_daily_census(_adm(spark, store), _t(spark, store).hospitals)
 
 
+def overlapping_stays(spark, store):
+    return planning.overlapping_stays(_adm(spark, store))
+
+
 def time_to_readmission_curve(spark, store):
     return planning.time_to_readmission_curve(readmission_features_one_row(spark, store))
 
