@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from made_documents import documents, odd_texts, prose
 from pyspark.sql import functions as F
 from support_data import data_dir
@@ -21,7 +22,7 @@ from carelake.llm.frequencies import WordFrequencies
 from carelake.llm.groups import connected
 from carelake.llm.lines import dedup_lines
 from carelake.llm.suffix_tree import DEPTH, SuffixTree, TextModel, context_counts, grow
-from carelake.llm.vectors import near_vectors
+from carelake.llm.vectors import _link_shard, directions, near_vectors, recall
 from carelake.sources.tables import read_table
 
 _LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -240,6 +241,41 @@ def test_near_vectors_have_all_their_links(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, *_ in odd)
 
 
+def test_links_of_a_dense_cloud_are_counted_not_listed():
+    vectors = np.eye(32)[0] + np.random.default_rng(7).normal(size=(800, 32)) * 0.04
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = np.triu(unit @ unit.T >= 0.93, 1)
+    assert linked.sum() > 100_000
+    n = len(unit)
+    halves = [[0, 1] if i % 2 else [0, 2] for i in range(n)]
+    shard = pa.table({"node": np.arange(n), "size": np.ones(n, np.int64), "closeness": np.zeros(n), "shard": [0] * n,
+                      "unit": pa.array(unit.tolist()), "shards": pa.array(halves, pa.list_(pa.int32()))})
+    rows = _link_shard(shard).to_pylist()
+    assert len(rows) < 2 * n and all(row["sure"] for row in rows)
+    assert sum(row["links"] or 0 for row in rows) >= 0.99 * 2 * linked.sum()
+    assert {row["b"] for row in rows if row["links"] is None} == set(range(1, n))
+    # Links of two vectors that also share an earlier shard are counted there.
+    odd = shard.take(np.arange(1, n, 2)).drop_columns("shard").append_column("shard", pa.array([1] * (n // 2)))
+    assert all(row["links"] is None for row in _link_shard(odd).to_pylist())
+
+
+def test_recall_is_not_decided_by_a_large_bundle(spark):
+    bundle = [(i, [1.0, 0.0, 0.0], 0) for i in range(500)]
+    pairs = [(500 + i, [0.0, math.cos(i // 2), math.sin(i // 2)], 0) for i in range(6)]
+    rows = directions(spark.createDataFrame(bundle + pairs, "vec_id long, embedding array<double>, label int"))
+    found = rows.selectExpr("vec_id", "if(vec_id < 500, 0, vec_id) as node", "if(vec_id < 500, 499L, 0L) as bundled",
+                            "if(vec_id < 500, 499L, if(vec_id < 502, 1L, 0L)) as n_links")
+    assert math.isclose(recall(rows, found), 2 / 6)
+
+
+def test_near_vectors_of_an_empty_table_and_repeated_ids(spark):
+    columns = "vec_id long, embedding array<float>, label int, node string, n_links string"
+    assert near_vectors(spark.createDataFrame([], columns)).count() == 0
+    rows = [(1, [1.0, 0.0], 0, "x", "y"), (1, [1.0, 0.0], 0, "x", "y"), (2, [1.0, 0.1], 0, None, None)]
+    found = near_vectors(spark.createDataFrame(rows, columns)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (1, 1, 1), (2, 1, 1)]
+
+
 def test_pipeline_keeps_the_columns_and_the_clean_documents(spark):
     store = data_dir("odd")
     docs = read_table(spark, store, "documents")
