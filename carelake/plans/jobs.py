@@ -9,9 +9,12 @@ back from storage.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import analytics, feed_checks, marts, models, network, outcomes, planning, quality, staging
+from carelake.operators import analytics, feed_checks, forecast, marts, models, network, outcomes, planning, quality
+from carelake.operators import research, staging
 from carelake.operators import features as feat
 from carelake.plans import adhoc, incremental, ingest, refresh
 from carelake.schemas import RAW_TABLES
@@ -21,6 +24,9 @@ from carelake.sources.runlog import utc_now
 from carelake.sources.store import Store
 from carelake.sources.tables import Tables
 
+# Setting with the secret behind patient keys; Spark leaves settings with such names out of its logs.
+EXTRACT_SECRET = "spark.carelake.extract.secret"
+
 
 def _t(spark: SparkSession, store: str) -> Tables:
     return Tables(spark, store)
@@ -539,3 +545,13 @@ def rebuild_and_test_marts(spark, store):
     """Rebuild the marts, test them as stored, log the run; a failed test shows in the report and the log."""
     st = Store(spark, shared_dir(spark, "store"), seed=store)
     return refresh.rebuild_and_test(spark, st, strict=False)
+
+
+def hospital_admission_forecast(spark, store):
+    return forecast.hospital_admission_forecast(_adm(spark, store))
+
+
+def deidentified_research_extract(spark, store):
+    """Write the research extract; without a secret in the settings each run draws its own."""
+    secret = spark.conf.get(EXTRACT_SECRET, None) or secrets.token_hex()
+    return research.write_research_extract(patient_admissions(spark, store), secret, shared_dir(spark, "research_extract"))
