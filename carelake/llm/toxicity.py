@@ -3,15 +3,16 @@
 Two Kneser-Ney models spell out words letter by letter, one learned from
 toxic and one from ordinary documents. What a class has not seen is left to
 counts that both share, so rare words speak for neither class, while the
-stem of an insult is known in any of its forms. A document is judged by its
-three words whose likelihoods differ most, each measured on its own, so that
-a long document hides no insult.
+stem of an insult is known in any of its forms. A document is judged by both
+log likelihoods of its whole text, per letter, and by its three words whose
+likelihoods differ most, so that a long document hides no insult.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from heapq import nlargest
 from math import exp, log
 
@@ -24,7 +25,7 @@ from carelake.llm.columns import once_per_process
 
 # Most labelled documents that are learned from: of each class for the letter
 # models, and of both together for turning likelihoods into probabilities.
-LEARNED, CALIBRATED = 1500, 1500
+LEARNED, CALIBRATED = 2000, 2000
 
 # Letters of a context, what each count gives up to the shared counts, and the
 # weight that these have besides.
@@ -123,26 +124,33 @@ class _Scores(dict):
         return out
 
 
-def evidence(text: str | None, scores: dict[str, float]) -> float:
-    """Mean log likelihood ratio of the words that speak most for toxicity."""
-    best = nlargest(TELLING, map(scores.__getitem__, words_of(text)))
-    return sum(best) / TELLING
+def evidence(text: str | None, scores: dict[str, float]) -> tuple[float, float]:
+    """Mean log likelihood ratio of the most telling words, and that of the whole text per letter."""
+    words = words_of(text)
+    ratios = [scores[word] for word in words]
+    return sum(nlargest(TELLING, ratios)) / TELLING, sum(ratios) / max(1, sum(map(len, words)) + len(words))
 
 
-def calibrate(values: list[float], labels: list[int]) -> tuple[float, float]:
-    """Slope and offset of the logistic curve that turns evidence into a probability."""
-    x = np.stack([np.array(values, float), np.ones(len(values))])
-    y, weights = np.array(labels, float), np.array([1.0, -4.0])
+def calibrate(values: list[tuple[float, float]], labels: list[int]) -> np.ndarray:
+    """Weights and offset of the logistic curve that turns evidence into a probability."""
+    x = np.column_stack([np.array(values, float).reshape(-1, 2), np.ones(len(values))]).T
+    y, weights = np.array(labels, float), np.array([1.0, 0.0, -4.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(weights @ x, -30, 30)))
         gradient = x @ (y - p) - 0.01 * weights
-        weights = weights + np.linalg.solve((x * (p * (1 - p))) @ x.T + 0.01 * np.eye(2), gradient)
-    return float(weights[0]), float(weights[1])
+        weights = weights + np.linalg.solve((x * (p * (1 - p))) @ x.T + 0.01 * np.eye(3), gradient)
+    return weights
 
 
-def _sample(labelled: DataFrame, docs: DataFrame) -> list[tuple[str, int]]:
-    """Texts and labels of the chosen documents; their number is bounded by the caller."""
-    return [(text, toxic) for text, toxic in docs.join(F.broadcast(labelled), "doc_id").select("text", "toxic").collect()]
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted(set(words_of(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+
+def _document_counts(chosen: DataFrame, docs: DataFrame) -> Counter:
+    """In how many of the chosen documents each word occurs; their number is bounded by the caller."""
+    words = F.arrow_udf(_distinct_words, "array<string>")
+    return Counter({word: n for word, n in docs.join(F.broadcast(chosen), "doc_id")
+                    .select(F.explode(words("text")).alias("word")).groupBy("word").count().collect()})
 
 
 class ToxicityModel:
@@ -161,24 +169,26 @@ class ToxicityModel:
                   .agg(F.max("toxic").cast("int").alias("toxic"))
                   .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
         spelled, judged = (labels.where((F.pmod(order, F.lit(3)) == 0) == flag) for flag in (False, True))
-        counts = []
-        for toxic in (1, 0):
-            chosen = spelled.where(F.col("toxic") == toxic).orderBy(order, "doc_id").limit(LEARNED)
-            counts.append(Counter(word for text, _ in _sample(chosen, docs) for word in set(words_of(text))))
-        ratios = likelihood_ratios(*counts)
-        scores = _Scores(ratios)
-        judged = _sample(judged.orderBy(order, "doc_id").limit(CALIBRATED), docs)
-        curve = calibrate([evidence(text, scores) for text, _ in judged], [toxic for _, toxic in judged])
+        counts = [_document_counts(spelled.where(F.col("toxic") == toxic).orderBy(order, "doc_id").limit(LEARNED), docs)
+                  for toxic in (1, 0)]
+        model = spark.sparkContext.broadcast({"ratios": likelihood_ratios(*counts)})
+
+        def weighed(use: Callable[[tuple[float, float]], object], kind: pa.DataType) -> Callable[[pa.Array], pa.Array]:
+            def of(texts: pa.Array) -> pa.Array:
+                scores = once_per_process(model, lambda state: _Scores(state["ratios"]))
+                return pa.array([use(evidence(text, scores)) for text in texts.to_pylist()], kind)
+            return of
+
+        found = F.arrow_udf(weighed(list, pa.list_(pa.float64())), "array<double>")
+        judged = (docs.join(F.broadcast(judged.orderBy(order, "doc_id").limit(CALIBRATED)), "doc_id")
+                  .select(found("text").alias("evidence"), "toxic").collect())
+        telling, whole, offset = calibrate([row.evidence for row in judged], [row.toxic for row in judged]).tolist()
         known = bool(judged) and all(counts)
-        model = spark.sparkContext.broadcast({"ratios": ratios})
 
-        def score(texts: pa.Array) -> pa.Array:
-            scores = once_per_process(model, lambda state: _Scores(state["ratios"]))
-            slope, offset = curve
-            return pa.array([1 / (1 + exp(-max(-30.0, min(30.0, slope * evidence(text, scores) + offset))))
-                             if known else 0.0 for text in texts.to_pylist()], pa.float64())
+        def probability(own: tuple[float, float]) -> float:
+            return 1 / (1 + exp(-max(-30.0, min(30.0, telling * own[0] + whole * own[1] + offset)))) if known else 0.0
 
-        self._score = F.arrow_udf(score, "double").asNondeterministic()
+        self._score = F.arrow_udf(weighed(probability, pa.float64()), "double").asNondeterministic()
 
     def score(self, text: Column | str) -> Column:
         return self._score(text)
