@@ -51,13 +51,13 @@ class SharedModel:
     """Interpolated Kneser-Ney over both classes: shorter contexts count what they follow, not how often."""
 
     def __init__(self, counts: dict[str, Counter]):
-        self.levels = {context: dict(own) for context, own in counts.items()}
+        self.levels = counts
         followed = {context[i:] + letter for context, own in counts.items() for letter in own
                     for i in range(len(context))}
         shorter: dict[str, Counter] = {}
         for gram in followed:
             shorter.setdefault(gram[1:-1], Counter())[gram[-1]] += 1
-        self.shorter = {context: (dict(own), sum(own.values())) for context, own in shorter.items()}
+        self.shorter = {context: (own, sum(own.values())) for context, own in shorter.items()}
 
     def chance(self, context: str, letter: str) -> float:
         own = self.levels[context]
