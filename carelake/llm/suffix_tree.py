@@ -9,10 +9,11 @@ a gap; every text ends with a symbol of its own. A-Z count as a-z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ FREQUENT = 2e-5
 # Evidence (in nats, over all its occurrences) that a context must bring.
 EVIDENCE = 3.0
 
-# Share of a batch's positions below which a symbol behind a context is not counted.
-LOST = FREQUENT / 100
+# Share of a batch's positions below which a context is not reported by that batch.
+LOST = FREQUENT / 10
 
 # Symbols that no UTF-8 text has: its end, and the space between texts.
 GAP, END, PAD = 0x20, 0xFE, 0xFF
@@ -52,46 +53,89 @@ def symbols(texts: list[bytes]) -> np.ndarray:
     return row[keep]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a symbol follows each context of a batch: (depth, gram, n).
+def _grams(texts: list[bytes]) -> np.ndarray:
+    """Every position of the texts as a gram, sorted: its symbol, then the ``DEPTH`` symbols before it, backwards.
 
-    A gram is the symbol, then the context backwards, so that one sorting
-    puts the grams of every depth in order. Those too rare in the batch to
-    matter are left out; counts are too low by at most ``LOST`` of all
-    positions.
+    One sorting puts the grams of every depth in order.
+    """
+    grams, filled = np.empty(sum(len(text) + 2 for text in texts), np.uint64), 0
+    for group in by_size(texts):
+        row = symbols(group)
+        packed = row[DEPTH:].astype(np.uint64)
+        for i in range(1, DEPTH + 1):
+            packed <<= np.uint64(8)
+            packed |= row[DEPTH - i:len(row) - i]
+        packed = packed[row[DEPTH:] != PAD]
+        grams[filled:filled + len(packed)] = packed
+        filled += len(packed)
+    grams = grams[:filled]
+    grams.sort()
+    return grams
+
+
+def _repeats(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of a sorted array and how often each occurs, or the sum of its ``counts``."""
+    first = np.flatnonzero(np.r_[len(values) > 0, values[1:] != values[:-1]])
+    if counts is None:
+        return values[first], np.diff(first, append=len(values))
+    return values[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _likely_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contexts of each batch and how many positions they precede: (depth, context, n).
+
+    Those that precede less than ``LOST`` of the batch are left out, so the
+    sums over all batches are too low by less than ``LOST`` of all positions.
     """
     for batch in batches:
-        texts = [text or b"" for text in batch.column(0).to_pylist()]
-        grams, filled = np.empty(sum(len(text) + 2 for text in texts), np.uint64), 0
-        for group in by_size(texts):
-            row = symbols(group)
-            packed = row[DEPTH:].astype(np.uint64)
-            for i in range(1, DEPTH + 1):
-                packed <<= np.uint64(8)
-                packed |= row[DEPTH - i:len(row) - i]
-            packed = packed[row[DEPTH:] != PAD]
-            grams[filled:filled + len(packed)] = packed
-            filled += len(packed)
-        grams = grams[:filled]
-        grams.sort()
-        least, counts = LOST * filled, None
+        # Without its symbol, a gram is the context backwards.
+        contexts = _grams([text or b"" for text in batch.column(0).to_pylist()]) & np.uint64((1 << 8 * DEPTH) - 1)
+        contexts.sort()
+        least, counts = LOST * len(contexts), None
         for depth in range(DEPTH, -1, -1):
-            first = np.flatnonzero(np.r_[len(grams) > 0, grams[1:] != grams[:-1]])
-            counts = np.diff(first, append=filled) if counts is None else np.add.reduceat(counts, first)
-            grams = grams[first]
+            contexts, counts = _repeats(contexts, counts)
             keep = counts >= least
             yield pa.RecordBatch.from_arrays([pa.array(np.full(keep.sum(), depth, np.int32)),
-                                              pa.array(grams[keep].view(np.int64)), pa.array(counts[keep])],
-                                             ["depth", "gram", "n"])
-            grams = grams >> np.uint64(8)
+                                              pa.array(contexts[keep].view(np.int64)), pa.array(counts[keep])],
+                                             ["depth", "context", "n"])
+            contexts = contexts >> np.uint64(8)
+
+
+def _followers(contexts: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts every symbol behind the given contexts, sorted arrays by depth: (depth, gram, n)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, counts = _grams([text or b"" for text in batch.column(0).to_pylist()]), None
+            for depth in range(DEPTH, -1, -1):
+                grams, counts = _repeats(grams, counts)
+                known = contexts.value[depth]
+                own = grams & np.uint64((1 << 8 * depth) - 1)
+                at = np.searchsorted(known, own)
+                keep = np.r_[known, ~np.uint64(0)][at] == own
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(keep.sum(), depth, np.int32)),
+                                                  pa.array(grams[keep].view(np.int64)), pa.array(counts[keep])],
+                                                 ["depth", "gram", "n"])
+                grams = grams >> np.uint64(8)
+    return count
 
 
 def context_counts(docs: DataFrame) -> dict[bytes, np.ndarray]:
-    """What follows each frequent context, counted over all ``docs``: 256 counts by context."""
-    grams = stored(docs.select(F.col("text").cast("binary")).mapInArrow(_count, "depth int, gram long, n long")
-                   .groupBy("depth", "gram").agg(F.sum("n").alias("n")), "context-counts")
-    total = grams.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    rows = (grams.groupBy("depth", F.expr("gram & (shiftleft(1L, 8 * depth) - 1)").alias("context"))
+    """What follows each frequent context, counted over all ``docs``: 256 counts by context.
+
+    The texts are read twice: first for the contexts that can be frequent, then
+    to count every symbol behind them. So the counts are exact, however the
+    texts are dealt to tasks.
+    """
+    texts = docs.select(F.col("text").cast("binary"))
+    likely = stored(texts.mapInArrow(_likely_contexts, "depth int, context long, n long")
+                    .groupBy("depth", "context").agg(F.sum("n").alias("n")), "contexts")
+    total = likely.where("depth = 0").agg(F.sum("n")).first()[0] or 0
+    found = likely.where(F.col("n") >= total * (FREQUENT - LOST) - 1).select("depth", "context").toPandas()
+    by_depth = [np.sort(found.context[found.depth == depth].to_numpy(np.int64).view(np.uint64))
+                for depth in range(DEPTH + 1)]
+    grams = texts.mapInArrow(_followers(docs.sparkSession.sparkContext.broadcast(by_depth)), "depth int, gram long, n long")
+    rows = (grams.groupBy("depth", "gram").agg(F.sum("n").alias("n"))
+            .groupBy("depth", F.expr("gram & (shiftleft(1L, 8 * depth) - 1)").alias("context"))
             .agg(F.sum("n").alias("total"),
                  F.collect_list(F.struct(F.expr("shiftrightunsigned(gram, 8 * depth) & 255"), "n")).alias("own"))
             .where(F.col("total") >= total * FREQUENT).select("depth", "context", "own").collect())

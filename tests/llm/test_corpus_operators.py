@@ -220,6 +220,15 @@ def test_text_model_is_a_distribution_and_beats_letter_frequencies(spark):
     assert all(row[0] < 0 for row in documents(spark, list(enumerate(odd_texts()))).select(model.score("text")).collect())
 
 
+def test_rare_symbols_behind_frequent_contexts_are_counted(spark):
+    # Made-up texts: a long one in which "q" follows "the " just once, in a batch of millions of symbols.
+    texts = ["the cat and the dog " * 300_000, "the quilt", "the cat", None]
+    counted = context_counts(documents(spark, list(enumerate(texts))).coalesce(1))
+    behind = counted[b"the "]
+    assert (behind[ord("c")], behind[ord("d")], behind[ord("q")]) == (300_001, 300_000, 1)
+    assert counted[b""].sum() == 6_000_001 + len("the quilt ") + len("the cat ") + 3  # the ends of the last three texts
+
+
 def test_near_vectors_have_all_their_links(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(1500, 16))
