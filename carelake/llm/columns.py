@@ -8,8 +8,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.session import shared_dir
-
 
 def once_per_process(model: Broadcast, build: Callable[[dict], object]) -> object:
     """What ``build`` makes from a broadcast dict, made once in each Python worker.
@@ -31,14 +29,3 @@ def fold_of(doc_id: Column, folds: int) -> Column:
 def hex_digest(value: Column) -> Column:
     """SHA-256 in lower-case hex."""
     return F.sha2(value.cast("binary"), 256)
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared job folder and read it back.
-
-    Later steps neither compute it again nor depend on the executors that
-    did, and joins are planned with its true size.
-    """
-    path = shared_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import stored
 from carelake.llm.words import WORD, by_size, gram_bounds, grams, word_numbers
+from carelake.session import stored
 
 # Words of the shortest passage that counts; a shorter item counts as a whole.
 SPAN = 10

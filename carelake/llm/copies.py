@@ -25,9 +25,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import once_per_process, stored
+from carelake.llm.columns import once_per_process
 from carelake.llm.groups import connected
 from carelake.llm.words import by_size, gram_bounds, grams, mixed, word_numbers
+from carelake.session import stored
 
 GRAM = 5
 SIMILAR = 0.8

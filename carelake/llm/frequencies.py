@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import stored
 from carelake.llm.words import by_size, word_numbers
+from carelake.session import stored
 
 # Most words that are broadcast with their counts (16 bytes each).
 BROADCAST_WORDS = 200_000

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import stored
+from carelake.session import stored
 
 
 def _attach(edges: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import stored
 from carelake.llm.words import mixed
+from carelake.session import stored
 
 # Documents, on average, that are looked up in one part of the hash.
 AT_ONCE = 100_000

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import stored
+from carelake.session import stored
 
 # Shorter lines (in code points) are never repeats.
 SHORTEST = 10

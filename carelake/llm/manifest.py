@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import hex_digest, stored
+from carelake.llm.columns import hex_digest
+from carelake.session import stored
 
 # Nodes that share a parent, and levels and leaves of a segment.
 FAN, LEVELS = 3, 5

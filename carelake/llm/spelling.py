@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import stored
+from carelake.session import stored
 
 LETTERS = "[a-zÀ-ÿ]+"  # a word, once A-Z are in lower case
 

@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import stored
 from carelake.llm.words import by_size
+from carelake.session import stored
 
 # Longest context, in bytes.
 DEPTH = 7

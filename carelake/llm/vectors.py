@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import stored
 from carelake.llm.graph import Graph
 from carelake.llm.groups import connected
+from carelake.session import stored
 
 SIMILAR = 0.93
 
