@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.operators import marts, quality, staging
-from carelake.operators.features import patient_admissions, readmission_features
+from carelake.operators.features import features_from_raw
 from carelake.plans.ingest import ingest_all
 from carelake.schemas import RAW_TABLES
 from carelake.sources.runlog import log_run, utc_now
-from carelake.session import materialize
+from carelake.session import materialize, stored
 from carelake.sources.store import Store
 
 MART_NAMES = ("mart_readmission_analysis", "mart_cost_analysis", "mart_patient_summary")
@@ -72,10 +72,7 @@ def register_staging(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
 
 def store_features(store: Store) -> DataFrame:
     """Readmission features of the store's current tables."""
-    stays = staging.clean_admissions(store.read("admissions"))
-    joined = patient_admissions(stays, staging.clean_patients(store.read("patients")),
-                                staging.clean_hospitals(store.read("hospitals")))
-    return readmission_features(joined, staging.clean_diagnoses(store.read("diagnoses")), stays=stays)
+    return features_from_raw(*(store.read(table) for table in ("admissions", "patients", "hospitals", "diagnoses")))
 
 
 def build_marts(store: Store, features: DataFrame, layers: tuple[str, ...] = MART_NAMES) -> dict[str, DataFrame]:
@@ -117,7 +114,7 @@ def rebuild_marts(spark: SparkSession, store: Store, layers: tuple[str, ...] = M
     register_staging(spark, store)
     features = store_features(store)
     if len({"mart_readmission_analysis", "mart_patient_summary"} & set(layers)) > 1:
-        features = materialize(features)
+        features = stored(features, "features")
     rows = []
     for name, df in build_marts(store, features, layers).items():
         write_mart(store, name, df)
