@@ -19,7 +19,7 @@ from carelake.operators.staging import clean_patients
 from carelake.plans.ingest import load_admission_feed
 from carelake.plans.refresh import store_features, write_mart
 from carelake.schemas import ADMISSION_VALUE_COLUMNS
-from carelake.session import materialize
+from carelake.session import materialize, stored
 from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.store import Store
 
@@ -52,7 +52,7 @@ class MaintainedMarts:
 
     def build(self) -> None:
         """Build both marts from the store's current tables."""
-        features = materialize(store_features(self.store))
+        features = stored(store_features(self.store), "features")
         self._write_sums(marts.hospital_quarter_sums(features))
         self.patients.fill(marts.mart_patient_summary(features))
 
@@ -85,7 +85,7 @@ class MaintainedMarts:
             alone = admissions.where("patient_id IS NULL").join(changed, "admission_id", "left_semi")
             return admissions.join(patients, "patient_id", "left_semi").select(admissions.columns).unionByName(alone)
 
-        gone, come = materialize(self._features(touched(before))), materialize(self._features(touched(after)))
+        gone, come = (stored(self._features(touched(admissions)), "features") for admissions in (before, after))
         self._write_sums(marts.changed_quarter_sums(self.store.read(f"marts/{SUMS}"), gone, come))
 
         new = marts.mart_patient_summary(come.where("patient_id IS NOT NULL"))
