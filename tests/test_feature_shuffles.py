@@ -50,3 +50,5 @@ def test_each_join_shuffles_admissions_once(spark, name):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffles = [part for part in plan.split("\n\n") if ") Exchange" in part and "primary_diagnosis_desc" in part]
     assert len(shuffles) == 3  # diagnoses, patient and day, hospital
+    # Labels are worked out from shuffled columns, not shuffled with them.
+    assert not any(label in part for part in shuffles for label in ("los_bucket", "admit_month_key", "age_group"))
