@@ -52,7 +52,7 @@ class MaintainedMarts:
 
     def build(self) -> None:
         """Build both marts from the store's current tables."""
-        features = stored(store_features(self.store), "features")
+        features = stored(store_features(self.store).select(marts.MART_FEATURES), "features")
         self._write_sums(marts.hospital_quarter_sums(features))
         self.patients.fill(marts.mart_patient_summary(features))
 

@@ -114,7 +114,7 @@ def rebuild_marts(spark: SparkSession, store: Store, layers: tuple[str, ...] = M
     register_staging(spark, store)
     features = store_features(store)
     if len({"mart_readmission_analysis", "mart_patient_summary"} & set(layers)) > 1:
-        features = stored(features, "features")
+        features = stored(features.select(marts.MART_FEATURES), "features")
     rows = []
     for name, df in build_marts(store, features, layers).items():
         write_mart(store, name, df)

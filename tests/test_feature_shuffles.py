@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from carelake.operators.features import features_by_admission, patient_admissions, readmission_features
+from carelake.operators.marts import MART_FEATURES
 from carelake.operators.staging import clean_admissions, clean_diagnoses, clean_hospitals, clean_patients
 from carelake.plans import jobs
 from carelake.schemas import TABLE_SCHEMAS
@@ -52,3 +53,9 @@ def test_each_join_shuffles_admissions_once(spark, name):
     assert len(shuffles) == 3  # diagnoses, patient and day, hospital
     # Labels are worked out from shuffled columns, not shuffled with them.
     assert not any(label in part for part in shuffles for label in ("los_bucket", "admit_month_key", "age_group"))
+
+
+def test_quality_report_stores_only_what_the_marts_read(spark):
+    for mart in jobs._m1_m3(spark, data_dir("sf0.001")):
+        folder = mart.inputFiles()[0].rsplit("/", 1)[0]
+        assert spark.read.parquet(folder).columns == MART_FEATURES
