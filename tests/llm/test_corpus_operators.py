@@ -311,3 +311,11 @@ def test_pipeline_keeps_documents_without_any_language_label(spark):
     docs = docs.unionByName(rows, allowMissingColumns=True)
     kept = corpus_pipeline.in_a_language(spark, docs, data_dir("sf0.001")).collect()
     assert {row.doc_id: row.lang for row in kept} == {0: "und", 1: "und", 2: "und"}
+
+
+def test_tokens_take_one_python_worker_a_task(spark):
+    docs = documents(spark, list(enumerate(["One text.", "", None])))
+    tokens = corpus_pipeline.as_tokens(spark, docs, "")
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, tokens.select("doc_id", "n_tokens", "intact").collect()))[1:] == [(1, 0, True), (2, 0, True)]
